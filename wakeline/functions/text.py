@@ -7,13 +7,19 @@ standard library and hands it back to the JVM.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Ship this module's functions with the tasks instead of importing the
+# package on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _nfkc_value(s):
     if s is None or (isinstance(s, float) and pd.isna(s)):
