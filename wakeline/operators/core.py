@@ -100,3 +100,36 @@ def share(num: str | Column, den: str | Column) -> Column:
     """num / den as double, null when den is zero or null."""
     n, d = _as_col(num), _as_col(den)
     return F.when(d != 0, n.cast("double") / d.cast("double"))
+
+
+def global_rank(df: DataFrame, value: str, rank_col: str, descending: bool = True,
+                buckets: int = 64) -> DataFrame:
+    """Competition rank of ``value`` over the whole DataFrame, without one task.
+
+    Rows are range-bucketed by approximate quantiles of ``value`` (equal
+    values always share a bucket), each bucket is ranked by its own window
+    task, and a bucket's offset is the number of rows in the buckets before
+    it.  Only the cut points and per-bucket counts, both bounded by
+    ``buckets``, are combined centrally.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts_row = df.agg(F.percentile_approx(value, probs, 10_000).alias("c")).first()
+    cuts = sorted(set(cuts_row["c"] or [])) if cuts_row else []
+    v = F.col(value)
+    cut_arr = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
+    if descending:
+        bucket = F.size(F.filter(cut_arr, lambda c: c > v))
+        order = v.desc()
+    else:
+        bucket = F.size(F.filter(cut_arr, lambda c: c < v))
+        order = v.asc()
+    tagged = df.withColumn("__bucket", bucket)
+    sizes = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.withColumn(
+        "__off",
+        F.coalesce(F.sum("__n").over(Window.orderBy("__bucket").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0))).drop("__n")
+    local = F.rank().over(Window.partitionBy("__bucket").orderBy(order))
+    return (tagged.join(F.broadcast(offsets), "__bucket")
+                  .withColumn(rank_col, (F.col("__off") + local).cast("int"))
+                  .drop("__bucket", "__off"))
