@@ -102,10 +102,16 @@ def _fit_and_score(d: RaceData) -> DataFrame:
     data = vec.transform(feats)
     train = data.filter(~F.col("is_test"))
     test = data.filter(F.col("is_test"))
+    w = Window.partitionBy(*RK)
+    labels = train.agg(F.countDistinct("label")).first()[0]
+    if labels < 2:
+        # No earlier races (or no winners) to learn from: fall back on the
+        # market's implied probabilities, uniform where a boat has no odds.
+        scored = test.withColumn("__p", F.exp("market_logq"))
+        return scored.select(*RLK, (F.col("__p") / F.sum("__p").over(w)).alias("win_prob"))
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200,
                                regParam=0.02, elasticNetParam=0.0).fit(train)
     scored = model.transform(test).withColumn("__p", vector_to_array("probability")[1])
-    w = Window.partitionBy(*RK)
     return scored.select(*RLK, (F.col("__p") / F.sum("__p").over(w)).alias("win_prob"))
 
 

@@ -429,3 +429,15 @@ def merge_racer_terms(dimension: DataFrame, new_terms: DataFrame) -> DataFrame:
                                       (F.col("version") + F.coalesce("__off", F.lit(0))).cast("int"))
                           .select(*SCD_COLUMNS))
     return closed.unionByName(renumbered)
+
+
+def approx_distinct_racers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct racers per venue and year (HyperLogLog++).
+
+    Each task keeps a fixed-size sketch per group and sketches merge in the
+    shuffle, so a venue holding a third of all rows needs no more memory
+    than any other; the relative standard deviation is ``rsd``.
+    """
+    r = RaceData(spark, root).raw("race_results")
+    return (r.groupBy("venue_id", F.year("race_date").alias("year"))
+             .agg(F.approx_count_distinct("racer_id", rsd).alias("racers_est")))

@@ -22,13 +22,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str,
+def read_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of one feed as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read the Parquet files of one feed in ``folder`` as a stream.
+
+    ``file_glob`` selects the feed's files by name (default: the feed's own
+    ``<name>.parquet`` file in a data root); new files dropped into the
+    folder are picked up by later micro-batches.
+    """
+    reader = (spark.readStream.schema(SCHEMAS[name])
+                   .option("pathGlobFilter", file_glob or f"{name}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "race_date",
