@@ -105,11 +105,12 @@ LANE1_MONTHLY_TREND_SQL = """
 with r as (select distinct * from race_results),
 w as (select race_date, venue_id, race_no, max(case when lane = 1 then 1 else 0 end) l1
       from r where trim(finish) = '01' group by all),
-m as (select venue_id, date_trunc('month', race_date)::date month, count(*) races,
+m as (select venue_id, date_trunc('month', race_date)::date mon, count(*) races,
              sum(l1)::bigint lane1_wins, sum(l1) / count(*) win_share
       from w group by 1, 2)
-select *, avg(win_share) over (partition by venue_id order by year(month) * 12 + month(month)
-                               range between 2 preceding and current row) moving_avg_3
+select venue_id, mon as "month", races, lane1_wins, win_share,
+       avg(win_share) over (partition by venue_id order by year(mon) * 12 + month(mon)
+                            range between 2 preceding and current row) moving_avg_3
 from m
 """
 

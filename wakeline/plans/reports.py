@@ -79,7 +79,7 @@ with r as (select *, row_number() over (partition by race_date, venue_id, race_n
                                         order by revision desc, published_at desc) rn
            from race_reports),
 f as (select venue_id, date_trunc('month', race_date)::date as month,
-             coalesce(len(list_distinct(list_filter(refund_lanes, x -> x is not null))), 0) b
+             coalesce(len(list_distinct(list_filter(refund_lanes, lambda x: x is not null))), 0) b
       from r where rn = 1 and status = 'final')
 select venue_id, month, count(*) as races,
        sum(case when b > 0 then 1 else 0 end)::bigint as races_with_refund,
