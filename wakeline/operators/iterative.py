@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, materialize
 
 # Grouped pandas functions below run on executors; ship them with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,7 +42,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    nodes = nodes.select("node").distinct().checkpoint()
+    nodes = nodes.select("node").distinct().transform(materialize)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(0.0))
@@ -50,10 +50,10 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     links = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
                   .join(out_w, "src")
                   .select("src", "dst", (F.col("weight") / F.col("__W")).alias("p"))
-                  .checkpoint())
+                  .transform(materialize))
     dangling_nodes = nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left_anti") \
-        .checkpoint()
-    ranks = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
+        .transform(materialize)
+    ranks = nodes.withColumn("score", F.lit(1.0 / n)).transform(materialize)
     teleport = (1.0 - damping) / n
     for i in range(1, max_iter + 1):
         # Mass held by nodes without out-links, spread evenly: a scalar
@@ -67,7 +67,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                     .select("node", (F.lit(teleport) + damping * (F.coalesce("__in", F.lit(0.0))
                                                                  + dangling / F.lit(n)))
                             .alias("score"))
-                    .checkpoint())
+                    .transform(materialize))
         done = False
         if i % check_every == 0:
             diff = (new.join(ranks.withColumnRenamed("score", "__old"), "node")
@@ -161,5 +161,5 @@ def elo_rounds(participants: DataFrame, dates: list, k: float = 32.0,
             *[F.coalesce(F.col(f"u.{c}"), F.col(f"s.{c}")).alias(c)
               for c in ("rating", "races", "peak", "last_race_date")])
         if i % checkpoint_every == 0:
-            state = state.checkpoint()
+            state = state.transform(materialize)
     return state

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions import racing as R
 from ..operators.core import competition_rank, share
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, materialize
 from .base import RK, RLK, RaceData
 from .odds import asof_deadline_odds
 
@@ -97,7 +97,7 @@ def _fit_and_score(d: RaceData) -> DataFrame:
     if cutoff is None:
         return d.spark.createDataFrame(
             [], "race_date date, venue_id int, race_no int, lane int, win_prob double")
-    feats = boat_features(d, cutoff).checkpoint()
+    feats = boat_features(d, cutoff).transform(materialize)
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features")
     data = vec.transform(feats)
     train = data.filter(~F.col("is_test"))
@@ -168,7 +168,7 @@ def racer_style_clusters(spark: SparkSession, root: str, k: int = 4,
     j = (j.withColumn("win_rate", F.col("wins") / F.col("starts"))
           .withColumn("avg_start", F.coalesce("avg_start", F.lit(0.17))))
     cols += ["win_rate", "avg_start"]
-    j = j.checkpoint()
+    j = j.transform(materialize)
     n = j.count()
     if n == 0:
         return j.select("racer_id", F.lit(0).alias("style"), "starts", "wins", "win_rate",
@@ -201,7 +201,7 @@ def motor_effect_estimates(spark: SparkSession, root: str, iterations: int = 10,
     starts = (d.starts().join(motors, RLK)
                .select("racer_id", "venue_id", F.year("race_date").alias("year"), "motor_no",
                        R.term_of_date().alias("term"), F.col("points").cast("double").alias("pts"))
-               .checkpoint())
+               .transform(materialize))
     mu = starts.agg(F.avg("pts")).first()[0] or 0.0
     hb = d.raw("racer_terms").filter(R.is_valid_term()).withColumn("term", R.clean_term())
     pub = hb.groupBy("racer_id", "term").agg(F.max("win_rate").alias("__wr"))
@@ -210,7 +210,7 @@ def motor_effect_estimates(spark: SparkSession, root: str, iterations: int = 10,
                    .join(pub, ["racer_id", "term"], "left")
                    .groupBy("racer_id")
                    .agg(F.coalesce(F.avg("__wr") - F.lit(mean_wr), F.lit(0.0)).alias("r_eff"))
-                   .checkpoint())
+                   .transform(materialize))
     mkey = ["venue_id", "year", "motor_no"]
     motor = None
     for _ in range(iterations):
@@ -218,12 +218,12 @@ def motor_effect_estimates(spark: SparkSession, root: str, iterations: int = 10,
                    .groupBy(*mkey)
                    .agg((F.sum(F.col("pts") - mu - F.col("r_eff"))
                          / (F.count(F.lit(1)) + shrinkage)).alias("m_eff"))
-                   .checkpoint())
+                   .transform(materialize))
         racer = (starts.join(m, mkey)
                        .groupBy("racer_id")
                        .agg((F.sum(F.col("pts") - mu - F.col("m_eff"))
                              / (F.count(F.lit(1)) + shrinkage)).alias("r_eff"))
-                       .checkpoint())
+                       .transform(materialize))
         motor = m
     summary = (starts.groupBy(*mkey)
                      .agg(F.count(F.lit(1)).alias("starts"), F.avg("pts").alias("avg_points")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import racing as R
 from ..operators.core import global_rank
 from ..operators.iterative import _maybe_broadcast, elo_rounds, pagerank
-from ..session import ensure_checkpoint_dir, work_dir
+from ..session import ensure_checkpoint_dir, materialize, work_dir
 from .base import RK, RaceData
 
 
@@ -83,13 +83,13 @@ def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 50
                    .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*RK)))
                    .withColumn("chosen", F.col("place").isNotNull() & (F.col("pos") < F.col("n")))
                    .select(*RK, "racer_id", "pos", "n", "chosen")
-                   .checkpoint())
+                   .transform(materialize))
     wins = staged.groupBy("racer_id").agg(
         F.sum(F.when(F.col("chosen"), 1).otherwise(0)).alias("stage_wins"),
         F.count(F.lit(1)).alias("races"))
-    wins = wins.checkpoint()
+    wins = wins.transform(materialize)
     n_racers = wins.count()
-    strength = wins.select("racer_id", F.lit(1.0).alias("gamma")).checkpoint()
+    strength = wins.select("racer_id", F.lit(1.0).alias("gamma")).transform(materialize)
     suffix = Window.partitionBy(*RK).orderBy(F.col("pos").desc()).rowsBetween(
         Window.unboundedPreceding, 0)
     prefix = Window.partitionBy(*RK).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
@@ -104,7 +104,7 @@ def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 50
                    .select("racer_id", ((F.col("stage_wins") + prior_shape - 1)
                                         / (F.col("__den") + prior_rate)).alias("gamma")))
         scale = raw.agg(F.exp(F.avg(F.log("gamma")))).scalar()
-        new = raw.select("racer_id", (F.col("gamma") / scale).alias("gamma")).checkpoint()
+        new = raw.select("racer_id", (F.col("gamma") / scale).alias("gamma")).transform(materialize)
         done = False
         if i % check_every == 0:
             change = (new.join(strength.withColumnRenamed("gamma", "__old"), "racer_id")

@@ -78,3 +78,18 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    A reliable checkpoint writes the data in a second pass over the plan;
+    persisting first lets that pass read the cached blocks instead of
+    recomputing the plan.  The cache is released once the checkpoint files
+    exist, and the returned DataFrame reads from them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, materialize
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -47,7 +47,7 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame,
         combined = stored.unionByName(batch)
     else:
         combined = batch
-    merged = merge(combined).select(*columns).checkpoint(eager=True)
+    merged = merge(combined).select(*columns).transform(materialize)
     (merged.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition_col)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import racing as R
-from ..session import ensure_checkpoint_dir, work_dir
+from ..session import ensure_checkpoint_dir, materialize, work_dir
 from ..sources import RACE_KEY, read_stream
 from ..sources.upsert import table_exists, upsert_partitions
 
@@ -247,7 +247,7 @@ def count_windows_batch(spark: SparkSession, batch: DataFrame, paths: StreamPath
     append_new_rows(spark, batch, paths.seen)
     dates = batch.select("race_date").distinct()
     seen = spark.read.parquet(paths.seen).join(dates, "race_date", "left_semi")
-    counts = _window_counts(seen).checkpoint(eager=True)
+    counts = _window_counts(seen).transform(materialize)
     (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("race_date").parquet(paths.table))
 
