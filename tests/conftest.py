@@ -53,11 +53,13 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, 6)
     if hasattr(v, "tolist"):
         v = v.tolist()
@@ -85,7 +87,8 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-9):
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
         for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
+            if isinstance(x, (int, float)) and isinstance(y, (int, float)) \
+                    and not isinstance(x, bool) and not isinstance(y, bool):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (a, b)
             else:
                 assert x == y, (a, b)

@@ -105,3 +105,36 @@ def daily_incremental_refresh(spark: SparkSession, root: str,
     if run_date is None:
         return spark.createDataFrame([], race_entry_facts(spark, root).schema)
     return refresh_date(spark, root, run_date, table_path)
+
+
+RACE_ENTRY_FACTS_SQL = """
+with r0 as (select distinct * from race_results),
+r as (select * from r0 qualify count(*) over (partition by race_date, venue_id, race_no, lane) = 1),
+ce as (select *, row_number() over (partition by race_date, venue_id, race_no, lane
+          order by fetched_at desc, racer_id desc, racer_class desc nulls last,
+                   national_win_rate desc nulls last, motor_no desc nulls last,
+                   motor_top_two_pct desc nulls last) rn from card_entries),
+ex as (select *, row_number() over (partition by race_date, venue_id, race_no, lane
+          order by published_at desc, exhibition_time desc nulls last, tilt desc nulls last) rn
+       from exhibitions),
+rc as (select *, row_number() over (partition by race_date, venue_id, race_no
+          order by fetched_at desc, series_title desc, race_name desc, grade desc nulls last) rn
+       from race_cards),
+rp as (select *, row_number() over (partition by race_date, venue_id, race_no
+          order by revision desc, published_at desc, technique desc nulls last,
+                   wind_mps desc nulls last, wave_cm desc nulls last) rn from race_reports)
+select r.race_date, r.venue_id, r.race_no, r.lane, r.racer_id, r.finish,
+       case when trim(r.finish) in ('01','02','03','04','05','06') then trim(r.finish)::int end place,
+       r.course, ce.racer_class, ce.national_win_rate, ce.motor_no, ce.motor_top_two_pct,
+       ex.exhibition_time, ex.tilt, trim(rc.grade) grade, rc.race_name, rp.technique, rp.wind_mps,
+       rp.wave_cm, case when ce.racer_id is not null then ce.racer_id = r.racer_id end card_racer_matches
+from r
+left join ce on ce.rn = 1 and ce.race_date = r.race_date and ce.venue_id = r.venue_id
+            and ce.race_no = r.race_no and ce.lane = r.lane
+left join ex on ex.rn = 1 and ex.race_date = r.race_date and ex.venue_id = r.venue_id
+            and ex.race_no = r.race_no and ex.lane = r.lane
+left join rc on rc.rn = 1 and rc.race_date = r.race_date and rc.venue_id = r.venue_id
+            and rc.race_no = r.race_no
+left join rp on rp.rn = 1 and rp.race_date = r.race_date and rp.venue_id = r.venue_id
+            and rp.race_no = r.race_no
+"""

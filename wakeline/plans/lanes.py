@@ -342,3 +342,40 @@ def results_rollup(spark: SparkSession, root: str) -> DataFrame:
               .when(F.col("__g") == 3, 2).otherwise(3))
     return rolled.select(level.alias("level"), "year", "grade_code", "venue_id",
                          "races", "lane1_wins", "upsets")
+
+
+RACE_TIME_RECORDS_SQL = """
+with r as (select distinct * from race_results),
+c0 as (select *, row_number() over (partition by race_date, venue_id, race_no
+          order by fetched_at desc, series_title desc, race_name desc) rn from race_cards),
+t as (select r.venue_id, c0.distance_m, r.race_date, r.race_no, r.lane, r.racer_id,
+             regexp_extract(trim(race_time), '^([0-9]+)''([0-9]{2})"([0-9])$', 1)::double * 60
+           + regexp_extract(trim(race_time), '^([0-9]+)''([0-9]{2})"([0-9])$', 2)::double
+           + regexp_extract(trim(race_time), '^([0-9]+)''([0-9]{2})"([0-9])$', 3)::double / 10 s
+      from r join c0 on c0.rn = 1 and c0.race_date = r.race_date and c0.venue_id = r.venue_id
+                    and c0.race_no = r.race_no
+      where trim(finish) = '01' and regexp_matches(trim(race_time), '^([0-9]+)''([0-9]{2})"([0-9])$')),
+m as (select *, min(s) over (partition by venue_id, distance_m) record_seconds from t)
+select venue_id, distance_m, record_seconds, race_date, race_no, lane, racer_id from m
+where s = record_seconds
+"""
+
+RESULTS_ROLLUP_SQL = """
+with r as (select distinct * from race_results),
+w as (select race_date, venue_id, race_no, max(case when lane = 1 then 1 else 0 end) l1
+      from r where trim(finish) = '01' group by all),
+c0 as (select *, row_number() over (partition by race_date, venue_id, race_no
+          order by fetched_at desc, series_title desc, race_name desc) rn from race_cards),
+g as (select race_date, venue_id, race_no,
+             case trim(grade) when 'SG' then 'SG' when 'GⅠ' then 'G1' when 'G1' then 'G1'
+                  when 'GⅡ' then 'G2' when 'G2' then 'G2' when 'GⅢ' then 'G3' when 'G3' then 'G3'
+                  when '一般' then 'IP' end grade_code from c0 where rn = 1),
+t as (select race_date, venue_id, race_no, max(payout_yen) m from (select distinct * from payouts)
+      where lower(trim(bet_type)) = 'trifecta' group by all),
+f as (select year(w.race_date)::int as year, g.grade_code, w.venue_id, w.l1,
+             case when t.m >= 10000 then 1 else 0 end up
+      from w left join g using (race_date, venue_id, race_no) left join t using (race_date, venue_id, race_no))
+select case grouping(year, grade_code, venue_id) when 0 then 0 when 1 then 1 when 3 then 2 else 3 end::int level,
+       year, grade_code, venue_id, count(*) races, sum(l1)::bigint lane1_wins, sum(up)::bigint upsets
+from f group by rollup (year, grade_code, venue_id)
+"""

@@ -218,3 +218,64 @@ def run_load_racer_terms(spark: SparkSession, root: str, out_dir: str) -> None:
     clean, rejected = clean_racer_terms(RaceData(spark, root).raw("racer_terms"))
     clean.write.mode("overwrite").partitionBy("term").parquet(f"{out_dir}/racer_terms")
     rejected.write.mode("overwrite").parquet(f"{out_dir}/racer_terms_rejected")
+
+
+_GRADE_CODE_SQL = """case trim(grade) when 'SG' then 'SG' when 'GⅠ' then 'G1' when 'G1' then 'G1'
+     when 'GⅡ' then 'G2' when 'G2' then 'G2' when 'GⅢ' then 'G3' when 'G3' then 'G3'
+     when '一般' then 'IP' end"""
+
+LOAD_RACE_CARDS_SQL = """
+with g as (select * from race_cards
+           where race_date is not null and venue_id is not null and race_no between 1 and 12),
+b as (select *, row_number() over (partition by race_date, venue_id, race_no
+         order by fetched_at desc, series_title desc, race_name desc, series_day desc nulls last,
+                  grade desc nulls last, distance_m desc nulls last, deadline_at desc nulls last) rn
+      from g)
+select race_date, venue_id, race_no, trim(series_title) series_title, series_day,
+       """ + _GRADE_CODE_SQL + """ grade_code, trim(race_name) race_name,
+       trim(race_name) = '優勝戦' is_final, distance_m, deadline_at, fetched_at
+from b where rn = 1
+"""
+
+LOAD_EXHIBITIONS_SQL = """
+with d as (select distinct * from exhibitions),
+b as (select *, row_number() over (partition by race_date, venue_id, race_no, lane
+         order by published_at desc, exhibition_time desc nulls last, tilt desc nulls last,
+                  st_course desc nulls last, st_timing desc nulls last, parts_replaced desc nulls last,
+                  propeller desc nulls last, weight_adjust_kg desc nulls last) rn from d),
+c as (select * from b where rn = 1)
+select race_date, venue_id, race_no, lane, exhibition_time,
+       case when exhibition_time is not null then
+         (rank() over (partition by race_date, venue_id, race_no, exhibition_time is null
+                       order by exhibition_time))::int end exhibition_rank,
+       tilt, st_course,
+       case when regexp_matches(trim(st_timing), '^[0-9]*\\.[0-9]+$') then trim(st_timing)::double
+            when regexp_matches(trim(st_timing), '^F[0-9]*\\.[0-9]+$') then -(substr(trim(st_timing), 2)::double)
+       end st_seconds,
+       case when st_timing is not null then starts_with(trim(st_timing), 'F') end st_flying,
+       parts_replaced, propeller, weight_adjust_kg, published_at
+from c
+"""
+
+LOAD_RACE_RESULTS_SQL = """
+with d as (select distinct * from race_results),
+g as (select * from d
+      qualify count(*) over (partition by race_date, venue_id, race_no, lane) = 1
+          and trim(finish) in ('01','02','03','04','05','06','F','L','K0','K1','S0','S1','S2')),
+x as (select *, trim(finish) f, trim(start_timing) st, trim(race_time) rt from g)
+select race_date, venue_id, race_no, lane, racer_id, f finish,
+       case when f in ('01','02','03','04','05','06') then f::int end place,
+       case when f in ('01','02','03','04','05','06') then 'placed' when f = 'F' then 'flying'
+            when f = 'L' then 'late' when f in ('K0','K1') then 'absent' else 'disqualified' end status,
+       course,
+       case when regexp_matches(st, '^[0-9]*\\.[0-9]+$') then st::double
+            when regexp_matches(st, '^F[0-9]*\\.[0-9]+$') then -(substr(st, 2)::double) end start_seconds,
+       case when regexp_matches(rt, '^([0-9]+)''([0-9]{2})"([0-9])$') then
+         regexp_extract(rt, '^([0-9]+)''([0-9]{2})"([0-9])$', 1)::double * 60
+         + regexp_extract(rt, '^([0-9]+)''([0-9]{2})"([0-9])$', 2)::double
+         + regexp_extract(rt, '^([0-9]+)''([0-9]{2})"([0-9])$', 3)::double / 10 end race_seconds,
+       case f when '01' then 10 when '02' then 8 when '03' then 6 when '04' then 4 when '05' then 2
+              when '06' then 1 else 0 end points,
+       f not in ('K0','K1') counts_as_start
+from x
+"""

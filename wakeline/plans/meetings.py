@@ -97,3 +97,40 @@ def meeting_title_parse(spark: SparkSession, root: str) -> DataFrame:
     edition = F.when(ok, F.regexp_extract("title", r"(?s)" + EDITION_PATTERN, 1).try_cast("int"))
     core = F.when(ok, F.regexp_extract("title", r"(?s)" + EDITION_PATTERN, 2)).otherwise(F.col("title"))
     return title.select(*MEETING, "title", edition.alias("edition"), core.alias("core_title"))
+
+
+_CARDS_SQL = """
+c0 as (select *, row_number() over (partition by race_date, venue_id, race_no
+          order by fetched_at desc, series_title desc, race_name desc) rn from race_cards),
+c as (select *, race_date - (series_day - 1)::int start_date from c0 where rn = 1)"""
+
+MEETING_RECONSTRUCTION_SQL = "with" + _CARDS_SQL + """,
+t as (select venue_id, start_date, trim(series_title) v, count(*) n from c group by all),
+tm as (select venue_id, start_date, arg_min(v, (-n, v)) series_title from t group by all),
+g as (select venue_id, start_date,
+             case trim(grade) when 'SG' then 'SG' when 'GⅠ' then 'G1' when 'G1' then 'G1'
+                  when 'GⅡ' then 'G2' when 'G2' then 'G2' when 'GⅢ' then 'G3' when 'G3' then 'G3'
+                  when '一般' then 'IP' end v from c),
+gc as (select venue_id, start_date, v, count(*) n from g where v is not null group by all),
+gm as (select venue_id, start_date, arg_min(v, (-n, v)) grade_code from gc group by all),
+m as (select venue_id, start_date, max(race_date) last_date_seen, count(distinct race_date) days_seen,
+             count(*) races, bool_or(trim(race_name) = '優勝戦') has_final from c group by all)
+select m.venue_id, m.start_date, m.last_date_seen, m.days_seen, m.races, tm.series_title, gm.grade_code,
+       m.has_final
+from m left join tm using (venue_id, start_date) left join gm using (venue_id, start_date)
+"""
+
+MEETING_CHAMPIONS_SQL = "with" + _CARDS_SQL + """,
+r as (select distinct * from race_results),
+rp as (select *, row_number() over (partition by race_date, venue_id, race_no
+          order by revision desc, published_at desc, technique desc nulls last) rn from race_reports),
+t as (select race_date, venue_id, race_no, max(payout_yen) trifecta_yen
+      from (select distinct * from payouts) where lower(trim(bet_type)) = 'trifecta' group by all)
+select c.venue_id, c.start_date, c.race_date, r.racer_id, r.lane, r.course, trim(rp.technique) technique,
+       t.trifecta_yen
+from c join r using (race_date, venue_id, race_no)
+left join rp on rp.rn = 1 and rp.race_date = c.race_date and rp.venue_id = c.venue_id
+            and rp.race_no = c.race_no
+left join t on t.race_date = c.race_date and t.venue_id = c.venue_id and t.race_no = c.race_no
+where trim(c.race_name) = '優勝戦' and trim(r.finish) = '01'
+"""

@@ -441,3 +441,108 @@ def approx_distinct_racers(spark: SparkSession, root: str, rsd: float = 0.01) ->
     r = RaceData(spark, root).raw("race_results")
     return (r.groupBy("venue_id", F.year("race_date").alias("year"))
              .agg(F.approx_count_distinct("racer_id", rsd).alias("racers_est")))
+
+
+_TERM_OF_DATE_SQL = ("year(race_date)::varchar || case when month(race_date) <= 6 "
+                     "then 'H1' else 'H2' end")
+_POINTS_SQL = ("case trim(finish) when '01' then 10 when '02' then 8 when '03' then 6 "
+               "when '04' then 4 when '05' then 2 when '06' then 1 else 0 end")
+
+RACER_FLYING_RECORD_SQL = """
+with r as (select distinct * from race_results),
+f as (select racer_id, """ + _TERM_OF_DATE_SQL + """ term, race_date from r where trim(finish) = 'F')
+select racer_id, term, count(*) flying_count, list(race_date order by race_date) flying_dates,
+       case when count(*) >= 2 then list(race_date order by race_date)[2] end second_flying_date
+from f group by 1, 2
+"""
+
+RACER_REST_GAPS_SQL = """
+with d as (select distinct racer_id, race_date from race_results),
+g as (select *, race_date - lag(race_date) over (partition by racer_id order by race_date) gap from d),
+s as (select *, sum(case when gap is null or gap > 2 then 1 else 0 end)
+                  over (partition by racer_id order by race_date rows unbounded preceding) stint_no from g),
+t as (select racer_id, stint_no::int stint_no, min(race_date) stint_start, max(race_date) stint_end,
+             count(*)::int race_days from s group by 1, 2)
+select *, (stint_start - lag(stint_end) over (partition by racer_id order by stint_no) - 1)::int
+       rest_days_before from t
+"""
+
+RACER_TOP_TWO_STREAKS_SQL = """
+with r as (select distinct * from race_results where trim(finish) not in ('K0','K1')),
+o as (select racer_id, race_date, trim(finish) in ('01','02') top,
+             sum(case when trim(finish) in ('01','02') then 0 else 1 end)
+               over (partition by racer_id order by race_date, race_no, venue_id, lane
+                     rows unbounded preceding) run
+      from r),
+runs as (select racer_id, run, count(*) len, min(race_date) s, max(race_date) e from o where top
+         group by 1, 2),
+best as (select racer_id, arg_min(struct_pack(len := len, s := s, e := e), (-len, run)) b
+         from runs group by 1)
+select p.racer_id, coalesce(b.b.len, 0)::int longest_streak, b.b.s streak_start, b.b.e streak_end
+from (select distinct racer_id from r) p left join best b using (racer_id)
+"""
+
+RACER_RECENT_FORM_SQL = """
+with r as (select distinct * from race_results),
+s as (select racer_id, race_date, venue_id, race_no, lane, """ + _POINTS_SQL + """ pts,
+             row_number() over (partition by racer_id order by race_date, race_no, venue_id, lane) rn
+      from r where trim(finish) not in ('K0','K1')),
+f as (select *, min(rn) over (partition by racer_id, race_date, race_no) first_rn from s)
+select a.racer_id, a.race_date, a.venue_id, a.race_no, a.lane,
+       least(a.first_rn - 1, 10)::int prev_starts,
+       (select avg(b.pts) from s b where b.racer_id = a.racer_id and b.rn < a.first_rn
+          and b.rn >= a.first_rn - 10) form_10
+from f a
+"""
+
+PUBLISHED_RATE_GAP_SQL = """
+with t as (select *, trim(term) tt, row_number() over (partition by racer_id, trim(term)
+              order by published_on desc, win_rate desc nulls last) rn from racer_terms),
+p as (select racer_id, tt term, win_rate from t where rn = 1),
+r as (select distinct * from race_results),
+c as (select racer_id, """ + _TERM_OF_DATE_SQL + """ term,
+             sum(case when trim(finish) not in ('K0','K1') then 1 else 0 end) starts,
+             sum(""" + _POINTS_SQL + """) pts from r group by 1, 2)
+select c.racer_id, c.term, p.win_rate published_rate, c.starts::bigint starts,
+       c.pts / c.starts computed_rate, c.pts / c.starts - p.win_rate gap
+from c join p using (racer_id, term) where c.starts >= 1
+"""
+
+CLASS_TRANSITIONS_SQL = """
+with t as (select racer_id, trim(term) term, upper(trim(racer_class)) cls, published_on
+           from racer_terms where regexp_matches(trim(term), '^[0-9]{4}H[12]$')),
+b as (select racer_id, term, arg_max(cls, (published_on, cls)) cls,
+             substr(term, 1, 4)::int * 2 + substr(term, 6, 1)::int - 1 ti from t group by 1, 2),
+j as (select cur.term, prev.cls from_class, cur.cls to_class
+      from b cur join b prev on prev.racer_id = cur.racer_id and prev.ti = cur.ti - 1),
+g as (select term, from_class, to_class, count(*) racers from j group by all)
+select *, racers / sum(racers) over (partition by term, from_class) share from g
+"""
+
+DEBUT_COHORT_RETENTION_SQL = """
+with r as (select distinct racer_id, substr(trim(term), 1, 4)::int * 2 + substr(trim(term), 6, 1)::int - 1 ti
+           from racer_terms where regexp_matches(trim(term), '^[0-9]{4}H[12]$')),
+d as (select racer_id, min(ti) cti from r group by 1),
+lim as (select min(ti) lo, max(ti) hi from r),
+c as (select cti, count(*) cohort_size from d, lim where cti > lo group by 1),
+grid as (select c.cti, k offset_terms, c.cohort_size from c, lim, range(0, lim.hi - c.cti + 1) t(k)),
+a as (select d.cti, r.ti - d.cti k, count(*) active from d join r using (racer_id), lim
+      where d.cti > lim.lo group by 1, 2)
+select (g.cti // 2)::varchar || case when g.cti % 2 = 0 then 'H1' else 'H2' end cohort,
+       g.offset_terms::int offset_terms, g.cohort_size, coalesce(a.active, 0)::bigint active,
+       coalesce(a.active, 0) / g.cohort_size share
+from grid g left join a on a.cti = g.cti and a.k = g.offset_terms
+"""
+
+TOP_RACERS_BY_BRANCH_SQL = """
+with r as (select distinct * from race_results),
+p as (select racer_id, """ + _TERM_OF_DATE_SQL + """ term,
+             sum(case when trim(finish) not in ('K0','K1') then 1 else 0 end)::bigint starts,
+             sum(""" + _POINTS_SQL + """) pts from r group by 1, 2),
+t as (select racer_id, trim(term) term, arg_max(branch, (published_on, branch)) branch
+      from racer_terms where regexp_matches(trim(term), '^[0-9]{4}H[12]$') group by 1, 2),
+j as (select p.term, t.branch, p.racer_id, p.starts, p.pts / p.starts points_rate
+      from p join t using (racer_id, term) where p.starts >= 30),
+k as (select *, rank() over (partition by term, branch order by points_rate desc)::int branch_rank from j)
+select * from k where branch_rank <= 10
+"""

@@ -182,3 +182,18 @@ select v.water, rep.wind_band, count(*) races, sum(l1)::bigint lane1_wins,
 from rep join w using (race_date, venue_id, race_no) join venues v using (venue_id)
 group by 1, 2
 """
+
+
+MERGE_RACE_REPORTS_SQL = """
+with n as (select race_date, venue_id, race_no, revision, status, technique, weather, wind_dir, wind_mps,
+                  wave_cm, air_temp_c, water_temp_c,
+                  case when refund_lanes is not null then list_sort(list_distinct(refund_lanes)) end refund_lanes,
+                  nullif(trim(note), '') note, published_at from race_reports),
+b as (select *, row_number() over (partition by race_date, venue_id, race_no
+         order by revision desc, published_at desc, status desc nulls last, technique desc nulls last,
+                  weather desc nulls last, wind_dir desc nulls last, wind_mps desc nulls last,
+                  wave_cm desc nulls last, air_temp_c desc nulls last, water_temp_c desc nulls last) rn
+      from n)
+select race_date, venue_id, race_no, revision, status, technique, weather, wind_dir, wind_mps, wave_cm,
+       air_temp_c, water_temp_c, refund_lanes, note, published_at from b where rn = 1
+"""
