@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, materialize
+from .core import latest_by
 
 # Grouped pandas functions below run on executors; ship them with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -81,7 +82,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
 
 def _elo_day(pdf: pd.DataFrame, k: float, base: float) -> pd.DataFrame:
     """Apply one venue-day (or one date) of races in order; return racer updates."""
-    pdf = pdf.sort_values(["race_no", "venue_id"], kind="mergesort")
+    pdf = pdf.sort_values(["race_date", "race_no", "venue_id"], kind="mergesort")
     rating = {}
     races = {}
     peak = {}
@@ -90,7 +91,8 @@ def _elo_day(pdf: pd.DataFrame, k: float, base: float) -> pd.DataFrame:
             rating[rid] = base if pd.isna(r0) else float(r0)
             races[rid] = 0 if pd.isna(n0) else int(n0)
             peak[rid] = -np.inf if pd.isna(p0) else float(p0)
-    for _, race in pdf.groupby(["race_no", "venue_id"], sort=True):
+    last = {}
+    for _, race in pdf.groupby(["race_date", "race_no", "venue_id"], sort=True):
         ids = race["racer_id"].to_numpy()
         places = race["place"].to_numpy(dtype=float)
         n = len(ids)
@@ -107,17 +109,18 @@ def _elo_day(pdf: pd.DataFrame, k: float, base: float) -> pd.DataFrame:
             after = before + k / (n - 1) * (score - expect).sum(axis=1)
         else:
             after = before
+        day = race["race_date"].iloc[0]
         for i, rid in enumerate(ids):
             rating[rid] = float(after[i])
             races[rid] += 1
             peak[rid] = max(peak[rid], float(after[i]))
-    day = pdf["race_date"].iloc[0]
+            last[rid] = day
     return pd.DataFrame({
         "racer_id": list(rating.keys()),
         "rating": [rating[r] for r in rating],
         "races": [races[r] for r in rating],
         "peak": [peak[r] for r in rating],
-        "last_race_date": [day] * len(rating),
+        "last_race_date": [last[r] for r in rating],
     })
 
 
@@ -148,18 +151,16 @@ def elo_rounds(participants: DataFrame, dates: list, k: float = 32.0,
                              .agg(F.count_distinct("venue_id").alias("__v")))
     shared = {r[0] for r in per_racer.filter(F.col("__v") > 1)
                                      .select("race_date").distinct().collect()}
+    racers = participants.select("racer_id").distinct().count()
     for i, day in enumerate(dates, start=1):
         todays = participants.filter(F.col("race_date") == F.lit(day))
         group = F.lit(0) if day in shared else F.col("venue_id")
-        joined = (todays.join(state.select("racer_id", "rating", "races", "peak"), "racer_id", "left")
-                        .withColumn("__g", group))
+        current = _maybe_broadcast(state.select("racer_id", "rating", "races", "peak"), racers)
+        joined = todays.join(current, "racer_id", "left").withColumn("__g", group)
         updated = joined.groupBy("__g").applyInPandas(run, out_schema)
-        u = updated.alias("u")
-        merged = state.alias("s").join(u, "racer_id", "full")
-        state = merged.select(
-            "racer_id",
-            *[F.coalesce(F.col(f"u.{c}"), F.col(f"s.{c}")).alias(c)
-              for c in ("rating", "races", "peak", "last_race_date")])
+        # Updated racers carry this date, later than any stored row of theirs,
+        # so keeping each racer's latest row merges the update in one pass.
+        state = latest_by(state.unionByName(updated), ["racer_id"], ["last_race_date"])
         if i % checkpoint_every == 0:
             state = state.transform(materialize)
     return state

@@ -55,7 +55,9 @@ class RaceData:
         return latest_by(c, RK, ["fetched_at", "series_title", "race_name"])
 
     def deadlines(self) -> DataFrame:
-        return self.cards().select(*RK, "deadline_at")
+        """Deadline of each race from its latest card, reading only the columns needed."""
+        c = self.raw("race_cards")
+        return latest_by(c, RK, ["fetched_at", "series_title", "race_name"], ["deadline_at"])
 
     def entries(self) -> DataFrame:
         """One card_entries row per race and lane: latest fetch, then greatest racer_id."""
