@@ -37,6 +37,11 @@ def sf001() -> str:
     return str(data_dir() / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return str(data_dir() / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_dir() / "odd")

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from wakeline.plans import models
 
@@ -25,9 +26,11 @@ def _split(root):
     return res[res["race_date"] < cutoff], res[res["race_date"] >= cutoff]
 
 
-def test_win_probabilities_beat_lane_baseline(spark, sf001):
-    train, test = _split(sf001)
-    got = models.win_probability_model(spark, sf001).toPandas()
+@pytest.mark.parametrize("which", ["sf001", "sf01"])
+def test_win_probabilities_beat_lane_baseline(spark, request, which):
+    root = request.getfixturevalue(which)
+    train, test = _split(root)
+    got = models.win_probability_model(spark, root).toPandas()
     key = ["race_date", "venue_id", "race_no", "lane"]
     got["race_date"] = pd.to_datetime(got["race_date"])
     test = test.assign(race_date=pd.to_datetime(test["race_date"]))
@@ -67,9 +70,11 @@ def _tau_b(x, y):
     return (conc - disc) / denom if denom else 0.0
 
 
-def test_finish_order_beats_lane_order(spark, sf001):
-    _, test = _split(sf001)
-    got = models.finish_order_ranker(spark, sf001).toPandas()
+@pytest.mark.parametrize("which", ["sf001", "sf01"])
+def test_finish_order_beats_lane_order(spark, request, which):
+    root = request.getfixturevalue(which)
+    _, test = _split(root)
+    got = models.finish_order_ranker(spark, root).toPandas()
     got["race_date"] = pd.to_datetime(got["race_date"])
     test = test.assign(race_date=pd.to_datetime(test["race_date"]))
     m = test.merge(got, on=["race_date", "venue_id", "race_no", "lane"])

@@ -32,14 +32,15 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-11, max_iter: int = 1000, check_every: int = 10) -> DataFrame:
+             tol: float = 1e-11, max_iter: int = 1000, check_every: int = 10,
+             materialize_every: int = 1) -> DataFrame:
     """PageRank of a weighted directed graph by distributed power iteration.
 
     ``edges``: (src, dst, weight); ``nodes``: (node).  Mass of nodes without
     out-edges is spread evenly over all nodes.  Returns (node, score) with
-    scores summing to 1.  Iteration stops when the L1 change of one update
-    falls below ``tol`` or after ``max_iter`` rounds.  Each update is one
-    job whose result is checkpointed, so plans stay one iteration deep.
+    scores summing to 1.  Iteration stops when the L1 change over
+    ``check_every`` updates falls below ``tol`` or after ``max_iter`` rounds.
+    Ranks are checkpointed every ``materialize_every`` updates.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -56,27 +57,28 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
         .transform(materialize)
     ranks = nodes.withColumn("score", F.lit(1.0 / n)).transform(materialize)
     teleport = (1.0 - damping) / n
+    checked = ranks
     for i in range(1, max_iter + 1):
         # Mass held by nodes without out-links, spread evenly: a scalar
-        # subquery over the previous (checkpointed) ranks, evaluated inside
-        # the same job as the update.
+        # subquery over the previous ranks, evaluated inside the same job.
         dangling = (ranks.join(dangling_nodes, "node", "left_semi")
                          .agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar())
         flow = (links.join(_maybe_broadcast(ranks.withColumnRenamed("node", "src"), n), "src")
                      .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("__in")))
-        new = (nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-                    .select("node", (F.lit(teleport) + damping * (F.coalesce("__in", F.lit(0.0))
-                                                                 + dangling / F.lit(n)))
-                            .alias("score"))
-                    .transform(materialize))
-        done = False
+        ranks = (nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
+                      .select("node", (F.lit(teleport) + damping * (F.coalesce("__in", F.lit(0.0))
+                                                                   + dangling / F.lit(n)))
+                              .alias("score")))
+        # Each update reads the previous ranks twice, so plans are cut every
+        # few iterations to keep them small.
+        if i % materialize_every == 0:
+            ranks = ranks.transform(materialize)
         if i % check_every == 0:
-            diff = (new.join(ranks.withColumnRenamed("score", "__old"), "node")
-                       .agg(F.sum(F.abs(F.col("score") - F.col("__old")))).first()[0])
-            done = diff is not None and diff < tol
-        ranks = new
-        if done:
-            break
+            diff = (ranks.join(checked.withColumnRenamed("score", "__old"), "node")
+                         .agg(F.sum(F.abs(F.col("score") - F.col("__old")))).first()[0])
+            checked = ranks
+            if diff is not None and diff < tol:
+                break
     return ranks
 
 
