@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import racing as R
 from ..functions.text import canonical_name
-from ..operators.core import competition_rank, islands, latest_by, share, top_k_with_ties
+from ..operators.core import islands, latest_by, share, top_k_with_ties
 from .base import RK, RaceData
 from .loading import reduce_racer_terms
 

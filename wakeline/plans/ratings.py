@@ -59,7 +59,7 @@ def racer_beat_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 50,
                             prior_shape: float = 2.0, prior_rate: float = 1.0,
-                            tol: float = 1e-9, check_every: int = 5) -> DataFrame:
+                            tol: float = 1e-6, check_every: int = 5) -> DataFrame:
     """Racer strengths maximising the Plackett-Luce likelihood of finishing orders.
 
     Each race is a sequence of choices: the winner is chosen from all
