@@ -126,20 +126,23 @@ def _expected_combinations(placed: DataFrame) -> DataFrame:
                       F.array_sort(F.array_distinct(trifecta)).alias("trifecta"))
 
 
-def payout_result_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    """Races whose published win, exacta or trifecta winners disagree with the results."""
-    d = RaceData(spark, root)
-    races = d.reports().filter(F.col("status") == "final").select(*RK)
-    placed = (d.results().withColumn("place", R.place())
-               .filter(F.col("place").isNotNull()).select(*RK, "lane", "place"))
+def reconcile_winners(reports: DataFrame, results: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Compare published win, exacta and trifecta winners with the finishing order.
+
+    ``reports``: newest report per race; ``results``: distinct result rows;
+    ``payouts``: distinct payouts with normalised bet type and combination.
+    """
+    races = reports.filter(F.col("status") == "final").select(*RK)
+    placed = (results.withColumn("place", R.place())
+                     .filter(F.col("place").isNotNull()).select(*RK, "lane", "place"))
     exp = _expected_combinations(placed)
     kinds = ["win", "exacta", "trifecta"]
     exp_long = exp.select(*RK, F.explode(F.array(*[
         F.struct(F.lit(k).alias("bet_type"), F.col(k).alias("expected")) for k in kinds])).alias("__e")
     ).select(*RK, "__e.bet_type", "__e.expected")
-    pub = (d.payouts().filter(F.col("bet_type").isin(kinds))
-             .groupBy(*RK, "bet_type")
-             .agg(F.array_sort(F.collect_set("combination")).alias("published")))
+    pub = (payouts.filter(F.col("bet_type").isin(kinds))
+                  .groupBy(*RK, "bet_type")
+                  .agg(F.array_sort(F.collect_set("combination")).alias("published")))
     grid = races.select(*RK, F.explode(F.array(*[F.lit(k) for k in kinds])).alias("bet_type"))
     empty = F.array().cast("array<string>")
     j = (grid.join(exp_long, RK + ["bet_type"], "left")
@@ -148,3 +151,9 @@ def payout_result_reconcile(spark: SparkSession, root: str) -> DataFrame:
              .withColumn("published", F.coalesce("published", empty)))
     return j.filter(F.col("expected") != F.col("published")).select(
         *RK, "bet_type", "expected", "published")
+
+
+def payout_result_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Races whose published win, exacta or trifecta winners disagree with the results."""
+    d = RaceData(spark, root)
+    return reconcile_winners(d.reports(), d.results(), d.payouts())

@@ -98,7 +98,12 @@ def incident_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
     Notes and keywords are both NFKC-normalised, so full-width and half-width
     spellings of a keyword match alike.
     """
-    rep = RaceData(spark, root).reports().filter(F.col("note").isNotNull())
+    return count_incidents(RaceData(spark, root).reports())
+
+
+def count_incidents(reports: DataFrame) -> DataFrame:
+    """Incident keyword counts from the newest report of each race."""
+    rep = reports.filter(F.col("note").isNotNull())
     keywords = F.array(*[F.lit(nfkc_python(k)) for k in INCIDENT_KEYWORDS])
     notes = rep.select(*RK, nfkc(F.col("note")).alias("__note"))
     hits = (notes.select(*RK, "__note", F.explode(keywords).alias("keyword"))
