@@ -379,3 +379,54 @@ select case grouping(year, grade_code, venue_id) when 0 then 0 when 1 then 1 whe
        year, grade_code, venue_id, count(*) races, sum(l1)::bigint lane1_wins, sum(up)::bigint upsets
 from f group by rollup (year, grade_code, venue_id)
 """
+
+
+def exhibition_predictiveness(spark: SparkSession, root: str) -> DataFrame:
+    """How often the fastest exhibition boat wins, against how often lane 1 wins.
+
+    Per venue and year, over races with at least one timed exhibition and a
+    winner: races, fastest_wins (a winner had exhibition rank 1, ties
+    included), lane1_wins, and both as shares of the races.
+    """
+    d = RaceData(spark, root)
+    ranked = latest_exhibitions_ranked(d).filter(F.col("exhibition_rank").isNotNull())
+    fastest = (ranked.groupBy(*RK)
+                     .agg(F.collect_set(F.when(F.col("exhibition_rank") == 1, F.col("lane")))
+                          .alias("__fast")))
+    winners = (d.results().filter(R.is_win())
+                .groupBy(*RK).agg(F.collect_set("lane").alias("__won")))
+    j = fastest.join(winners, RK)
+    fast_won = F.size(F.array_intersect("__fast", "__won")) > 0
+    lane1 = F.array_contains("__won", 1)
+    return (j.groupBy("venue_id", F.year("race_date").alias("year"))
+             .agg(F.count(F.lit(1)).alias("races"),
+                  F.sum(fast_won.cast("int")).cast("long").alias("fastest_wins"),
+                  F.sum(lane1.cast("int")).cast("long").alias("lane1_wins"))
+             .withColumn("fastest_win_share", share("fastest_wins", "races"))
+             .withColumn("lane1_win_share", share("lane1_wins", "races")))
+
+
+EXHIBITION_PREDICTIVENESS_SQL = """
+with e0 as (select distinct * from exhibitions),
+e1 as (select *, row_number() over (partition by race_date, venue_id, race_no, lane
+                                    order by published_at desc) rn from e0),
+e as (select race_date, venue_id, race_no, lane,
+             rank() over (partition by race_date, venue_id, race_no order by exhibition_time) rk
+      from e1 where rn = 1 and exhibition_time is not null),
+r as (select distinct * from race_results),
+w as (select race_date, venue_id, race_no, lane from r where trim(finish) = '01'),
+races as (select distinct race_date, venue_id, race_no from e semi join w using (race_date, venue_id, race_no)),
+f as (select races.*,
+        exists (select 1 from e join w using (race_date, venue_id, race_no, lane)
+                where e.rk = 1 and e.race_date = races.race_date and e.venue_id = races.venue_id
+                  and e.race_no = races.race_no) fw,
+        exists (select 1 from w where w.lane = 1 and w.race_date = races.race_date
+                  and w.venue_id = races.venue_id and w.race_no = races.race_no) l1
+      from races)
+select venue_id, year(race_date)::int as year, count(*) races,
+       sum(case when fw then 1 else 0 end)::bigint fastest_wins,
+       sum(case when l1 then 1 else 0 end)::bigint lane1_wins,
+       sum(case when fw then 1 else 0 end) / count(*) fastest_win_share,
+       sum(case when l1 then 1 else 0 end) / count(*) lane1_win_share
+from f group by 1, 2
+"""

@@ -134,3 +134,53 @@ left join rp on rp.rn = 1 and rp.race_date = c.race_date and rp.venue_id = c.ven
 left join t on t.race_date = c.race_date and t.venue_id = c.venue_id and t.race_no = c.race_no
 where trim(c.race_name) = '優勝戦' and trim(r.finish) = '01'
 """
+
+
+def racer_meeting_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each racer's path through each meeting: heats, standing and the final.
+
+    One row per meeting and racer with any result row in the meeting's
+    races: races run (distinct result rows), heat starts and points with the
+    qualifying standing, whether the racer was in the final, and the place
+    taken in it (null when unplaced or not in the final).
+    """
+    d = RaceData(spark, root)
+    cards = _cards_with_meeting(d).select(*RK, "start_date", "race_name")
+    res = d.results().join(cards, RK)
+    heat_start = R.is_heat() & R.is_start()
+    per = (res.groupBy("venue_id", "start_date", "racer_id")
+              .agg(F.count(F.lit(1)).alias("races"),
+                   F.sum(F.when(heat_start, 1).otherwise(0)).cast("long").alias("heat_starts"),
+                   F.sum(F.when(heat_start, R.points()).otherwise(0)).cast("long")
+                    .alias("heat_points"),
+                   F.max(R.is_final().cast("int")).alias("__f"),
+                   F.min(F.when(R.is_final(), R.place())).alias("final_place")))
+    standing = meeting_standings(spark, root).select(*MEETING, "racer_id", "standing", "qualified")
+    out = per.join(standing, MEETING + ["racer_id"], "left")
+    return out.select(*MEETING, "racer_id", "races", "heat_starts", "heat_points", "standing",
+                      "qualified", (F.col("__f") == 1).alias("raced_final"),
+                      F.col("final_place").cast("int").alias("final_place"))
+
+
+RACER_MEETING_HISTORY_SQL = "with" + _CARDS_SQL + """,
+r as (select distinct * from race_results),
+j as (select c.venue_id, c.start_date, r.racer_id, trim(c.race_name) rn_, trim(r.finish) f
+      from r join c using (race_date, venue_id, race_no)),
+p as (select venue_id, start_date, racer_id, count(*) races,
+        sum(case when starts_with(rn_, '予選') and f not in ('K0','K1') then 1 else 0 end)::bigint heat_starts,
+        sum(case when starts_with(rn_, '予選') and f not in ('K0','K1') then
+              case f when '01' then 10 when '02' then 8 when '03' then 6 when '04' then 4
+                     when '05' then 2 when '06' then 1 else 0 end else 0 end)::bigint heat_points,
+        bool_or(rn_ = '優勝戦') raced_final,
+        min(case when rn_ = '優勝戦' and f in ('01','02','03','04','05','06') then f::int end) final_place
+      from j group by all),
+s as (select venue_id, start_date, racer_id,
+             sum(case f when '01' then 10 when '02' then 8 when '03' then 6 when '04' then 4
+                        when '05' then 2 when '06' then 1 else 0 end) / count(*) avg_points
+      from j where starts_with(rn_, '予選') and f not in ('K0','K1') group by all),
+st as (select *, rank() over (partition by venue_id, start_date order by avg_points desc)::int standing
+       from s)
+select p.venue_id, p.start_date, p.racer_id, p.races, p.heat_starts, p.heat_points, st.standing,
+       st.standing <= 18 qualified, p.raced_final, p.final_place
+from p left join st using (venue_id, start_date, racer_id)
+"""
