@@ -41,13 +41,17 @@ FEATURES = ["lane_1", "lane_2", "lane_3", "lane_4", "lane_5", "lane_6", "market_
 
 
 def test_cutoff(d: RaceData, test_share: float = 0.2):
-    """First race date of the held-out set: the last ceil(share) of dates with results."""
-    dates = [r[0] for r in d.results().select("race_date").distinct()
-                             .orderBy(F.col("race_date").desc()).collect()]
-    if not dates:
+    """First race date of the held-out set: the last ceil(share) of dates with results.
+
+    Only the count of dates and the cutoff itself reach the driver; the
+    top-k dates are found by Spark.
+    """
+    dates = d.results().select("race_date").distinct()
+    n = dates.count()
+    if n == 0:
         return None
-    k = max(1, math.ceil(test_share * len(dates)))
-    return dates[k - 1]
+    k = max(1, math.ceil(test_share * n))
+    return dates.orderBy(F.col("race_date").desc()).limit(k).agg(F.min("race_date")).first()[0]
 
 
 def boat_features(d: RaceData, cutoff) -> DataFrame:
