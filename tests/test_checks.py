@@ -145,3 +145,36 @@ def test_career_summary(spark, request, which):
     want["canonical_name"] = want["nm"].map(lambda s: None if s is None else canon(s))
     got = racers.racer_career_summary(spark, root).toPandas()
     assert_same_rows(got, want[list(got.columns)])
+
+
+@pytest.mark.parametrize("min_starts", [2, 4])
+def test_similarity_matches_all_pairs_ranking(spark, sf01, min_starts):
+    import numpy as np
+    import pandas as pd
+
+    prof = duck(sf01, f"""
+        with r as (select distinct * from race_results
+                   where course is not null and trim(finish) not in ('K0','K1'))
+        select racer_id, count(*) n,
+               {", ".join(f"sum(case when course = {c} and trim(finish) in ('01','02') then 1 else 0 end) t{c}"
+                          for c in range(1, 7))}
+        from r group by 1 having count(*) >= {min_starts}""")
+    t = prof[[f"t{c}" for c in range(1, 7)]].to_numpy(dtype=float)
+    norm = np.sqrt(sum(t[:, c] ** 2 for c in range(6)))
+    u = np.where(norm[:, None] > 0, t / np.where(norm > 0, norm, 1)[:, None], 0.0)
+    ids = prof["racer_id"].to_numpy()
+    rows = []
+    for i in range(len(ids)):
+        sims = np.zeros(len(ids))
+        for c in range(6):
+            sims = sims + u[i, c] * u[:, c]
+        sims = np.where((norm[i] > 0) & (norm > 0), sims, 0.0)
+        others = np.array([j for j in range(len(ids)) if j != i], dtype=int)
+        ordered = np.sort(sims[others])
+        for j in others:
+            rank = 1 + len(ordered) - np.searchsorted(ordered, sims[j], side="right")
+            if rank <= 5:
+                rows.append((ids[i], ids[j], sims[j], int(rank)))
+    want = pd.DataFrame(rows, columns=["racer_id", "other_id", "similarity", "sim_rank"])
+    got = racers.racer_similarity(spark, sf01, min_starts=min_starts).toPandas()
+    assert_same_rows(got, want)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import racing as R
 from ..functions.text import canonical_name
 from ..operators.core import islands, latest_by, share, top_k_with_ties
+from ..session import materialize
 from .base import RK, RaceData
 from .loading import reduce_racer_terms
 
@@ -546,3 +547,115 @@ j as (select p.term, t.branch, p.racer_id, p.starts, p.pts / p.starts points_rat
 k as (select *, rank() over (partition by term, branch order by points_rate desc)::int branch_rank from j)
 select * from k where branch_rank <= 10
 """
+
+
+# -- similarity ------------------------------------------------------------------
+
+COURSES = [1, 2, 3, 4, 5, 6]
+
+
+def course_profiles(results: DataFrame, min_starts: int) -> DataFrame:
+    """Per eligible racer: starts, top-two finishes per course 1..6 and the unit direction."""
+    s = results.filter(F.col("course").isNotNull() & R.is_start())
+    per = (s.groupBy("racer_id")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 *[F.sum(((F.col("course") == c) & R.is_top_two()).cast("int")).alias(f"t{c}")
+                   for c in COURSES])
+            .filter(F.col("n") >= min_starts))
+    norm = F.sqrt(sum(F.col(f"t{c}").cast("double") ** 2 for c in COURSES))
+    per = per.withColumn("__norm", norm)
+    return per.select("racer_id", *[F.when(F.col("__norm") > 0, F.col(f"t{c}") / F.col("__norm"))
+                                    .otherwise(0.0).alias(f"u{c}") for c in COURSES],
+                      (F.col("__norm") > 0).alias("nonzero"))
+
+
+def _cell(grid: int) -> F.Column:
+    return F.array(*[F.least(F.floor(F.col(f"u{c}") * grid), F.lit(grid - 1)).cast("int")
+                     for c in COURSES])
+
+
+def _neighbour_cells(grid: int) -> F.Column:
+    """All cell keys within one cell of the racer's own cell, clipped to the grid.
+
+    The 3^6 offsets are enumerated as the base-3 digits of 0..728, each
+    digit minus one.
+    """
+    dims = len(COURSES)
+    own = _cell(grid)
+    keys = F.transform(
+        F.sequence(F.lit(0), F.lit(3 ** dims - 1)),
+        lambda i: F.transform(
+            F.sequence(F.lit(0), F.lit(dims - 1)),
+            lambda j: own[j] + (F.floor(i / F.pow(F.lit(3), j)) % 3).cast("int") - 1))
+    return F.filter(keys, lambda key: F.forall(key, lambda x: (x >= 0) & (x < grid)))
+
+
+def _ranked_pairs(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
+    left = a.select("racer_id", *[F.col(f"u{c}").alias(f"a{c}") for c in COURSES],
+                    F.col("nonzero").alias("__az"), *on)
+    right = b.select(F.col("racer_id").alias("other_id"),
+                     *[F.col(f"u{c}").alias(f"b{c}") for c in COURSES],
+                     F.col("nonzero").alias("__bz"), *on)
+    dot = sum(F.col(f"a{c}") * F.col(f"b{c}") for c in COURSES)
+    pairs = (left.join(right, on).filter(F.col("racer_id") != F.col("other_id"))
+                 .select("racer_id", "other_id",
+                         F.when(F.col("__az") & F.col("__bz"), dot).otherwise(0.0)
+                          .alias("similarity")))
+    return pairs
+
+
+def racer_similarity(spark: SparkSession, root: str, min_starts: int = 50, k: int = 5,
+                     grids: tuple[int, ...] = (16, 8, 4, 3)) -> DataFrame:
+    """For each racer, the racers with the most similar top-two-by-course profile.
+
+    Cosine similarity of the six-number profiles is the dot product of
+    their unit directions.  Directions are bucketed on a grid with ``g``
+    cells per axis; a racer is compared only with racers in its own and the
+    adjacent cells (an equi-join on cell keys).  Any racer outside that
+    neighbourhood differs by more than one cell width in some course, so its
+    cosine is below 1 - 1/(2 g^2).  When the racer's k-th best candidate
+    beats that bound, its candidates' competition ranks are exact and it is
+    resolved.  Unresolved racers move to the next, coarser grid.  Only those
+    left after the coarsest grid are compared with every eligible racer:
+    racers with an all-zero profile (similarity 0 with everyone, so all tie)
+    and racers in sparse regions.
+    """
+    prof = course_profiles(RaceData(spark, root).results(), min_starts).transform(materialize)
+    empty = spark.createDataFrame(
+        [], "racer_id bigint, other_id bigint, similarity double, sim_rank int")
+    if prof.isEmpty():
+        return empty
+    nonzero = prof.filter("nonzero")
+    pending = nonzero.select("racer_id").transform(materialize)
+    resolved_parts = []
+    for g in grids:
+        if pending.isEmpty():
+            break
+        bound = 1.0 - 1.0 / (2.0 * g * g)
+        a = (nonzero.join(pending, "racer_id", "left_semi")
+                    .withColumn("__key", F.explode(_neighbour_cells(g))))
+        b = nonzero.withColumn("__key", _cell(g))
+        cand = _ranked_pairs(a, b, ["__key"])
+        w = Window.partitionBy("racer_id").orderBy(F.col("similarity").desc())
+        ranked = (cand.withColumn("sim_rank", F.rank().over(w).cast("int"))
+                      .withColumn("__pos", F.row_number().over(w)))
+        kth = (ranked.filter(F.col("__pos") == k)
+                     .filter(F.col("similarity") > bound)
+                     .select("racer_id"))
+        done = ranked.join(kth, "racer_id", "left_semi").filter(F.col("sim_rank") <= k)
+        done = done.select("racer_id", "other_id", "similarity", "sim_rank").transform(materialize)
+        resolved_parts.append(done)
+        pending = pending.join(kth, "racer_id", "left_anti").transform(materialize)
+    # The residue and the zero profiles are compared with every eligible racer.
+    rest = (prof.join(pending, "racer_id", "left_semi")
+                .unionByName(prof.filter(~F.col("nonzero"))))
+    everyone = _ranked_pairs(rest.withColumn("__all", F.lit(0)), prof.withColumn("__all", F.lit(0)),
+                             ["__all"])
+    w = Window.partitionBy("racer_id").orderBy(F.col("similarity").desc())
+    tail = (everyone.withColumn("sim_rank", F.rank().over(w).cast("int"))
+                    .filter(F.col("sim_rank") <= k)
+                    .select("racer_id", "other_id", "similarity", "sim_rank"))
+    out = tail
+    for part in resolved_parts:
+        out = out.unionByName(part)
+    return out
