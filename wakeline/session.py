@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,15 +70,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{parent}/wakeline-tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be listed with os functions."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
-
-
 def materialize(df):
     """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
 
