@@ -130,7 +130,7 @@ ELO_STATE_SCHEMA = "racer_id long, rating double, races long, peak double, last_
 
 
 def elo_rounds(participants: DataFrame, dates: list, k: float = 32.0,
-               base: float = 1500.0, checkpoint_every: int = 1) -> DataFrame:
+               base: float = 1500.0, checkpoint_every: int = 2) -> DataFrame:
     """Sequential multi-player Elo, one Spark round per race date.
 
     ``participants``: (race_date, venue_id, race_no, racer_id, place) with
@@ -139,6 +139,8 @@ def elo_rounds(participants: DataFrame, dates: list, k: float = 32.0,
     (race_no, venue_id) order.  A racer normally races at one venue per day,
     so each venue-day is an independent group updated in parallel; when some
     racer appears at two venues on one date, that date runs as one group.
+    The state is checkpointed every ``checkpoint_every`` rounds, so a lost
+    executor recomputes at most that many rounds.
     """
     spark = participants.sparkSession
     ensure_checkpoint_dir(spark)
