@@ -33,7 +33,7 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
              tol: float = 1e-11, max_iter: int = 1000, check_every: int = 10,
-             materialize_every: int = 1) -> DataFrame:
+             materialize_every: int = 2) -> DataFrame:
     """PageRank of a weighted directed graph by distributed power iteration.
 
     ``edges``: (src, dst, weight); ``nodes``: (node).  Mass of nodes without

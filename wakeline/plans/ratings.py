@@ -59,7 +59,8 @@ def racer_beat_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 50,
                             prior_shape: float = 2.0, prior_rate: float = 1.0,
-                            tol: float = 1e-6, check_every: int = 5) -> DataFrame:
+                            tol: float = 1e-6, check_every: int = 6,
+                            materialize_every: int = 2) -> DataFrame:
     """Racer strengths maximising the Plackett-Luce likelihood of finishing orders.
 
     Each race is a sequence of choices: the winner is chosen from all
@@ -104,7 +105,11 @@ def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 50
                    .select("racer_id", ((F.col("stage_wins") + prior_shape - 1)
                                         / (F.col("__den") + prior_rate)).alias("gamma")))
         scale = raw.agg(F.exp(F.avg(F.log("gamma")))).scalar()
-        new = raw.select("racer_id", (F.col("gamma") / scale).alias("gamma")).transform(materialize)
+        new = raw.select("racer_id", (F.col("gamma") / scale).alias("gamma"))
+        # Each update reads the previous strengths twice; cutting the plan
+        # every other update keeps it small.
+        if i % materialize_every == 0 or i == iterations:
+            new = new.transform(materialize)
         done = False
         if i % check_every == 0:
             change = (new.join(strength.withColumnRenamed("gamma", "__old"), "racer_id")
