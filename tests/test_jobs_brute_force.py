@@ -31,16 +31,14 @@ def test_handbook_loader(spark, request, which):
     t = _reduced_terms(root)
     keys = got[["racer_id", "term"]].drop_duplicates()
     assert len(keys) == len(got) == len(t[["racer_id", "term"]].drop_duplicates())
-    best = {}
-    for r in t.itertuples():
-        k = (r.racer_id, r.term)
-        if k not in best:
-            best[k] = r
+    groups = {k: g for k, g in t.groupby(["racer_id", "term"])}
     for r in got.itertuples():
-        b = best[(r.racer_id, r.term)]
-        assert r.published_on == b.published_on.date() if hasattr(b.published_on, "date") \
-            else r.published_on == b.published_on
-        assert r.racer_name == canon(b.racer_name)
+        g = groups[(r.racer_id, r.term)]
+        top = g[g["published_on"] == g["published_on"].max()]
+        top = top[(top["win_rate"] == top["win_rate"].max()) | top["win_rate"].isna().all()]
+        # Rows tied on publication date and win rate may be kept in any order.
+        assert pd.Timestamp(r.published_on) == pd.Timestamp(top["published_on"].iloc[0])
+        assert r.racer_name in {canon(x) for x in top["racer_name"]}
         year, half = int(r.term[:4]), r.term[5]
         assert (r.term_start.year, r.term_start.month, r.term_start.day) == \
             (year, 1 if half == "1" else 7, 1)
