@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir, materialize
+from ..session import compact_partitions, ensure_checkpoint_dir, materialize
 from .core import latest_by
 
 # Grouped pandas functions below run on executors; ship them with the tasks.
@@ -48,14 +48,15 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(0.0))
+    parts = compact_partitions(spark, n)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("__W"))
     links = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
                   .join(out_w, "src")
                   .select("src", "dst", (F.col("weight") / F.col("__W")).alias("p"))
                   .transform(materialize))
-    dangling_nodes = nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left_anti") \
-        .transform(materialize)
-    ranks = nodes.withColumn("score", F.lit(1.0 / n)).transform(materialize)
+    dangling_nodes = (nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left_anti")
+                           .transform(materialize))
+    ranks = nodes.withColumn("score", F.lit(1.0 / n)).coalesce(parts).transform(materialize)
     teleport = (1.0 - damping) / n
     checked = ranks
     for i in range(1, max_iter + 1):
@@ -72,7 +73,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
         # Each update reads the previous ranks twice, so plans are cut every
         # few iterations to keep them small.
         if i % materialize_every == 0:
-            ranks = ranks.transform(materialize)
+            ranks = ranks.coalesce(parts).transform(materialize)
         if i % check_every == 0:
             diff = (ranks.join(checked.withColumnRenamed("score", "__old"), "node")
                          .agg(F.sum(F.abs(F.col("score") - F.col("__old")))).first()[0])
@@ -156,6 +157,7 @@ def elo_rounds(participants: DataFrame, dates: list, k: float = 32.0,
     shared = {r[0] for r in per_racer.filter(F.col("__v") > 1)
                                      .select("race_date").distinct().collect()}
     racers = participants.select("racer_id").distinct().count()
+    parts = compact_partitions(spark, racers)
     for i, day in enumerate(dates, start=1):
         todays = participants.filter(F.col("race_date") == F.lit(day))
         group = F.lit(0) if day in shared else F.col("venue_id")
@@ -166,5 +168,5 @@ def elo_rounds(participants: DataFrame, dates: list, k: float = 32.0,
         # so keeping each racer's latest row merges the update in one pass.
         state = latest_by(state.unionByName(updated), ["racer_id"], ["last_race_date"])
         if i % checkpoint_every == 0:
-            state = state.transform(materialize)
+            state = state.coalesce(parts).transform(materialize)
     return state

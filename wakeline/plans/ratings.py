@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import racing as R
 from ..operators.core import global_rank
 from ..operators.iterative import _maybe_broadcast, elo_rounds, pagerank
-from ..session import ensure_checkpoint_dir, materialize, work_dir
+from ..session import compact_partitions, ensure_checkpoint_dir, materialize, work_dir
 from .base import RK, RaceData
 
 
@@ -109,7 +109,7 @@ def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 50
         # Each update reads the previous strengths twice; cutting the plan
         # every other update keeps it small.
         if i % materialize_every == 0 or i == iterations:
-            new = new.transform(materialize)
+            new = new.coalesce(compact_partitions(spark, n_racers)).transform(materialize)
         done = False
         if i % check_every == 0:
             change = (new.join(strength.withColumnRenamed("gamma", "__old"), "racer_id")

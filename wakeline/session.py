@@ -83,3 +83,14 @@ def materialize(df):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def compact_partitions(spark: SparkSession, rows: int, rows_per_partition: int = 100_000) -> int:
+    """Partition count for a small state table of ``rows`` rows.
+
+    Iterative jobs keep per-racer state of a few thousand rows; holding it
+    in a handful of partitions avoids scheduling hundreds of near-empty
+    tasks every round, and the count still grows with the state.
+    """
+    wanted = -(-max(rows, 1) // rows_per_partition)
+    return max(1, min(spark.sparkContext.defaultParallelism, wanted))
