@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, and skewed join
@@ -41,9 +42,11 @@ def build_session(master: str | None = None, app_name: str = "wakeline",
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only if unset.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is.  A session without it (a laptop or a test) gets a fresh folder under
-    the system temporary directory.
+    On a cluster ``spark.checkpoint.dir`` must name a folder that the driver
+    and all executors share; without it this raises, because a machine-local
+    folder would scatter the files over the executors' own disks.  Only a
+    local session (a laptop or a test), where everything runs on one machine,
+    gets a fresh folder under the system temporary directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,23 +54,58 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="wakeline-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+_made: list[str] = []
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one job's tables, beside the checkpoint folder.
+    """A new folder for one job's tables, inside the application's checkpoint folder.
+
+    Each call returns a fresh path, so repeated runs never touch each other's
+    output.  The folders made by this process are deleted when it ends, or
+    earlier by :func:`discard`.
+    """
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/tables/{name}-{uuid.uuid4().hex[:12]}"
+    if not _made:
+        atexit.register(_discard_all)
+    _made.append(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`work_dir` made in this process; ignore any other."""
+    if path not in _made:
+        return
+    _made.remove(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
+def _discard_all() -> None:
+    spark = SparkSession.getActiveSession()
+    if spark is not None and spark.sparkContext._jsc is not None:
+        for path in list(_made):
+            discard(spark, path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a Parquet table in shared storage and read it back.
 
-    Each call returns a fresh path so repeated runs never touch each other's
-    output.  The folder lives on the same shared storage as the checkpoints.
+    This cuts the lineage: an executor lost later costs a re-read of files,
+    not a recomputation.
     """
-    root = ensure_checkpoint_dir(spark)
-    base = root.rstrip("/")
-    # getCheckpointDir() appends a per-application folder; use its parent
-    # so job tables sit beside, not inside, Spark's own checkpoint files.
-    parent = base.rsplit("/", 1)[0] if "/" in base else base
-    return f"{parent}/wakeline-tables/{name}-{uuid.uuid4().hex[:12]}"
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(df):
