@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,6 +59,26 @@ def _draw(seed: int, level: int, doc_id: int) -> float:
     return xxhash.xxh64_intdigest(f"{level}:{doc_id}", seed) / 2.0 ** 64
 
 
+def settle_large(ids: list[int], sizes: list[int], chances: list[float], seed: int) -> list[float]:
+    """Decide documents above 1 % of the group's words first, each against all smaller ones.
+
+    ``sizes`` descend.  The smaller documents together take over what the large
+    one gains or loses.  If they can't, the side that keeps the sum wins.
+    """
+    p, size = np.array(chances), np.array(sizes, dtype=float)
+    for i in range(int((size > size.sum() / 100).sum())):
+        rest, below = p[i + 1:], size[i + 1:]
+        up, down = (1 - p[i]) * size[i], p[i] * size[i]
+        held, room = rest @ below, (1 - rest) @ below
+        if not 0 < p[i] < 1 or up > held and down > room:
+            continue
+        if down > room or up <= held and _draw(seed, 0, ids[i]) < p[i]:
+            p[i], p[i + 1:] = 1.0, rest * (1 - up / held)
+        else:
+            p[i], p[i + 1:] = 0.0, rest + (1 - rest) * (down / room)
+    return np.clip(p, 0, 1).tolist()
+
+
 def pivot(ids: list[int], sizes: list[int], chances: list[float], seed: int,
           level: int) -> list[float]:
     """Round copy probabilities to 0 or 1 in order; at most one stays between.
@@ -92,9 +113,10 @@ def _round_groups(rows: DataFrame, seed: int, level: int) -> DataFrame:
     at = rows.columns.index("chance")
 
     def run(group: pa.Table) -> pa.Table:
-        # Large documents trade with each other first, so a small one stays open at the end.
+        # Large documents are decided first, so a small one stays open at the end.
         group = group.sort_by([("size", "descending"), ("doc_id", "ascending")])
         ids, sizes, chances = (group[c].to_pylist() for c in ("doc_id", "size", "chance"))
+        chances = settle_large(ids, sizes, chances, seed) if level == 0 else chances
         rounded = pivot(ids, sizes, chances, seed, level)
         return group.set_column(at, "chance", pa.array(rounded, pa.float64()))
 
