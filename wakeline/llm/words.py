@@ -90,12 +90,18 @@ class Words:
 
     def windows(self, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Every run of ``n`` words within one text: its first word and its hash."""
-        total = len(hashes) - n + 1
-        if total <= 0:
-            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-        acc = hashes[:total] * _POSITION[0]
-        for j in range(1, n):
-            acc += hashes[j:total + j] * _POSITION[j]
-        at = np.arange(total)
-        whole = at + n <= np.repeat(self.first[1:], np.diff(self.first))[:total]
-        return at[whole], mix(acc[whole])
+        found = run_hashes(hashes, n)
+        at = np.arange(len(found))
+        whole = at + n <= np.repeat(self.first[1:], np.diff(self.first))[:len(found)]
+        return at[whole], found[whole]
+
+
+def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The hash of every ``n`` consecutive words, across texts too."""
+    total = len(hashes) - n + 1
+    if total <= 0:
+        return np.zeros(0, dtype=np.uint64)
+    acc = hashes[:total] * _POSITION[0]
+    for j in range(1, n):
+        acc += hashes[j:total + j] * _POSITION[j]
+    return mix(acc)
