@@ -13,21 +13,62 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .words import read
 
-SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 WORD_GAP = "[\\x20\\x09-\\x0D]+"
 
 
-def words(text: str) -> Column:
-    """Lower-case words of a text column; null for a null text."""
-    bare = F.btrim(F.lower(F.col(text).cast("string")), F.lit(" \t\n\v\f\r"))
-    return F.filter(F.split(bare, WORD_GAP), lambda w: w != "")
+def with_shingles(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``shingles``: hashes of every five consecutive words, in lower case.
 
+    A text of fewer words has one shingle of all of them; a null text or one without words has none.
+    """
+    bare = F.btrim(F.lower(F.col("text").cast("string")), F.lit(" \t\n\v\f\r"))
+    words = F.transform(F.split(bare, WORD_GAP), lambda w: F.xxhash64(w))
 
-def shingles(tokens: Column, width: int) -> Column:
-    """Hashes of every ``width`` consecutive words; of all words if there are fewer."""
-    last = F.greatest(F.size(tokens) - width, F.lit(0))
-    return F.when(F.size(tokens) > 0, F.transform(
-        F.sequence(F.lit(1), last + 1), lambda i: F.xxhash64(F.slice(tokens, i, width))))
+    def runs(found: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(found) - 5, F.lit(0)))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(5)]))
+
+    # The outer array binds a text's words to a name, so that they are split once, not once a shingle.
+    shingles = F.element_at(F.transform(F.array(words), runs), 1)
+    return texts.withColumn("shingles", F.when(F.length(bare) > 0, shingles)).drop("text")
+
+
+def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
+               text: str = "text") -> DataFrame:
+    """Documents that hold at least 80 % of a test item's distinct shingles.
+
+    Returns one row per (``doc_id``, ``item_id``) with ``n_shingles`` of the item, ``n_shared`` and
+    ``containment``.  Items of fewer than five words match only documents of
+    exactly those words.  Null and empty texts match nothing; repeated rows count once.
+    """
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    items = items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text"))
+    needed = F.ceil(F.size("item") * CONTAINMENT)
+    items = stored(with_shingles(items).filter("shingles is not null").distinct()
+                   .select("item_id", F.array_sort(F.array_distinct("shingles")).alias("item"))
+                   .withColumn("needed", needed), "items")
+    # The smallest hashes of an item are its MinHash sketch; its size decides how many it needs.
+    sketch = stored(items.select("item_id", F.explode(
+        F.slice("item", 1, F.size("item") - F.col("needed") + 1)).alias("value")), "sketches")
+
+    # An outer explode infers no filter on the shingles, which would compute them twice.
+    values = with_shingles(docs).select("doc_id", F.explode_outer("shingles").alias("value"))
+    met = stored(values.join(sketch, "value").select("doc_id", "item_id").distinct(), "candidates")
+
+    # Only documents with a candidate are read again, to count what they share.
+    wanted = met.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("item_id").alias("item_ids"))
+    found = with_shingles(docs.join(wanted, F.col("doc_id") == F.col("of")).drop("of"))
+    shared = F.size(F.array_intersect("item", "shingles"))
+    return (found.withColumn("item_id", F.explode("item_ids")).join(items, "item_id")
+            .withColumn("n_shared", shared).filter("n_shared >= needed")
+            .select("doc_id", "item_id", F.size("item").alias("n_shingles"), "n_shared",
+                    (F.col("n_shared") / F.size("item")).alias("containment")).distinct())
+
+
+def document_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``benchmark`` item found in a row of ``documents``."""
+    return find_items(read(spark, root, "documents"), read(spark, root, "benchmark"))
