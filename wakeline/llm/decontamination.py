@@ -47,26 +47,25 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     items = items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text"))
-    needed = F.ceil(F.size("item") * CONTAINMENT)
     items = stored(with_shingles(items).filter("shingles is not null").distinct()
                    .select("item_id", F.array_sort(F.array_distinct("shingles")).alias("item"))
-                   .withColumn("needed", needed), "items")
+                   .withColumn("needed", F.ceil(F.size("item") * CONTAINMENT)), "items")
     # The smallest hashes of an item are its MinHash sketch; its size decides how many it needs.
-    sketch = stored(items.select("item_id", F.explode(
-        F.slice("item", 1, F.size("item") - F.col("needed") + 1)).alias("value")), "sketches")
+    values = stored(items.select("item_id", F.size("item").alias("n_shingles"), "needed",
+                                 F.posexplode("item").alias("rank", "value"))
+                    .withColumn("sketch", F.col("rank") <= F.col("n_shingles") - F.col("needed")), "sketches")
 
+    # One pass over the texts keeps what occurs in any item: all that search and verification need.
     # An outer explode infers no filter on the shingles, which would compute them twice.
-    values = with_shingles(docs).select("doc_id", F.explode_outer("shingles").alias("value"))
-    met = stored(values.join(sketch, "value").select("doc_id", "item_id").distinct(), "candidates")
-
-    # Only documents with a candidate are read again, to count what they share.
-    wanted = met.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("item_id").alias("item_ids"))
-    found = with_shingles(docs.join(wanted, F.col("doc_id") == F.col("of")).drop("of"))
-    shared = F.size(F.array_intersect("item", "shingles"))
-    return (found.withColumn("item_id", F.explode("item_ids")).join(items, "item_id")
-            .withColumn("n_shared", shared).filter("n_shared >= needed")
-            .select("doc_id", "item_id", F.size("item").alias("n_shingles"), "n_shared",
-                    (F.col("n_shared") / F.size("item")).alias("containment")).distinct())
+    met = with_shingles(docs).select("doc_id", F.explode_outer("shingles").alias("value"))
+    known = stored(values.select("value").distinct(), "item-shingles")
+    met = stored(met.join(known, "value", "left_semi").distinct(), "met-shingles")
+    candidates = met.join(values.filter("sketch"), "value").select("doc_id", "item_id").distinct()
+    return (met.join(values, "value").join(candidates, ["doc_id", "item_id"])
+            .groupBy("doc_id", "item_id", "n_shingles", "needed").agg(F.count(F.lit(1)).alias("n_shared"))
+            .filter("n_shared >= needed")
+            .select("doc_id", "item_id", "n_shingles", "n_shared",
+                    (F.col("n_shared") / F.col("n_shingles")).alias("containment")))
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:
