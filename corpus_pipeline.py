@@ -23,12 +23,11 @@ def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take out lines that an earlier document holds, and documents that lose all their words."""
-    kept = lines.dedup_lines(docs).select(F.col("doc_id").alias("id"), F.col("text").alias("rest"), "n_dropped")
-    whole = docs.join(kept, docs["doc_id"] == kept["id"])
-    return whole.filter("n_dropped = 0 or rest rlike '[^\\\\x20\\\\x09-\\\\x0D]'").select(
-        *[F.col(c) if c not in ("text", "n_chars") else
-          F.when(F.col("n_dropped") == 0, F.col(c)).otherwise(
-              F.col("rest") if c == "text" else F.length("rest").cast("long")).alias(c) for c in docs.columns])
+    kept = lines.dedup_lines(docs, carry=True)
+    kept = kept.filter("n_dropped = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
+    n_chars = F.when(F.col("n_dropped") == 0, F.col("carried.n_chars")).otherwise(F.length("text")).cast("long")
+    own = {"text": F.col("text"), "n_chars": n_chars}
+    return kept.select(*[own.get(c, F.col(f"carried.{c}")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import stored
 from .words import chunks, read
@@ -225,43 +226,47 @@ class LineIndex:
 
 
 def drop_repeated(docs: DataFrame, index: LineIndex) -> DataFrame:
-    """(doc_id, text, n_lines, n_dropped) without lines that an earlier document owns.
+    """Add ``n_lines`` and ``n_dropped``, and take lines that an earlier document owns out of ``text``.
 
-    ``docs`` has doc_id and text; ``text`` comes back as the kept lines joined by
-    newlines.
+    ``docs`` has doc_id, text and perhaps ``carried``, which comes back unchanged.
     """
     lost = (index.references.join(index.repeated(), "key").filter(F.col("doc_id") != F.col("owner"))
             .groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("key").alias("lost")))
+    names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
             lines = [t.split(b"\n") for t in texts]
             drop = [set(x or ()) for x in batch.column("lost").to_pylist()]
             kept = [[y for y in x if not d or line_key(y) not in d] for x, d in zip(lines, drop)]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"),
-                "text": pa.array([b"\n".join(x) for x in kept], pa.binary()).cast(pa.string()),
-                "n_lines": pa.array([len(x) for x in lines], pa.int64()),
-                "n_dropped": pa.array([len(x) - len(y) for x, y in zip(lines, kept)], pa.int64())})
+            out = {c: batch.column(c) for c in names}
+            out |= {"text": pa.array([b"\n".join(x) for x in kept], pa.binary()).cast(pa.string()),
+                    "n_lines": pa.array([len(x) for x in lines], pa.int64()),
+                    "n_dropped": pa.array([len(x) - len(y) for x, y in zip(lines, kept)], pa.int64())}
+            yield pa.RecordBatch.from_pydict(out)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.join(lost, docs["doc_id"] == lost["of"], "left").select("doc_id", "text", "lost")
-            .mapInArrow(run, f"doc_id {kind}, text string, n_lines long, n_dropped long"))
+    schema = StructType([*docs.schema, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+    return (docs.join(lost, docs["doc_id"] == lost["of"], "left").select(*names, "lost")
+            .mapInArrow(run, schema))
 
 
-def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", carry: bool = False) -> DataFrame:
     """Index all documents and drop each repeated line from all but its first document.
 
+    Returns ``doc_id``, ``text`` (kept lines joined by newlines), ``n_lines`` and ``n_dropped``
+    for every input row; with ``carry``, also the whole input row as the struct ``carried``, without its text.
+
     A line counts if it has at least ten characters between its outer
     whitespace; the case of A-Z doesn't matter.  It stays, with all its
     repeats, in the document of the smallest id.  A null or empty text is one
     empty line.  Rows with the same id are one document.  Rows without an id
     keep all their lines.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    rest = F.struct(*[F.col(c) for c in docs.columns if c != text]).alias("carried")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"), *[rest] * carry)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     index = LineIndex(docs.sparkSession, 1 + size // SHARD_BYTES)
-    index.insert(rows)
+    index.insert(rows.select("doc_id", "text"))
     return drop_repeated(rows, index)
 
 

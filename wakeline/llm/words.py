@@ -11,12 +11,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import table_path
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _LONG_WORD = 64
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
@@ -43,13 +44,15 @@ def chunks(batches: Iterable[pa.RecordBatch], text: str = "text",
     Yields the rows with their texts as UTF-8 bytes; a null text is empty.
     """
     for batch in batches:
-        texts = [t or b"" for t in batch.column(text).cast(pa.large_binary()).to_pylist()]
-        begin = held = 0
-        for i, t in enumerate(texts):
-            held += len(t)
-            if held >= size or i == len(texts) - 1:
-                yield batch.slice(begin, i + 1 - begin), texts[begin:i + 1]
-                begin, held = i + 1, 0
+        column = batch.column(text).cast(pa.large_binary())
+        held = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+        begin = 0
+        while begin < batch.num_rows:
+            before = held[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(held, before + size, side="right")))
+            yield (batch.slice(begin, end - begin),
+                   [t or b"" for t in column.slice(begin, end - begin).to_pylist()])
+            begin = end
 
 
 class Words:
