@@ -63,19 +63,20 @@ def settle_large(ids: list[int], sizes: list[int], chances: list[float], seed: i
     """Decide documents above 1 % of the group's words first, each against all smaller ones.
 
     ``sizes`` descend.  The smaller documents together take over what the large
-    one gains or loses.  If they can't, the side that keeps the sum wins.
+    one gains or loses.  Where they can't, the choice that misses the sum by less wins.
     """
     p, size = np.array(chances), np.array(sizes, dtype=float)
     for i in range(int((size > size.sum() / 100).sum())):
         rest, below = p[i + 1:], size[i + 1:]
         up, down = (1 - p[i]) * size[i], p[i] * size[i]
         held, room = rest @ below, (1 - rest) @ below
-        if not 0 < p[i] < 1 or up > held and down > room:
+        if not 0 < p[i] < 1:
             continue
-        if down > room or up <= held and _draw(seed, 0, ids[i]) < p[i]:
-            p[i], p[i + 1:] = 1.0, rest * (1 - up / held)
+        over, under = max(0.0, up - held), max(0.0, down - room)
+        if over < under or over == under and _draw(seed, 0, ids[i]) < p[i]:
+            p[i], p[i + 1:] = 1.0, rest * (1 - up / held if not over else 0.0)
         else:
-            p[i], p[i + 1:] = 0.0, rest + (1 - rest) * (down / room)
+            p[i], p[i + 1:] = 0.0, rest + (1 - rest) * (down / room if not under else 1.0)
     return np.clip(p, 0, 1).tolist()
 
 
