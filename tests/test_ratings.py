@@ -104,7 +104,7 @@ def test_pagerank_solves_the_linear_system(spark, request, which):
 
 
 def test_plackett_luce_orders_strengths_by_results(spark, sf001):
-    got = ratings.plackett_luce_strengths(spark, sf001, iterations=30).toPandas()
+    got = ratings.plackett_luce_strengths(spark, sf001).toPandas()
     assert (got["strength"] > 0).all()
     # Geometric mean normalised to one.
     assert math.isclose(float(np.exp(np.log(got["strength"]).mean())), 1.0, rel_tol=1e-6)
@@ -114,41 +114,19 @@ def test_plackett_luce_orders_strengths_by_results(spark, sf001):
     assert winners > others
 
 
-def reference_plackett_luce(parts, iterations, shape=2.0, rate=1.0):
-    """The same MM update written directly over each race's ordered starters."""
-    races = []
-    for _, race in parts.groupby(["race_date", "venue_id", "race_no"]):
+def test_plackett_luce_is_the_posterior_maximum(spark, odd):
+    """At the maximum, every racer's slope is zero: wins + shape - 1 = gamma * (exposure + rate)."""
+    shape, rate = 2.0, 1.0
+    got = ratings.plackett_luce_strengths(spark, odd).toPandas().set_index("racer_id")
+    gamma = got["strength"] * (shape - 1) / rate / got["strength"].mean()
+    exposure = dict.fromkeys(gamma.index, 0.0)
+    for _, race in participants(odd).groupby(["race_date", "venue_id", "race_no"]):
         race = race.assign(_p=race["place"].fillna(np.inf)).sort_values(["_p", "lane", "racer_id"])
-        ids = list(race["racer_id"])
-        placed = [not math.isnan(p) for p in race["place"]]
-        n = len(ids)
-        chosen = [placed[k] and k < n - 1 for k in range(n)]
-        races.append((ids, chosen))
-    racers = sorted({r for ids, _ in races for r in ids})
-    wins = {r: 0 for r in racers}
-    for ids, chosen in races:
-        for r, c in zip(ids, chosen):
-            wins[r] += int(c)
-    gamma = {r: 1.0 for r in racers}
-    for _ in range(iterations):
-        den = {r: 0.0 for r in racers}
-        for ids, chosen in races:
-            g = [gamma[r] for r in ids]
-            suffix = np.cumsum(g[::-1])[::-1]
-            inv = [1.0 / suffix[k] if chosen[k] else 0.0 for k in range(len(ids))]
-            prefix = np.cumsum(inv)
-            for k, r in enumerate(ids):
-                den[r] += prefix[k]
-        raw = {r: (wins[r] + shape - 1) / (den[r] + rate) for r in racers}
-        scale = math.exp(np.mean([math.log(v) for v in raw.values()]))
-        gamma = {r: v / scale for r, v in raw.items()}
-    return gamma
-
-
-def test_plackett_luce_matches_reference_update(spark, odd):
-    parts = participants(odd)
-    want = reference_plackett_luce(parts, 10)
-    got = ratings.plackett_luce_strengths(spark, odd, iterations=10, tol=0.0).toPandas()
-    assert len(got) == len(want)
-    for row in got.itertuples():
-        assert math.isclose(row.strength, want[row.racer_id], rel_tol=1e-9)
+        ids, places = list(race["racer_id"]), list(race["place"])
+        for k in range(len(ids) - 1):
+            if not math.isnan(places[k]):
+                for r in ids[k:]:
+                    exposure[r] += 1 / gamma[ids[k:]].sum()
+    for racer, row in got.iterrows():
+        slope = row["stage_wins"] + shape - 1 - gamma[racer] * (exposure[racer] + rate)
+        assert abs(slope) < 1e-3

@@ -108,3 +108,24 @@ def test_arrival_windows(spark, odd):
                sum(case when received_at <= window_start + interval 70 minute then 0 else 1 end)::bigint dropped
         from w group by 1, 2""")
     assert_same_rows(got, want[list(got.columns)])
+
+
+@pytest.mark.parametrize("job", [jobs.odds_stream_ingest, jobs.odds_latest_upsert,
+                                 jobs.live_results_board, jobs.odds_arrival_windows])
+def test_feeds_stored_as_folders_and_empty_feeds(spark, odd, tmp_path, job):
+    """A feed gives the same table as one file, as a folder and as a partitioned folder."""
+    want = job(spark, odd)
+    for kind in ("parts", "dates", "empty"):
+        for name in ("odds_snaps", "race_results"):
+            feed = spark.read.parquet(f"{odd}/{name}.parquet")
+            if kind == "dates":
+                feed.write.partitionBy("race_date").parquet(str(tmp_path / kind / f"{name}.parquet"))
+            else:
+                rows = feed.filter("false") if kind == "empty" else feed.repartition(2)
+                rows.write.parquet(str(tmp_path / kind / f"{name}.parquet"))
+        got = job(spark, str(tmp_path / kind))
+        assert got.dtypes == want.dtypes
+        if kind == "empty":
+            assert got.count() == 0
+        else:
+            assert_same_rows(got.toPandas(), want.toPandas())

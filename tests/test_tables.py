@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +142,25 @@ def test_payout_loader_validates_notation(spark):
     assert got[("trifecta", "3-1-5")]["lanes"] == [3, 1, 5]
     assert got[("win", "3")]["payout_yen"] == 160
     assert quarantine.count() == 3
+
+
+def test_payouts_with_malformed_lanes_are_quarantined(spark, odd):
+    """Combinations made up for the test: a letter, nothing and a lone separator."""
+    raw = spark.read.parquet(f"{odd}/payouts.parquet").filter("bet_type = 'win'").limit(1)
+    bad = raw.crossJoin(spark.createDataFrame([("x",), ("",), ("-",)], "c string"))
+    clean, quarantine = payouts.clean_payouts(bad.withColumn("combination", F.col("c")).drop("c"))
+    assert (clean.count(), quarantine.count()) == (0, 3)
+
+
+def test_refresh_replaces_a_date_that_lost_its_rows(spark, odd, tmp_path):
+    day = facts.latest_race_date(spark, odd)
+    table, empty = str(tmp_path / "facts"), tmp_path / "empty"
+    assert facts.refresh_date(spark, odd, "1999-01-01", table).count() == 0
+    assert facts.refresh_date(spark, odd, day, table).count() > 0
+    empty.mkdir()
+    for feed in Path(odd).iterdir():
+        if feed.name != "race_results.parquet":
+            (empty / feed.name).symlink_to(feed)
+    spark.read.parquet(f"{odd}/race_results.parquet").filter("false").write.parquet(
+        str(empty / "race_results.parquet"))
+    assert facts.refresh_date(spark, str(empty), day, table).count() == 0

@@ -39,7 +39,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     ``edges``: (src, dst, weight); ``nodes``: (node).  Mass of nodes without
     out-edges is spread evenly over all nodes.  Returns (node, score) with
     scores summing to 1.  Iteration stops when the L1 change over
-    ``check_every`` updates falls below ``tol`` or after ``max_iter`` rounds.
+    ``check_every`` updates falls below ``tol``; an error tells if that takes
+    more than ``max_iter`` updates.
     Ranks are checkpointed every ``materialize_every`` updates.
     """
     spark = edges.sparkSession
@@ -79,8 +80,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                          .agg(F.sum(F.abs(F.col("score") - F.col("__old")))).first()[0])
             checked = ranks
             if diff is not None and diff < tol:
-                break
-    return ranks
+                return ranks
+    raise RuntimeError(f"PageRank did not converge in {max_iter} updates")
 
 
 def _elo_day(pdf: pd.DataFrame, k: float, base: float) -> pd.DataFrame:

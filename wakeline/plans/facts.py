@@ -76,18 +76,16 @@ def refresh_date(spark: SparkSession, root: str, run_date: dt.date | str,
     """Rebuild the facts of ``run_date`` and replace only that date's partition.
 
     Every source is filtered to the run date before reading, so the filter
-    reaches each Parquet scan.  Dynamic partition overwrite replaces the one
-    partition: other dates keep what they held, a repeated run rewrites the
-    same rows, and dates may be refreshed in any order.
+    reaches each Parquet scan.  The date's own partition folder is replaced,
+    even by no rows: other dates keep what they held, a repeated run rewrites
+    the same rows, and dates may be refreshed in any order.
     """
     if isinstance(run_date, str):
         run_date = dt.date.fromisoformat(run_date)
     d = RaceData(spark, root)
     facts = _facts_for(d, F.col("race_date") == F.lit(run_date))
-    (facts.write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy("race_date").parquet(table_path))
-    return (spark.read.parquet(table_path)
+    facts.drop("race_date").write.mode("overwrite").parquet(f"{table_path}/race_date={run_date}")
+    return (spark.read.schema(facts.schema).parquet(table_path)
                  .filter(F.col("race_date") == F.lit(run_date))
                  .select(*FACT_COLUMNS))
 

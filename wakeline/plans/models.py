@@ -161,7 +161,8 @@ def racer_style_clusters(spark: SparkSession, root: str, k: int = 4,
     tw = (wins.groupBy("racer_id")
               .agg(*[F.sum((F.col("technique") == t).cast("int")).alias(f"__t{i}")
                      for i, t in enumerate(TECHNIQUES)]))
-    j = per.join(tw, "racer_id", "left").fillna(0)
+    # A racer without a readable start timing keeps a null here, filled below.
+    j = per.join(tw, "racer_id", "left").fillna(0, [c for c in (*per.columns, *tw.columns) if c.startswith("__")])
     cols = []
     for c in range(1, 7):
         j = j.withColumn(f"course{c}_win_share", F.col(f"__c{c}") / F.col("starts"))
@@ -244,7 +245,8 @@ def value_bet_selection(spark: SparkSession, root: str, bankroll_yen: int = 10_0
     A lane is bet when p * odds exceeds 1 + ``min_edge``; its stake is the
     fractional Kelly share of a per-race bankroll, (p * odds - 1) / (odds - 1)
     times ``kelly_fraction``, in whole 100-yen units.  Each bet's return
-    comes from the published win payout.
+    comes from the published win payout; the stake on a boat that started
+    early or late, or not at all, is refunded.
     """
     d = RaceData(spark, root)
     probs = _fit_and_score(d)
@@ -260,7 +262,9 @@ def value_bet_selection(spark: SparkSession, root: str, bankroll_yen: int = 10_0
     pays = (d.payouts().filter(F.col("bet_type") == "win")
               .select(*RK, F.col("combination").try_cast("int").alias("lane"), "payout_yen")
               .groupBy(*RLK).agg(F.max("payout_yen").alias("__pay")))
-    out = bets.join(pays, RLK, "left")
-    ret = F.coalesce(F.col("__pay"), F.lit(0)) * F.col("stake_yen") / 100
+    refunded = (d.results().filter(F.trim("finish").isin("F", "L", "K0", "K1"))
+                 .select(*RLK, F.lit(100).alias("__refund")).distinct())
+    out = bets.join(pays, RLK, "left").join(refunded, RLK, "left")
+    ret = F.coalesce("__pay", "__refund", F.lit(0)) * F.col("stake_yen") / 100
     return out.select(*RLK, "win_prob", "odds", "expected_value", "stake_yen",
                       ret.cast("long").alias("return_yen"))

@@ -166,7 +166,7 @@ _NOTATION = {
 def _valid_combination() -> F.Column:
     """True when bet_type and combination follow the bet notation."""
     bt, c = F.col("bet_type"), F.col("combination")
-    lanes = F.transform(F.split(c, "[-=]"), lambda x: x.cast("int"))
+    lanes = F.transform(F.split(c, "[-=]"), lambda x: x.try_cast("int"))
     shape = F.lit(False)
     for name, pattern in _NOTATION.items():
         shape = F.when(bt == name, c.rlike(pattern)).otherwise(shape)

@@ -272,11 +272,15 @@ def racer_name_variants(spark: SparkSession, root: str) -> DataFrame:
     hb = d.raw("racer_terms").select("racer_id", "racer_name",
                                      F.col("published_on").alias("seen"))
     cards = d.raw("card_entries").select("racer_id", "racer_name", F.col("race_date").alias("seen"))
-    names = hb.unionByName(cards).withColumn("canonical_name", canonical_name("racer_name"))
+    # Few spellings stand for many rows, so only the distinct ones are normalised.
+    spellings = (hb.unionByName(cards).groupBy("racer_id", "racer_name")
+                   .agg(F.min("seen").alias("first"), F.max("seen").alias("last"),
+                        F.count(F.lit(1)).alias("n")))
+    names = spellings.withColumn("canonical_name", canonical_name("racer_name"))
     return (names.groupBy("racer_id", "canonical_name")
-                 .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"),
+                 .agg(F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
                       F.array_sort(F.collect_set("racer_name")).alias("raw_variants"),
-                      F.count(F.lit(1)).alias("n_rows")))
+                      F.sum("n").alias("n_rows")))
 
 
 def published_rate_gap(spark: SparkSession, root: str) -> DataFrame:

@@ -57,7 +57,7 @@ def racer_beat_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return global_rank(scores, "score", "score_rank")
 
 
-def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 50,
+def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 1000,
                             prior_shape: float = 2.0, prior_rate: float = 1.0,
                             tol: float = 1e-6, check_every: int = 6,
                             materialize_every: int = 2) -> DataFrame:
@@ -74,7 +74,10 @@ def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 50
 
     Every update is a join of the starts with the current strengths, two
     running sums inside each race (six rows at most) and a grouped sum per
-    racer.  Strengths are rescaled to geometric mean 1.
+    racer.  The likelihood doesn't depend on the strengths' common scale, so
+    each update also sets the scale that the prior likes best, a mean of
+    (shape - 1) / rate.  The result is scaled to geometric mean 1.  An error tells
+    if the strengths still move by more than ``tol`` after ``iterations`` updates.
     """
     d = RaceData(spark, root)
     ensure_checkpoint_dir(spark)
@@ -104,7 +107,7 @@ def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 50
         raw = (wins.join(den, "racer_id")
                    .select("racer_id", ((F.col("stage_wins") + prior_shape - 1)
                                         / (F.col("__den") + prior_rate)).alias("gamma")))
-        scale = raw.agg(F.exp(F.avg(F.log("gamma")))).scalar()
+        scale = raw.agg(F.avg("gamma") * prior_rate / (prior_shape - 1)).scalar()
         new = raw.select("racer_id", (F.col("gamma") / scale).alias("gamma"))
         # Each update reads the previous strengths twice; cutting the plan
         # every other update keeps it small.
@@ -118,6 +121,10 @@ def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 50
         strength = new
         if done:
             break
+    else:
+        raise RuntimeError(f"strengths did not converge in {iterations} updates")
+    middle = strength.agg(F.exp(F.avg(F.log("gamma")))).scalar()
+    strength = strength.select("racer_id", (F.col("gamma") / middle).alias("gamma"))
     out = strength.join(wins, "racer_id")
     fitted = out.select("racer_id", F.col("gamma").alias("strength"),
                         F.log("gamma").alias("log_strength"), "races", "stage_wins")

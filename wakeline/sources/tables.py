@@ -26,15 +26,24 @@ def read_stream(spark: SparkSession, folder: str, name: str, file_glob: str | No
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files of one feed in ``folder`` as a stream.
 
-    ``file_glob`` selects the feed's files by name (default: the feed's own
-    ``<name>.parquet`` file in a data root); new files dropped into the
-    folder are picked up by later micro-batches.
+    A feed stored as a folder ``<name>.parquet`` of part files, partitioned or
+    not, is read from that folder; new parts are picked up by later
+    micro-batches.  Otherwise ``file_glob`` selects the feed's files in
+    ``folder`` by name (default: the feed's own ``<name>.parquet`` file).
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-                   .option("pathGlobFilter", file_glob or f"{name}.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if file_glob is None and is_folder(spark, table_path(folder, name)):
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", file_glob or f"{name}.parquet").parquet(folder)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever store holds it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "race_date",

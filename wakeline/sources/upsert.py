@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..session import ensure_checkpoint_dir, materialize
@@ -26,6 +27,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def touched_partitions(stored: DataFrame, batch: DataFrame,
+                       partition_col: str = "race_date") -> DataFrame:
+    """The stored rows of the partitions that ``batch`` touches.
+
+    A batch touches few dates, so their values are read first and filter the
+    scan: only those partitions' files are opened.
+    """
+    values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    return stored.filter(F.col(partition_col).isin(values))
+
+
 def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame,
                       merge: Callable[[DataFrame], DataFrame],
                       partition_col: str = "race_date") -> None:
@@ -39,11 +51,7 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame,
     ensure_checkpoint_dir(spark)
     columns = batch.columns
     if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*columns)
-        touched = batch.select(partition_col).distinct()
-        # Semi join on the partition column: dynamic partition pruning reads
-        # only the touched partitions of the stored table.
-        stored = stored.join(touched, partition_col, "left_semi")
+        stored = touched_partitions(spark.read.parquet(path).select(*columns), batch, partition_col)
         combined = stored.unionByName(batch)
     else:
         combined = batch

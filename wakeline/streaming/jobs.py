@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions import racing as R
 from ..session import ensure_checkpoint_dir, materialize, work_dir
 from ..sources import RACE_KEY, read_stream
-from ..sources.upsert import table_exists, upsert_partitions
+from ..sources.upsert import table_exists, touched_partitions, upsert_partitions
 
 RK = list(RACE_KEY)
 COMBO = RK + ["bet_type", "combination"]
@@ -60,15 +60,13 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 def append_new_rows(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Append the batch's rows that are not already stored.
 
-    Stored rows are read only for the race dates in the batch (partition
-    pruning through a semi join), and compared with null-safe set
+    Stored rows are read only for the race dates in the batch, and compared with null-safe set
     difference, so rows differing only in a null column stay apart and a
     replayed batch appends nothing.
     """
     rows = batch.distinct()
     if table_exists(spark, path):
-        stored = (spark.read.parquet(path).select(*rows.columns)
-                       .join(rows.select("race_date").distinct(), "race_date", "left_semi"))
+        stored = touched_partitions(spark.read.parquet(path).select(*rows.columns), batch)
         rows = rows.subtract(stored)
     rows.write.mode("append").partitionBy("race_date").parquet(path)
 
@@ -97,11 +95,16 @@ def read_odds_snapshots(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*INGEST_COLUMNS)
 
 
+ODDS_STREAM_INGEST_SCHEMA = ("race_date date, venue_id int, race_no int, bet_type string, combination string, "
+                             "odds double, odds_high double, taken_at timestamp_ntz, received_at timestamp_ntz, "
+                             "lag_seconds double")
+
+
 def odds_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot table built by streaming every odds page of a data root."""
     paths = StreamPaths.fresh(spark, "odds_snapshots")
     start_odds_ingest(spark, root, paths)
-    return read_odds_snapshots(spark, paths.table)
+    return read_odds_snapshots(spark, paths.table) if table_exists(spark, paths.table) else spark.createDataFrame([], ODDS_STREAM_INGEST_SCHEMA)
 
 
 # -- current odds upsert -------------------------------------------------------
@@ -153,11 +156,16 @@ def start_odds_latest(spark: SparkSession, folder: str, paths: StreamPaths,
                 paths.checkpoint, available_now)
 
 
+ODDS_LATEST_UPSERT_SCHEMA = ("race_date date, venue_id int, race_no int, bet_type string, combination string, "
+                             "odds double, odds_high double, taken_at timestamp_ntz, snapshots bigint, "
+                             "last_received_at timestamp_ntz")
+
+
 def odds_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current-odds table: the most recent snapshot of every race and combination."""
     paths = StreamPaths.fresh(spark, "current_odds")
     start_odds_latest(spark, root, paths)
-    return read_current_odds(spark, paths.table)
+    return read_current_odds(spark, paths.table) if table_exists(spark, paths.table) else spark.createDataFrame([], ODDS_LATEST_UPSERT_SCHEMA)
 
 
 # -- live results board ----------------------------------------------------------
@@ -212,11 +220,15 @@ def start_results_board(spark: SparkSession, folder: str, paths: StreamPaths,
                 paths.checkpoint, available_now)
 
 
+LIVE_RESULTS_BOARD_SCHEMA = ("race_date date, venue_id int, races_settled bigint, lane1_wins bigint, "
+                             "flying bigint, last_settled int")
+
+
 def live_results_board(spark: SparkSession, root: str) -> DataFrame:
     """Race-day board per venue and date, maintained from the results stream."""
     paths = StreamPaths.fresh(spark, "results_board")
     start_results_board(spark, root, paths)
-    return read_board(spark, paths.table)
+    return read_board(spark, paths.table) if table_exists(spark, paths.table) else spark.createDataFrame([], LIVE_RESULTS_BOARD_SCHEMA)
 
 
 # -- odds arrival windows ----------------------------------------------------------
@@ -245,8 +257,9 @@ def count_windows_batch(spark: SparkSession, batch: DataFrame, paths: StreamPath
     """
     ensure_checkpoint_dir(spark)
     append_new_rows(spark, batch, paths.seen)
-    dates = batch.select("race_date").distinct()
-    seen = spark.read.parquet(paths.seen).join(dates, "race_date", "left_semi")
+    if not table_exists(spark, paths.seen):    # no batch has had a row yet
+        return
+    seen = touched_partitions(spark.read.parquet(paths.seen), batch)
     counts = _window_counts(seen).transform(materialize)
     (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("race_date").parquet(paths.table))
@@ -266,8 +279,11 @@ def start_arrival_windows(spark: SparkSession, folder: str, paths: StreamPaths,
                 paths.checkpoint, available_now)
 
 
+ODDS_ARRIVAL_WINDOWS_SCHEMA = ("venue_id int, window_start timestamp_ntz, rows bigint, dropped bigint")
+
+
 def odds_arrival_windows(spark: SparkSession, root: str) -> DataFrame:
     """Odds rows per venue in ten-minute poll windows, late arrivals dropped."""
     paths = StreamPaths.fresh(spark, "odds_arrival_windows")
     start_arrival_windows(spark, root, paths)
-    return read_windows(spark, paths.table)
+    return read_windows(spark, paths.table) if table_exists(spark, paths.table) else spark.createDataFrame([], ODDS_ARRIVAL_WINDOWS_SCHEMA)
