@@ -23,7 +23,7 @@ from ..session import stored
 from .words import read
 
 MAX_COPIES = 3
-LEAF_ROWS = 20_000
+LEAF_ROWS = 2_000
 FAN_IN = 64
 WORD = "[^\\x20\\x09-\\x0D]+"
 
