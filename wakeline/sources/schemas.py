@@ -81,6 +81,8 @@ ODDS_SNAPS = _schema(
     ("received_at", _TS),
 )
 
+POLL_SCHEDULE = _schema(("minutes_before", _L), ("slot_seconds", _L))
+
 SCHEMAS: dict[str, T.StructType] = {
     "venues": VENUES,
     "racer_terms": RACER_TERMS,
@@ -91,4 +93,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "race_reports": RACE_REPORTS,
     "payouts": PAYOUTS,
     "odds_snaps": ODDS_SNAPS,
+    "poll_schedule": POLL_SCHEDULE,
 }
