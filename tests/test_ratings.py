@@ -130,3 +130,31 @@ def test_plackett_luce_is_the_posterior_maximum(spark, odd):
     for racer, row in got.iterrows():
         slope = row["stage_wins"] + shape - 1 - gamma[racer] * (exposure[racer] + rate)
         assert abs(slope) < 1e-3
+
+
+def test_elo_ledger_grows_with_new_dates(spark, odd, tmp_path):
+    """Results added in portions give the ledger of one full run; a repeated run changes nothing."""
+    parts = participants(odd)
+    dates = sorted(parts["race_date"].unique())
+    assert len(dates) > 1
+    results = spark.read.parquet(f"{odd}/race_results.parquet")
+    folder = str(tmp_path / "elo")
+    for portion in (dates[:1], dates, dates):
+        root = str(tmp_path / f"data-{len(list(tmp_path.iterdir()))}")
+        results.filter(results.race_date.isin([d.date() for d in portion])).write.parquet(f"{root}/race_results.parquet")
+        ledger = ratings.racer_elo_ledger(spark, root, folder).toPandas()
+    want = {}
+    before = {}
+    for day in dates:
+        rating, races, _, last = brute_force_elo(parts[parts["race_date"] <= day])
+        want |= {(r, day.date()): (before.get(r, 1500.0), rating[r], races[r]) for r in rating if last[r] == day}
+        before = rating
+    got = {(r.racer_id, r.race_date): (r.rating_before, r.rating_after, r.races) for r in ledger.itertuples()}
+    assert got.keys() == want.keys() and len(got) == len(ledger)
+    for key in want:
+        assert got[key] == pytest.approx(want[key], abs=1e-9)
+
+
+def test_elo_ledger_without_results(spark, odd, tmp_path):
+    spark.read.parquet(f"{odd}/race_results.parquet").limit(0).write.parquet(f"{tmp_path}/race_results.parquet")
+    assert ratings.racer_elo_ledger(spark, str(tmp_path)).count() == 0

@@ -7,15 +7,17 @@ executor recomputes at most the iterations since the last checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import compact_partitions, ensure_checkpoint_dir, materialize
+from ..sources.upsert import table_exists
 from .core import latest_by
 
 # Grouped pandas functions below run on executors; ship them with the tasks.
@@ -85,7 +87,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
 
 
 def _elo_day(pdf: pd.DataFrame, k: float, base: float) -> pd.DataFrame:
-    """Apply one venue-day (or one date) of races in order; return racer updates."""
+    """Apply one venue-day (or one date) of races in order; return its ledger rows."""
     pdf = pdf.sort_values(["race_date", "race_no", "venue_id"], kind="mergesort")
     rating = {}
     races = {}
@@ -95,7 +97,7 @@ def _elo_day(pdf: pd.DataFrame, k: float, base: float) -> pd.DataFrame:
             rating[rid] = base if pd.isna(r0) else float(r0)
             races[rid] = 0 if pd.isna(n0) else int(n0)
             peak[rid] = -np.inf if pd.isna(p0) else float(p0)
-    last = {}
+    before_day = dict(rating)
     for _, race in pdf.groupby(["race_date", "race_no", "venue_id"], sort=True):
         ids = race["racer_id"].to_numpy()
         places = race["place"].to_numpy(dtype=float)
@@ -113,27 +115,35 @@ def _elo_day(pdf: pd.DataFrame, k: float, base: float) -> pd.DataFrame:
             after = before + k / (n - 1) * (score - expect).sum(axis=1)
         else:
             after = before
-        day = race["race_date"].iloc[0]
         for i, rid in enumerate(ids):
             rating[rid] = float(after[i])
             races[rid] += 1
             peak[rid] = max(peak[rid], float(after[i]))
-            last[rid] = day
     return pd.DataFrame({
         "racer_id": list(rating.keys()),
-        "rating": [rating[r] for r in rating],
+        "rating_before": [before_day[r] for r in rating],
+        "rating_after": [rating[r] for r in rating],
         "races": [races[r] for r in rating],
         "peak": [peak[r] for r in rating],
-        "last_race_date": [last[r] for r in rating],
     })
 
 
-ELO_STATE_SCHEMA = "racer_id long, rating double, races long, peak double, last_race_date date"
+RATING_SCHEMA = "racer_id long, rating double, races long, peak double"
+LEDGER_SCHEMA = ("racer_id long, rating_before double, rating_after double, races long, peak double, "
+                 "race_date date")
+_DAY_SCHEMA = LEDGER_SCHEMA.removesuffix(", race_date date")
 
 
-def elo_rounds(participants: DataFrame, dates: list, k: float = 32.0,
-               base: float = 1500.0, checkpoint_every: int = 2) -> DataFrame:
-    """Sequential multi-player Elo, one Spark round per race date.
+def _stored_date(spark: SparkSession, ratings: str) -> dt.date | None:
+    """The last date whose ratings are stored under ``ratings``."""
+    if not table_exists(spark, ratings):
+        return None
+    return spark.read.schema(f"{RATING_SCHEMA}, as_of date").parquet(ratings).agg(F.max("as_of")).first()[0]
+
+
+def extend_elo_ledger(participants: DataFrame, folder: str, k: float = 32.0, base: float = 1500.0,
+                      store_every: int = 10) -> DataFrame:
+    """Sequential multi-player Elo, continued from stored ratings, one Spark round per new race date.
 
     ``participants``: (race_date, venue_id, race_no, racer_id, place) with
     place null for unplaced boats, ideally stored partitioned by race_date so
@@ -141,33 +151,48 @@ def elo_rounds(participants: DataFrame, dates: list, k: float = 32.0,
     (race_no, venue_id) order.  A racer normally races at one venue per day,
     so each venue-day is an independent group updated in parallel; when some
     racer appears at two venues on one date, that date runs as one group.
-    The state is checkpointed every ``checkpoint_every`` rounds, so a lost
-    executor recomputes at most that many rounds.
+
+    ``folder`` holds the ledger, one partition per date, and the ratings of
+    all racers as of every ``store_every``-th date and the last.  Only dates after the
+    stored ratings are run.  A stopped run loses at most the dates since
+    then: the next one writes them again.  Returns the whole ledger.
     """
     spark = participants.sparkSession
-    ensure_checkpoint_dir(spark)
-    state = spark.createDataFrame([], ELO_STATE_SCHEMA)
-    out_schema = ELO_STATE_SCHEMA
+    ledger, ratings = f"{folder}/ledger", f"{folder}/ratings"
+    done = _stored_date(spark, ratings)
+    new = participants if done is None else participants.filter(F.col("race_date") > F.lit(done))
+    # Dates on which some racer appears at two venues run as one group.
+    per_racer = new.groupBy("race_date", "racer_id").agg(F.count_distinct("venue_id").alias("venues"))
+    dates = per_racer.groupBy("race_date").agg(F.max("venues")).orderBy("race_date").collect()
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _elo_day(pdf.drop(columns=["__g"]), k, base)
-
-    # Dates on which some racer appears at two venues run as one group.
-    per_racer = (participants.groupBy("race_date", "racer_id")
-                             .agg(F.count_distinct("venue_id").alias("__v")))
-    shared = {r[0] for r in per_racer.filter(F.col("__v") > 1)
-                                     .select("race_date").distinct().collect()}
-    racers = participants.select("racer_id").distinct().count()
-    parts = compact_partitions(spark, racers)
-    for i, day in enumerate(dates, start=1):
-        todays = participants.filter(F.col("race_date") == F.lit(day))
-        group = F.lit(0) if day in shared else F.col("venue_id")
-        current = _maybe_broadcast(state.select("racer_id", "rating", "races", "peak"), racers)
-        joined = todays.join(current, "racer_id", "left").withColumn("__g", group)
-        updated = joined.groupBy("__g").applyInPandas(run, out_schema)
-        # Updated racers carry this date, later than any stored row of theirs,
-        # so keeping each racer's latest row merges the update in one pass.
-        state = latest_by(state.unionByName(updated), ["racer_id"], ["last_race_date"])
-        if i % checkpoint_every == 0:
-            state = state.coalesce(parts).transform(materialize)
-    return state
+        return _elo_day(pdf, k, base)
+
+    since = []     # ledger partitions written after the stored ratings
+    for i, (day, venues) in enumerate(dates, start=1):
+        current = _current_ratings(spark, ratings, done, ledger, since)
+        today = participants.filter(F.col("race_date") == F.lit(day)).join(current, "racer_id", "left")
+        group = F.lit(0) if venues > 1 else F.col("venue_id")
+        updated = today.groupBy(group.alias("group")).applyInPandas(run, _DAY_SCHEMA)
+        updated.write.mode("overwrite").parquet(f"{ledger}/race_date={day}")
+        since.append(day)
+        if i % store_every == 0 or i == len(dates):
+            (_current_ratings(spark, ratings, done, ledger, since)
+             .write.mode("overwrite").parquet(f"{ratings}/as_of={day}"))
+            done, since = day, []
+    if done is None:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+
+
+def _current_ratings(spark: SparkSession, ratings: str, done: dt.date | None, ledger: str,
+                     since: list[dt.date]) -> DataFrame:
+    """Every racer's rating: the one stored as of ``done``, or a later one from the ledger."""
+    stored = (spark.createDataFrame([], RATING_SCHEMA) if done is None
+              else spark.read.schema(RATING_SCHEMA).parquet(f"{ratings}/as_of={done}"))
+    if not since:
+        return stored
+    later = (spark.read.schema(_DAY_SCHEMA).parquet(*[f"{ledger}/race_date={day}" for day in since])
+                  .select("racer_id", F.col("rating_after").alias("rating"), "races", "peak"))
+    # A racer's count of races only grows, so the greatest is the latest.
+    return latest_by(stored.unionByName(later), ["racer_id"], ["races"])

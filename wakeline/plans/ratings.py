@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import racing as R
-from ..operators.core import global_rank
-from ..operators.iterative import _maybe_broadcast, elo_rounds, pagerank
+from ..operators.core import global_rank, latest_by
+from ..operators.iterative import _maybe_broadcast, extend_elo_ledger, pagerank
 from ..session import compact_partitions, ensure_checkpoint_dir, materialize, work_dir
 from .base import RK, RaceData
 
@@ -18,20 +18,31 @@ def participants(d: RaceData) -> DataFrame:
              .select(*RK, "lane", "racer_id", R.place().alias("place")))
 
 
-def racer_elo_ratings(spark: SparkSession, root: str, k: float = 32.0) -> DataFrame:
-    """Sequential multi-player Elo ratings built from every race's finishing order.
+def update_elo_ledger(spark: SparkSession, root: str, folder: str | None = None, k: float = 32.0) -> DataFrame:
+    """Bring the Elo ledger in ``folder`` up to date with the results; by default, start a new one.
 
     The participants are first written as a table partitioned by race date,
-    so each sequential round reads exactly one date.  Rounds run in date
-    order and update all venues of the date in parallel.
+    so that each sequential round reads exactly one date.
     """
-    d = RaceData(spark, root)
+    folder = folder or work_dir(spark, "elo")
     table = work_dir(spark, "elo_participants")
-    participants(d).write.mode("overwrite").partitionBy("race_date").parquet(table)
-    stored = spark.read.parquet(table)
-    dates = [r[0] for r in stored.select("race_date").distinct().orderBy("race_date").collect()]
-    state = elo_rounds(stored, dates, k=k)
-    return state.select("racer_id", "rating", "races", "peak", "last_race_date")
+    boats = participants(RaceData(spark, root))
+    boats.write.partitionBy("race_date").parquet(table)
+    return extend_elo_ledger(spark.read.schema(boats.schema).parquet(table), folder, k=k)
+
+
+def racer_elo_ledger(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every racer's Elo rating before and after each race day, continued from the stored ratings."""
+    ledger = update_elo_ledger(spark, root, folder)
+    return ledger.select("racer_id", "race_date", "rating_before", "rating_after", "races")
+
+
+def racer_elo_ratings(spark: SparkSession, root: str, folder: str | None = None, k: float = 32.0) -> DataFrame:
+    """Sequential multi-player Elo ratings built from every race's finishing order."""
+    ledger = update_elo_ledger(spark, root, folder, k)
+    last = latest_by(ledger, ["racer_id"], ["race_date"], ["race_date", "rating_after", "races", "peak"])
+    return last.select("racer_id", F.col("rating_after").alias("rating"), "races", "peak",
+                       F.col("race_date").alias("last_race_date"))
 
 
 def beat_edges(parts: DataFrame) -> DataFrame:
