@@ -50,7 +50,7 @@ def odd() -> str:
 def duck(root: str, sql: str) -> pd.DataFrame:
     """Run SQL in DuckDB over the race tables of ``root`` registered as views."""
     con = duckdb.connect()
-    for t in RACE_TABLES:
+    for t in [*RACE_TABLES, "poll_schedule"]:
         p = Path(root) / f"{t}.parquet"
         if p.exists():
             con.execute(f"create view {t} as select * from read_parquet('{p}')")

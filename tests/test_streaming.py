@@ -7,12 +7,14 @@ then compares the final table with a direct computation over the feed.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from wakeline.sources import SCHEMAS
 from wakeline.streaming import jobs
 
 from conftest import assert_same_rows, duck
@@ -63,6 +65,30 @@ def test_odds_ingest_drops_redeliveries_and_survives_restart(spark, odd):
     assert_same_rows(got, want[list(got.columns)])
 
 
+def test_odds_alerts_in_any_split(spark, odd):
+    paths = run_twice(spark, odd, "odds_snaps", jobs.start_odds_watch)
+    assert_same_rows(jobs.read_alerts(spark, paths.table).toPandas(), duck(odd, jobs.ODDS_CRASH_ALERTS_SQL))
+
+
+def test_late_page_withdraws_an_alert(spark, tmp_path):
+    """Made-up polls: a corrected second poll arrives after the alert it caused."""
+    day = dt.date(2024, 1, 1)
+    at = lambda minute: dt.datetime(2024, 1, 1, 12, minute)
+    schema = SCHEMAS["odds_snaps"]
+    table = str(tmp_path / "alerts")
+
+    def deliver_row(minute, received, odds):
+        row = (day, 1, 1, "win", "1", odds, None, at(minute), at(received))
+        jobs.watch_odds_batch(spark, spark.createDataFrame([row], schema), table)
+        return [(a.alert_at, a.odds, a.peak_odds) for a in jobs.read_alerts(spark, table).collect()]
+
+    assert deliver_row(2, 2, 4.0) == []
+    assert deliver_row(1, 3, 8.0) == [(at(2), 4.0, 8.0)]
+    assert deliver_row(2, 5, 4.1) == []
+    assert deliver_row(2, 4, 1.0) == []
+    assert deliver_row(3, 6, None) == []
+
+
 def test_current_odds_upsert(spark, odd):
     paths = run_twice(spark, odd, "odds_snaps", jobs.start_odds_latest)
     got = jobs.read_current_odds(spark, paths.table).toPandas()
@@ -111,7 +137,7 @@ def test_arrival_windows(spark, odd):
 
 
 @pytest.mark.parametrize("job", [jobs.odds_stream_ingest, jobs.odds_latest_upsert,
-                                 jobs.live_results_board, jobs.odds_arrival_windows])
+                                 jobs.live_results_board, jobs.odds_arrival_windows, jobs.odds_crash_alerts])
 def test_feeds_stored_as_folders_and_empty_feeds(spark, odd, tmp_path, job):
     """A feed gives the same table as one file, as a folder and as a partitioned folder."""
     want = job(spark, odd)

@@ -20,13 +20,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from .plans import (facts, lanes, loading, meetings, models, odds, payouts, quality, racers,
+from .plans import (betting, facts, form, lanes, loading, meetings, models, odds, payouts, quality, racers,
                     ratings, reports)
 from .session import build_session
 from .streaming import jobs as streaming_jobs
 
-MODULES = [loading, payouts, reports, facts, odds, lanes, racers, meetings, quality, ratings,
-           models, streaming_jobs]
+MODULES = [loading, payouts, reports, facts, odds, betting, form, lanes, racers, meetings, quality,
+           ratings, models, streaming_jobs]
 
 
 def _is_job(fn) -> bool:

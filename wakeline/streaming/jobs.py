@@ -168,6 +168,84 @@ def odds_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     return read_current_odds(spark, paths.table) if table_exists(spark, paths.table) else spark.createDataFrame([], ODDS_LATEST_UPSERT_SCHEMA)
 
 
+# -- odds crash alerts -------------------------------------------------------------
+
+ALERT_COLUMNS = COMBO + ["alert_at", "odds", "peak_odds"]
+_ALERT = "struct<taken_at: timestamp_ntz, odds: double, peak: double>"
+
+
+def _watch(rows: DataFrame) -> DataFrame:
+    """Combine the polls of each combination and find the first that halves the odds.
+
+    A combination keeps one entry per poll, a few dozen at most: the row
+    received last.  Walking through them in poll order carries the peak so far.
+    """
+    polls = rows.groupBy(*COMBO).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("polls")))).alias("all"))
+    last_received = F.filter("all", lambda p, i: ~F.coalesce(
+        F.get("all", i + 1)["taken_at"] == p["taken_at"], F.lit(False)))
+    polls = polls.select(*COMBO, last_received.alias("polls"))
+    start = F.struct(F.lit(None).cast("double").alias("peak"), F.lit(None).cast(_ALERT).alias("alert"))
+
+    def step(seen, poll):
+        crash = F.when(poll["odds"] <= seen["peak"] / 2, F.struct(
+            poll["taken_at"].alias("taken_at"), poll["odds"].alias("odds"), seen["peak"].alias("peak")))
+        return F.struct(F.greatest(seen["peak"], poll["odds"]).alias("peak"),
+                        F.coalesce(seen["alert"], crash).alias("alert"))
+
+    return polls.withColumn("alert", F.aggregate("polls", start, step, lambda seen: seen["alert"]))
+
+
+def watch_odds_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Merge one batch of snapshots into the alert table.
+
+    The table also keeps combinations without an alert, so that a late page
+    can add, correct or withdraw one.
+    """
+    poll = F.struct("taken_at", "received_at", "odds")
+    rows = (batch.filter("odds is not null").groupBy(*COMBO).agg(F.collect_set(poll).alias("polls"))
+                 .withColumn("alert", F.lit(None).cast(_ALERT)))
+    upsert_partitions(spark, table, rows, _watch)
+
+
+def read_alerts(spark: SparkSession, table: str) -> DataFrame:
+    alerts = spark.read.parquet(table).filter("alert is not null")
+    return alerts.select(*COMBO, F.col("alert.taken_at").alias("alert_at"), F.col("alert.odds").alias("odds"),
+                         F.col("alert.peak").alias("peak_odds"))
+
+
+def start_odds_watch(spark: SparkSession, folder: str, paths: StreamPaths,
+                     file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                     available_now: bool = True):
+    stream = read_stream(spark, folder, "odds_snaps", file_glob, max_files_per_trigger)
+    return _run(stream, lambda df, _id: watch_odds_batch(spark, df, paths.table),
+                paths.checkpoint, available_now)
+
+
+ODDS_CRASH_ALERTS_SCHEMA = ("race_date date, venue_id int, race_no int, bet_type string, combination string, "
+                            "alert_at timestamp_ntz, odds double, peak_odds double")
+
+
+def odds_crash_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations whose odds fell to half their earlier peak, a sign of sudden heavy betting."""
+    paths = StreamPaths.fresh(spark, "odds_alerts")
+    start_odds_watch(spark, root, paths)
+    if not table_exists(spark, paths.table):
+        return spark.createDataFrame([], ODDS_CRASH_ALERTS_SCHEMA)
+    return read_alerts(spark, paths.table)
+
+
+ODDS_CRASH_ALERTS_SQL = """
+with polls as (select * from odds_snaps where odds is not null
+               qualify row_number() over (partition by race_date, venue_id, race_no, bet_type, combination, taken_at
+                         order by received_at desc, odds desc) = 1),
+peaks as (select *, max(odds) over (partition by race_date, venue_id, race_no, bet_type, combination
+                      order by taken_at rows between unbounded preceding and 1 preceding) peak_odds from polls)
+select race_date, venue_id, race_no, bet_type, combination, taken_at alert_at, odds, peak_odds
+from peaks where odds <= peak_odds / 2
+qualify row_number() over (partition by race_date, venue_id, race_no, bet_type, combination order by taken_at) = 1
+"""
+
+
 # -- live results board ----------------------------------------------------------
 
 BOARD_COLUMNS = ["race_date", "venue_id", "races_settled", "lane1_wins", "flying",
