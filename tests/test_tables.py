@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import shutil
 import tempfile
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.plans import facts, loading, payouts, racers, reports
 from wakeline.plans.base import RaceData
-from wakeline.sources import SCHEMAS
+from wakeline.sources import SCHEMAS, upsert
 
 from conftest import assert_same_rows
 
@@ -28,7 +29,7 @@ def test_report_merge_is_order_free_and_idempotent(spark, request, which):
     batches = raw.randomSplit([1.0, 1.0, 1.0], seed=3)
     path = tempfile.mkdtemp(prefix="reports-") + "/table"
     for i in (2, 0, 1, 0):
-        reports.run_merge_race_reports(spark, batches[i], path)
+        reports.merge_report_batch(spark, batches[i], path)
     got = _table(spark, path, reports.REPORT_COLUMNS)
     want = reports.merge_race_reports(spark, root).toPandas()
     assert_same_rows(got, want)
@@ -45,8 +46,8 @@ def test_lower_revision_never_replaces_higher(spark):
     df2 = spark.createDataFrame([tuple(rev2[c] for c in cols)], SCHEMAS["race_reports"])
     df1 = spark.createDataFrame([tuple(rev1[c] for c in cols)], SCHEMAS["race_reports"])
     path = tempfile.mkdtemp(prefix="reports-") + "/table"
-    reports.run_merge_race_reports(spark, df2, path)
-    reports.run_merge_race_reports(spark, df1, path)
+    reports.merge_report_batch(spark, df2, path)
+    reports.merge_report_batch(spark, df1, path)
     row = spark.read.parquet(path).collect()[0]
     assert row["revision"] == 2 and row["status"] == "void"
     assert row["refund_lanes"] == [1, 3]
@@ -164,3 +165,53 @@ def test_refresh_replaces_a_date_that_lost_its_rows(spark, odd, tmp_path):
     spark.read.parquet(f"{odd}/race_results.parquet").filter("false").write.parquet(
         str(empty / "race_results.parquet"))
     assert facts.refresh_date(spark, str(empty), day, table).count() == 0
+
+
+@pytest.mark.parametrize("job,name", [
+    (loading.load_race_cards, "race_cards"), (loading.load_card_entries, "card_entries"),
+    (loading.load_exhibitions, "exhibitions"), (loading.load_race_results, "race_results"),
+    (loading.load_racer_terms, "racer_terms"), (payouts.load_payouts, "payouts")])
+def test_loads_write_their_tables_and_can_be_repeated(spark, odd, tmp_path, job, name):
+    first = job(spark, odd, str(tmp_path)).toPandas()
+    again = job(spark, odd, str(tmp_path))
+    assert len(first) > 0
+    assert_same_rows(again.toPandas(), first)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}").select(*again.columns).toPandas(), first)
+    if name != "exhibitions":
+        assert (tmp_path / f"{name}_rejected" / "_SUCCESS").exists()
+
+
+def test_fact_table_is_written(spark, odd, tmp_path):
+    facts_table = facts.race_entry_facts(spark, odd, str(tmp_path / "facts"))
+    assert facts_table.columns == facts.FACT_COLUMNS
+    assert facts_table.count() == spark.read.parquet(str(tmp_path / "facts")).count() > 0
+
+
+def test_racer_dimension_continues_from_the_stored_one(spark, sf001, tmp_path):
+    terms = spark.read.parquet(f"{sf001}/racer_terms.parquet")
+    terms.filter("trim(term) <= '2019H2'").write.parquet(f"{tmp_path}/early/racer_terms.parquet")
+    folder = str(tmp_path / "dimension")
+    racers.racer_history_scd(spark, f"{tmp_path}/early", folder)
+    for _ in range(2):
+        got = racers.racer_history_scd(spark, sf001, folder)
+        assert_same_rows(got.toPandas(), racers.racer_history_scd(spark, sf001).toPandas())
+
+
+def test_interrupted_upsert_is_finished_by_the_next(spark, odd, tmp_path, monkeypatch):
+    """A run that stops after deleting the partitions it was about to replace loses nothing."""
+    table = str(tmp_path / "reports")
+    raw = RaceData(spark, odd).raw("race_reports")
+    halves = raw.randomSplit([1.0, 1.0], seed=1)
+    reports.merge_report_batch(spark, halves[0], table)
+
+    def stop(df, path, partition_col):
+        for partition in Path(path).glob("race_date=*"):
+            shutil.move(partition, tmp_path / f"gone-{partition.name}")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "write_partitioned", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            reports.merge_report_batch(spark, halves[1], table)
+    got = reports.merge_report_batch(spark, halves[1].limit(1), table)
+    assert_same_rows(got.toPandas(), reports.merge_race_reports(spark, odd).toPandas())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import racing as R
 from ..operators.core import latest_by
+from ..session import work_dir
 from ..sources import write_partitioned
 from .base import RK, RLK, RaceData
 
@@ -56,14 +57,9 @@ def _facts_for(d: RaceData, date_filter=None) -> DataFrame:
                        src("race_cards"), src("race_reports"))
 
 
-def race_entry_facts(spark: SparkSession, root: str) -> DataFrame:
-    """One wide row per boat start across card, exhibition, result and report."""
-    return _facts_for(RaceData(spark, root))
-
-
-def run_race_entry_facts(spark: SparkSession, root: str, table_path: str) -> None:
-    """Write the fact table partitioned by race_date."""
-    write_partitioned(race_entry_facts(spark, root), table_path)
+def race_entry_facts(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Write one wide row per boat start across card, exhibition, result and report."""
+    return write_partitioned(_facts_for(RaceData(spark, root)), table_path or work_dir(spark, "race_entry_facts"))
 
 
 def latest_race_date(spark: SparkSession, root: str) -> dt.date | None:
@@ -94,14 +90,12 @@ def daily_incremental_refresh(spark: SparkSession, root: str,
                               run_date: dt.date | str | None = None,
                               table_path: str | None = None) -> DataFrame:
     """Refresh one date of the fact table (default: the latest race date in the results)."""
-    from ..session import work_dir
-
     if run_date is None:
         run_date = latest_race_date(spark, root)
     if table_path is None:
         table_path = work_dir(spark, "race_entry_facts")
     if run_date is None:
-        return spark.createDataFrame([], race_entry_facts(spark, root).schema)
+        return _facts_for(RaceData(spark, root)).filter("false")
     return refresh_date(spark, root, run_date, table_path)
 
 

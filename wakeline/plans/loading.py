@@ -1,9 +1,9 @@
 """Loading jobs: raw feeds into clean, typed tables partitioned by race date.
 
 Each ``clean_*`` function takes the raw DataFrame and returns
-``(clean, rejected)``; the ``load_*`` job returns the clean rows and the
-``run_load_*`` job writes both.  Writing uses dynamic partition overwrite,
-so re-running a load replaces exactly the dates it covers.
+``(clean, rejected)``; the ``load_*`` job writes both below ``folder`` (by
+default a scratch folder that lasts as long as the session) and returns the clean
+table as stored.  Re-running a load replaces exactly the dates it covers.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import racing as R
 from ..functions.text import canonical_name
 from ..operators.core import latest_by
+from ..session import work_dir
 from ..sources import write_partitioned
 from .base import RK, RLK, RaceData
 
@@ -25,9 +26,13 @@ def _null_key(cols: list[str]) -> F.Column:
     return expr
 
 
-def _write(clean: DataFrame, rejected: DataFrame, out_dir: str, name: str) -> None:
-    write_partitioned(clean, f"{out_dir}/{name}")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/{name}_rejected")
+def store(spark: SparkSession, name: str, clean: DataFrame, rejected: DataFrame | None = None,
+          folder: str | None = None, partition_col: str = "race_date") -> DataFrame:
+    """Write a clean table, and beside it the rows it had to reject; return the table as stored."""
+    folder = folder or work_dir(spark, name)
+    if rejected is not None:
+        rejected.write.mode("overwrite").parquet(f"{folder}/{name}_rejected")
+    return write_partitioned(clean, f"{folder}/{name}", partition_col)
 
 
 # -- race cards ------------------------------------------------------------
@@ -52,13 +57,9 @@ def clean_race_cards(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejected
 
 
-def load_race_cards(spark: SparkSession, root: str) -> DataFrame:
+def load_race_cards(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Clean race table: one row per race with a normalised grade code."""
-    return clean_race_cards(RaceData(spark, root).raw("race_cards"))[0]
-
-
-def run_load_race_cards(spark: SparkSession, root: str, out_dir: str) -> None:
-    _write(*clean_race_cards(RaceData(spark, root).raw("race_cards")), out_dir, "race_cards")
+    return store(spark, "race_cards", *clean_race_cards(RaceData(spark, root).raw("race_cards")), folder)
 
 
 # -- card entries ------------------------------------------------------------
@@ -99,14 +100,9 @@ def clean_card_entries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejected
 
 
-def load_card_entries(spark: SparkSession, root: str) -> DataFrame:
+def load_card_entries(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The programme: valid card line per race and lane, with canonical names."""
-    return clean_card_entries(RaceData(spark, root).raw("card_entries"))[0]
-
-
-def run_load_card_entries(spark: SparkSession, root: str, out_dir: str) -> None:
-    _write(*clean_card_entries(RaceData(spark, root).raw("card_entries")), out_dir,
-           "card_entries")
+    return store(spark, "card_entries", *clean_card_entries(RaceData(spark, root).raw("card_entries")), folder)
 
 
 # -- exhibitions -------------------------------------------------------------
@@ -132,13 +128,9 @@ def clean_exhibitions(raw: DataFrame) -> DataFrame:
                 .select(*EXHIBITION_COLUMNS))
 
 
-def load_exhibitions(spark: SparkSession, root: str) -> DataFrame:
+def load_exhibitions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Exhibition runs per race and lane with start timings and time ranks."""
-    return clean_exhibitions(RaceData(spark, root).raw("exhibitions"))
-
-
-def run_load_exhibitions(spark: SparkSession, root: str, out_dir: str) -> None:
-    write_partitioned(load_exhibitions(spark, root), f"{out_dir}/exhibitions")
+    return store(spark, "exhibitions", clean_exhibitions(RaceData(spark, root).raw("exhibitions")), folder=folder)
 
 
 # -- race results ------------------------------------------------------------
@@ -172,14 +164,9 @@ def clean_race_results(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def load_race_results(spark: SparkSession, root: str) -> DataFrame:
+def load_race_results(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Parsed race results: placing, status, timings and points per start."""
-    return clean_race_results(RaceData(spark, root).raw("race_results"))[0]
-
-
-def run_load_race_results(spark: SparkSession, root: str, out_dir: str) -> None:
-    _write(*clean_race_results(RaceData(spark, root).raw("race_results")), out_dir,
-           "race_results")
+    return store(spark, "race_results", *clean_race_results(RaceData(spark, root).raw("race_results")), folder)
 
 
 # -- racer handbook ------------------------------------------------------------
@@ -209,15 +196,9 @@ def clean_racer_terms(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return reduce_racer_terms(raw), rejected
 
 
-def load_racer_terms(spark: SparkSession, root: str) -> DataFrame:
+def load_racer_terms(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The half-yearly racer handbook: one clean row per racer and term."""
-    return clean_racer_terms(RaceData(spark, root).raw("racer_terms"))[0]
-
-
-def run_load_racer_terms(spark: SparkSession, root: str, out_dir: str) -> None:
-    clean, rejected = clean_racer_terms(RaceData(spark, root).raw("racer_terms"))
-    clean.write.mode("overwrite").partitionBy("term").parquet(f"{out_dir}/racer_terms")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/racer_terms_rejected")
+    return store(spark, "racer_terms", *clean_racer_terms(RaceData(spark, root).raw("racer_terms")), folder, "term")
 
 
 _GRADE_CODE_SQL = """case trim(grade) when 'SG' then 'SG' when 'GⅠ' then 'G1' when 'G1' then 'G1'

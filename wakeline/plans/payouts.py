@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..functions import racing as R
 from ..operators.core import competition_rank, latest_by, share, top_k_with_ties
 from ..operators.sketches import heavy_hitters
-from ..sources import write_partitioned
 from .base import RK, RaceData
+from .loading import store
 
 UPSET_YEN = 10_000
 
@@ -199,14 +199,6 @@ def clean_payouts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def load_payouts(spark: SparkSession, root: str) -> DataFrame:
-    """Validated payouts per race, bet type and winning combination."""
-    clean, _ = clean_payouts(RaceData(spark, root).raw("payouts"))
-    return clean
-
-
-def run_load_payouts(spark: SparkSession, root: str, out_dir: str) -> None:
-    """Write clean payouts partitioned by race_date and the quarantine beside them."""
-    clean, quarantine = clean_payouts(RaceData(spark, root).raw("payouts"))
-    write_partitioned(clean, f"{out_dir}/payouts")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/payouts_quarantine")
+def load_payouts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Validated payouts per race, bet type and winning combination; malformed rows are kept beside them."""
+    return store(spark, "payouts", *clean_payouts(RaceData(spark, root).raw("payouts")), folder)

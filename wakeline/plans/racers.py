@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..functions import racing as R
 from ..functions.text import canonical_name
 from ..operators.core import islands, latest_by, share, top_k_with_ties
-from ..session import materialize
+from ..session import materialize, work_dir
+from ..sources.upsert import table_exists
 from .base import RK, RaceData
 from .loading import reduce_racer_terms
 
@@ -405,10 +406,29 @@ def racer_versions(terms: DataFrame) -> DataFrame:
              .select(*SCD_COLUMNS))
 
 
-def racer_history_scd(spark: SparkSession, root: str) -> DataFrame:
-    """Slowly changing racer dimension: one version per stretch of unchanged attributes."""
+SCD_SCHEMA = ("racer_id bigint, version int, racer_name string, branch string, racer_class string, "
+              "valid_from date, valid_to date, is_current boolean")
+
+
+def racer_history_scd(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Slowly changing racer dimension: one version per stretch of unchanged attributes.
+
+    ``folder`` holds the dimension as it stood after each merge, under
+    ``upto=<last term>``.  Only handbook terms after the last one are merged.
+    """
+    folder = folder or work_dir(spark, "racer_history")
+    history = (spark.read.schema(f"{SCD_SCHEMA}, upto string").parquet(folder) if table_exists(spark, folder)
+               else spark.createDataFrame([], f"{SCD_SCHEMA}, upto string"))
+    done = history.agg(F.max("upto")).first()[0]
     terms = reduce_racer_terms(RaceData(spark, root).raw("racer_terms"))
-    return racer_versions(terms)
+    dimension = history.filter(F.col("upto") == F.lit(done)).select(*SCD_COLUMNS)
+    new = terms if done is None else terms.filter(F.col("term") > done)
+    newest = new.agg(F.max("term")).first()[0]
+    if newest is None:
+        return dimension
+    merged = racer_versions(new) if done is None else merge_racer_terms(dimension, new)
+    merged.write.mode("overwrite").parquet(f"{folder}/upto={newest}")
+    return spark.read.schema(SCD_SCHEMA).parquet(f"{folder}/upto={newest}")
 
 
 def merge_racer_terms(dimension: DataFrame, new_terms: DataFrame) -> DataFrame:

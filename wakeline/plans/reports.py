@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import racing as R
 from ..functions.text import nfkc, nfkc_python
 from ..operators.core import latest_by, share
+from ..session import work_dir
 from ..sources.upsert import upsert_partitions
 from .base import RK, RaceData
 
@@ -32,28 +33,22 @@ def newest_revision(df: DataFrame) -> DataFrame:
     return latest_by(df, RK, ["revision", "published_at"]).select(*REPORT_COLUMNS)
 
 
-def merge_reports(batch: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Merge a batch of raw reports into a report table (or start one)."""
-    rows = normalise_reports(batch.select(*REPORT_COLUMNS))
-    if current is not None:
-        rows = current.select(*REPORT_COLUMNS).unionByName(rows)
-    return newest_revision(rows)
-
-
-def merge_race_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The report table after merging every report: newest revision per race."""
-    return merge_reports(RaceData(spark, root).raw("race_reports"))
+def merge_race_reports(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the reports of ``root`` into the report table: the newest revision of each race."""
+    table = table or work_dir(spark, "race_reports")
+    return merge_report_batch(spark, RaceData(spark, root).raw("race_reports"), table)
 
 
-def run_merge_race_reports(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
-    """Upsert one batch of reports into the table at ``table_path``.
+def merge_report_batch(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
+    """Upsert one batch of reports into the table at ``table`` and return the whole table.
 
     Only the race dates present in the batch are rewritten.  A lower
     revision arriving after a higher one never replaces it, and merging the
     same batch twice changes nothing.
     """
     rows = normalise_reports(batch.select(*REPORT_COLUMNS))
-    upsert_partitions(spark, table_path, rows, newest_revision)
+    upsert_partitions(spark, table, rows, newest_revision)
+    return spark.read.schema(rows.schema).parquet(table).select(*REPORT_COLUMNS)
 
 
 # -- jobs over the newest report --------------------------------------------

@@ -9,6 +9,7 @@ apply the declared schema; writers produce tables partitioned by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schemas import SCHEMAS
 
@@ -46,19 +47,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "race_date",
-                      mode: str = "overwrite") -> None:
-    """Write a table partitioned by one column.
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "race_date") -> DataFrame:
+    """Write a table partitioned by one column and return it as stored.
 
-    With ``mode="overwrite"`` and the session's dynamic partition-overwrite
-    setting, only the partitions present in ``df`` are replaced.
+    Only the partitions present in ``df`` are replaced.  Rebalancing puts each
+    partition's rows into as few files as their size allows.
     """
-    (df.write.mode(mode)
+    (df.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))
-
-
-def read_written(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a table written by :func:`write_partitioned` in a given column order."""
-    return spark.read.parquet(path).select(*columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -1,11 +1,10 @@
 """Partition-level upserts into Parquet tables.
 
 A batch of new rows is merged with the rows already stored for the
-partitions it touches, and only those partitions are rewritten.  The merged
-result is checkpointed to the session's shared checkpoint folder before the
-overwrite, which cuts its lineage to the files about to be replaced; an
-executor lost during the write recomputes from the checkpoint, not from the
-deleted files.
+partitions it touches, and only those partitions are replaced.  The merged
+rows are first written to a folder beside the table, ``<table>_pending``.  If
+a run stops while it replaces partitions, the next upsert finishes that
+replacement before it begins its own.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..session import ensure_checkpoint_dir, materialize
+from .tables import write_partitioned
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -48,15 +47,24 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame,
     row order so that re-running a batch, or running batches in any order,
     leaves the same table.
     """
-    ensure_checkpoint_dir(spark)
+    finish_upsert(spark, path, partition_col)
     columns = batch.columns
     if table_exists(spark, path):
         stored = touched_partitions(spark.read.parquet(path).select(*columns), batch, partition_col)
         combined = stored.unionByName(batch)
     else:
         combined = batch
-    merged = merge(combined).select(*columns).transform(materialize)
-    (merged.write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition_col)
-           .parquet(path))
+    merge(combined).select(*columns).write.mode("overwrite").parquet(f"{path}_pending")
+    finish_upsert(spark, path, partition_col)
+
+
+def finish_upsert(spark: SparkSession, path: str, partition_col: str = "race_date") -> None:
+    """Bring merged partitions that are written in full, but not yet marked as applied, into the table."""
+    written, applied = (spark._jvm.org.apache.hadoop.fs.Path(f"{path}_pending/{mark}")
+                        for mark in ("_SUCCESS", "_APPLIED"))
+    fs = written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(written) or fs.exists(applied):
+        return
+    if table_exists(spark, f"{path}_pending"):
+        write_partitioned(spark.read.parquet(f"{path}_pending"), path, partition_col)
+    fs.createNewFile(applied)
