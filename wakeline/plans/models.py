@@ -188,17 +188,18 @@ def racer_style_clusters(spark: SparkSession, root: str, k: int = 4,
                       "win_rate", "avg_start", *[f"{t}_share" for t in TECHNIQUE_COLUMNS])
 
 
-def motor_effect_estimates(spark: SparkSession, root: str, iterations: int = 10,
-                           shrinkage: float = 10.0) -> DataFrame:
+def motor_effect_estimates(spark: SparkSession, root: str, iterations: int = 500,
+                           shrinkage: float = 10.0, tol: float = 1e-3) -> DataFrame:
     """Each motor's effect on points per start, separated from its racers' skill.
 
     An additive model points = mean + racer + motor is fitted by
     backfitting: motor effects are the shrunken mean residual after racer
     effects, racer effects the shrunken mean residual after motor effects.
-    Racer effects start from the handbook's published win rate for the
-    term (an average of points per start) relative to its mean.  A motor is
-    a (venue, year, motor number); ``shrinkage`` pulls motors with few starts
-    towards zero.
+    ``shrinkage`` counts as that many more starts: a motor's have no effect, and
+    a racer's score the handbook's published win rates (points per start)
+    relative to their mean.  A motor is a (venue, year, motor number).
+    Fitting ends when no motor effect moves by more than ``tol`` points; an error
+    tells if that takes more than ``iterations`` updates.
     """
     d = RaceData(spark, root)
     ensure_checkpoint_dir(spark)
@@ -214,8 +215,10 @@ def motor_effect_estimates(spark: SparkSession, root: str, iterations: int = 10,
     racer = (starts.select("racer_id", "term").distinct()
                    .join(pub, ["racer_id", "term"], "left")
                    .groupBy("racer_id")
-                   .agg(F.coalesce(F.avg("__wr") - F.lit(mean_wr), F.lit(0.0)).alias("r_eff"))
+                   .agg(F.coalesce(F.avg("__wr") - F.lit(mean_wr), F.lit(0.0)).alias("published"))
+                   .withColumn("r_eff", F.col("published"))
                    .transform(materialize))
+    published = racer.select("racer_id", "published")
     mkey = ["venue_id", "year", "motor_no"]
     motor = None
     for _ in range(iterations):
@@ -226,10 +229,20 @@ def motor_effect_estimates(spark: SparkSession, root: str, iterations: int = 10,
                    .transform(materialize))
         racer = (starts.join(m, mkey)
                        .groupBy("racer_id")
-                       .agg((F.sum(F.col("pts") - mu - F.col("m_eff"))
-                             / (F.count(F.lit(1)) + shrinkage)).alias("r_eff"))
+                       .agg(F.sum(F.col("pts") - mu - F.col("m_eff")).alias("residual"),
+                            F.count(F.lit(1)).alias("n"))
+                       .join(published, "racer_id")
+                       .select("racer_id", ((F.col("residual") + shrinkage * F.col("published"))
+                                            / (F.col("n") + shrinkage)).alias("r_eff"))
                        .transform(materialize))
+        moved = None if motor is None else (
+            m.join(motor.withColumnRenamed("m_eff", "previous"), mkey)
+             .agg(F.coalesce(F.max(F.abs(F.col("m_eff") - F.col("previous"))), F.lit(0.0))).first()[0])
         motor = m
+        if moved is not None and moved <= tol:
+            break
+    else:
+        raise RuntimeError(f"motor effects did not converge in {iterations} updates")
     summary = (starts.groupBy(*mkey)
                      .agg(F.count(F.lit(1)).alias("starts"), F.avg("pts").alias("avg_points")))
     out = summary.join(motor, mkey)

@@ -8,47 +8,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import racing as R
-from ..sources import SCHEMAS
 from .base import RK, RLK, RaceData
 
 PROFILED_TABLES = ["venues", "racer_terms", "race_cards", "card_entries", "exhibitions",
                    "race_results", "race_reports", "payouts", "odds_snaps"]
 
 
-def profile_table(df: DataFrame, table_name: str) -> DataFrame:
+# Columns of the odds feed that repeat together: a few thousand polls, prices or combinations
+# stand for millions of rows.
+PROFILE_GROUPS = {"odds_snaps": [["race_date", "venue_id", "race_no", "taken_at", "received_at"],
+                                 ["bet_type", "combination"], ["odds", "odds_high"]]}
+
+
+def profile_table(df: DataFrame, table_name: str, groups: list[list[str]] | None = None) -> DataFrame:
     """Row count, repeated rows, and per-column null and distinct counts.
 
-    Rows are first grouped into distinct rows with their multiplicity (one
-    map-side-combined shuffle); the per-column counts then run over the
-    distinct rows, which gives the same distinct and null counts from far
-    fewer rows when the table repeats itself.
+    Rows are first reduced to distinct rows with their multiplicity.  Each of
+    ``groups``, columns whose values repeat together, is then reduced to its
+    distinct tuples before its columns' values are counted; by default all
+    columns are counted over the distinct rows.
     """
-    cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__m"))
-    aggs = [F.sum("__m").alias("__rows"), F.count(F.lit(1)).alias("__distinct")]
-    for i, c in enumerate(cols):
-        aggs.append(F.sum(F.when(F.col(c).isNull(), F.col("__m")).otherwise(0)).alias(f"__n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"__d{i}"))
-    stats = grouped.agg(*aggs)
-    per_col = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("null_count"),
-                 F.col(f"__d{i}").alias("distinct_count"))
-        for i, c in enumerate(cols)])).alias("__c")
-    return stats.select(
-        F.lit(table_name).alias("table_name"),
-        F.coalesce(F.col("__rows"), F.lit(0)).cast("long").alias("rows"),
-        (F.coalesce(F.col("__rows"), F.lit(0)) - F.col("__distinct")).cast("long").alias("repeated_rows"),
-        per_col).select("table_name", F.col("__c.column_name").alias("column_name"), "rows",
-                        "repeated_rows",
-                        F.coalesce(F.col("__c.null_count"), F.lit(0)).cast("long").alias("null_count"),
-                        F.col("__c.distinct_count").cast("long").alias("distinct_count"))
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__rows")).withColumn("__distinct", F.lit(1))
+    parts = []
+    for columns in groups or [df.columns]:
+        tuples = rows
+        if groups:
+            tuples = rows.groupBy(*columns).agg(*[F.sum(c).alias(c) for c in ("__rows", "__distinct")])
+        per_column = F.array(*[F.struct(
+            F.lit(c).alias("column_name"),
+            F.sum(F.when(F.col(c).isNull(), F.col("__rows"))).alias("null_count"),
+            F.count_distinct(c).alias("distinct_count")) for c in columns])
+        totals = tuples.agg(F.sum("__rows").alias("rows"), F.sum("__distinct").alias("distinct_rows"),
+                            per_column.alias("columns"))
+        parts.append(totals.select("rows", "distinct_rows", F.inline("columns")))
+
+    def count(c: str | F.Column) -> F.Column:
+        return F.coalesce(c, F.lit(0)).cast("long")
+
+    return reduce(DataFrame.unionByName, parts).select(
+        F.lit(table_name).alias("table_name"), "column_name", count("rows").alias("rows"),
+        count(F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        count("null_count").alias("null_count"), count("distinct_count").alias("distinct_count"))
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every racing table: rows, repeats, nulls and distinct values per column."""
     d = RaceData(spark, root)
-    parts = [profile_table(d.raw(t), t) for t in PROFILED_TABLES if t in SCHEMAS]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName,
+                  [profile_table(d.raw(t), t, PROFILE_GROUPS.get(t)) for t in PROFILED_TABLES])
 
 
 def card_result_mismatch(spark: SparkSession, root: str) -> DataFrame:
