@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 import unicodedata
+from bisect import bisect_right
+from fractions import Fraction
 
 import pytest
 
@@ -159,22 +161,21 @@ def test_similarity_matches_all_pairs_ranking(spark, sf01, min_starts):
                {", ".join(f"sum(case when course = {c} and trim(finish) in ('01','02') then 1 else 0 end) t{c}"
                           for c in range(1, 7))}
         from r group by 1 having count(*) >= {min_starts}""")
-    t = prof[[f"t{c}" for c in range(1, 7)]].to_numpy(dtype=float)
-    norm = np.sqrt(sum(t[:, c] ** 2 for c in range(6)))
-    u = np.where(norm[:, None] > 0, t / np.where(norm > 0, norm, 1)[:, None], 0.0)
+    t = prof[[f"t{c}" for c in range(1, 7)]].to_numpy(dtype=np.int64)
+    squares = (t * t).sum(axis=1)
     ids = prof["racer_id"].to_numpy()
     rows = []
     for i in range(len(ids)):
-        sims = np.zeros(len(ids))
-        for c in range(6):
-            sims = sims + u[i, c] * u[:, c]
-        sims = np.where((norm[i] > 0) & (norm > 0), sims, 0.0)
-        others = np.array([j for j in range(len(ids)) if j != i], dtype=int)
-        ordered = np.sort(sims[others])
+        dots = t @ t[i]
+        # Exact ratios, so that equal cosines tie whatever the profiles' sizes.
+        close = [Fraction(int(d) ** 2, int(q)) if q else Fraction(0) for d, q in zip(dots, squares)]
+        others = [j for j in range(len(ids)) if j != i]
+        ordered = sorted(close[j] for j in others)
         for j in others:
-            rank = 1 + len(ordered) - np.searchsorted(ordered, sims[j], side="right")
+            rank = 1 + len(ordered) - bisect_right(ordered, close[j])
             if rank <= 5:
-                rows.append((ids[i], ids[j], sims[j], int(rank)))
+                cosine = dots[j] / np.sqrt(float(squares[i]) * float(squares[j])) if squares[i] and squares[j] else 0.0
+                rows.append((ids[i], ids[j], cosine, rank))
     want = pd.DataFrame(rows, columns=["racer_id", "other_id", "similarity", "sim_rank"])
     got = racers.racer_similarity(spark, sf01, min_starts=min_starts).toPandas()
     assert_same_rows(got, want)

@@ -579,18 +579,18 @@ COURSES = [1, 2, 3, 4, 5, 6]
 
 
 def course_profiles(results: DataFrame, min_starts: int) -> DataFrame:
-    """Per eligible racer: starts, top-two finishes per course 1..6 and the unit direction."""
+    """Per eligible racer: top-two finishes per course 1..6, the sum of their squares and the unit direction."""
     s = results.filter(F.col("course").isNotNull() & R.is_start())
     per = (s.groupBy("racer_id")
             .agg(F.count(F.lit(1)).alias("n"),
                  *[F.sum(((F.col("course") == c) & R.is_top_two()).cast("int")).alias(f"t{c}")
                    for c in COURSES])
             .filter(F.col("n") >= min_starts))
-    norm = F.sqrt(sum(F.col(f"t{c}").cast("double") ** 2 for c in COURSES))
-    per = per.withColumn("__norm", norm)
-    return per.select("racer_id", *[F.when(F.col("__norm") > 0, F.col(f"t{c}") / F.col("__norm"))
-                                    .otherwise(0.0).alias(f"u{c}") for c in COURSES],
-                      (F.col("__norm") > 0).alias("nonzero"))
+    per = per.withColumn("squares", sum(F.col(f"t{c}") * F.col(f"t{c}") for c in COURSES))
+    directions = [F.when(F.col("squares") > 0, F.col(f"t{c}") / F.sqrt("squares")).otherwise(0.0).alias(f"u{c}")
+                  for c in COURSES]
+    return per.select("racer_id", "squares", *[f"t{c}" for c in COURSES], *directions,
+                      (F.col("squares") > 0).alias("nonzero"))
 
 
 def _cell(grid: int) -> F.Column:
@@ -614,18 +614,24 @@ def _neighbour_cells(grid: int) -> F.Column:
     return F.filter(keys, lambda key: F.forall(key, lambda x: (x >= 0) & (x < grid)))
 
 
-def _ranked_pairs(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
-    left = a.select("racer_id", *[F.col(f"u{c}").alias(f"a{c}") for c in COURSES],
-                    F.col("nonzero").alias("__az"), *on)
-    right = b.select(F.col("racer_id").alias("other_id"),
-                     *[F.col(f"u{c}").alias(f"b{c}") for c in COURSES],
-                     F.col("nonzero").alias("__bz"), *on)
-    dot = sum(F.col(f"a{c}") * F.col(f"b{c}") for c in COURSES)
-    pairs = (left.join(right, on).filter(F.col("racer_id") != F.col("other_id"))
-                 .select("racer_id", "other_id",
-                         F.when(F.col("__az") & F.col("__bz"), dot).otherwise(0.0)
-                          .alias("similarity")))
-    return pairs
+def _pairs(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
+    """Pairs that agree on ``on``, with their cosine and ``closeness`` to rank each racer's others by.
+
+    The counts are whole numbers, so the squared dot product over the other's
+    squared length orders the cosines of one racer without rounding:
+    profiles of one direction but different size tie.
+    """
+    left = a.select("racer_id", F.col("squares").alias("a_squares"),
+                    *[F.col(f"t{c}").alias(f"a{c}") for c in COURSES], *on)
+    right = b.select(F.col("racer_id").alias("other_id"), F.col("squares").alias("b_squares"),
+                     *[F.col(f"t{c}").alias(f"b{c}") for c in COURSES], *on)
+    both = (F.col("a_squares") > 0) & (F.col("b_squares") > 0)
+    closeness = (F.col("dot") * F.col("dot")).cast("decimal(20,0)") / F.col("b_squares").cast("decimal(17,0)")
+    cosine = F.col("dot") / (F.sqrt("a_squares") * F.sqrt("b_squares"))
+    return (left.join(right, on).filter(F.col("racer_id") != F.col("other_id"))
+                .withColumn("dot", sum(F.col(f"a{c}") * F.col(f"b{c}") for c in COURSES))
+                .select("racer_id", "other_id", F.when(both, cosine).otherwise(0.0).alias("similarity"),
+                        F.when(both, closeness).otherwise(0).alias("closeness")))
 
 
 def racer_similarity(spark: SparkSession, root: str, min_starts: int = 50, k: int = 5,
@@ -659,8 +665,8 @@ def racer_similarity(spark: SparkSession, root: str, min_starts: int = 50, k: in
         a = (nonzero.join(pending, "racer_id", "left_semi")
                     .withColumn("__key", F.explode(_neighbour_cells(g))))
         b = nonzero.withColumn("__key", _cell(g))
-        cand = _ranked_pairs(a, b, ["__key"])
-        w = Window.partitionBy("racer_id").orderBy(F.col("similarity").desc())
+        cand = _pairs(a, b, ["__key"])
+        w = Window.partitionBy("racer_id").orderBy(F.col("closeness").desc())
         ranked = (cand.withColumn("sim_rank", F.rank().over(w).cast("int"))
                       .withColumn("__pos", F.row_number().over(w)))
         kth = (ranked.filter(F.col("__pos") == k)
@@ -673,9 +679,8 @@ def racer_similarity(spark: SparkSession, root: str, min_starts: int = 50, k: in
     # The residue and the zero profiles are compared with every eligible racer.
     rest = (prof.join(pending, "racer_id", "left_semi")
                 .unionByName(prof.filter(~F.col("nonzero"))))
-    everyone = _ranked_pairs(rest.withColumn("__all", F.lit(0)), prof.withColumn("__all", F.lit(0)),
-                             ["__all"])
-    w = Window.partitionBy("racer_id").orderBy(F.col("similarity").desc())
+    everyone = _pairs(rest.withColumn("__all", F.lit(0)), prof.withColumn("__all", F.lit(0)), ["__all"])
+    w = Window.partitionBy("racer_id").orderBy(F.col("closeness").desc())
     tail = (everyone.withColumn("sim_rank", F.rank().over(w).cast("int"))
                     .filter(F.col("sim_rank") <= k)
                     .select("racer_id", "other_id", "similarity", "sim_rank"))
