@@ -1,7 +1,7 @@
 """Reusable DataFrame operators."""
 
-from .core import (competition_rank, earliest_by, islands, latest_by, mode_value, share,
+from .core import (competition_rank, islands, latest_by, mode_value, share,
                    top_k_with_ties)
 
-__all__ = ["competition_rank", "earliest_by", "islands", "latest_by", "mode_value",
+__all__ = ["competition_rank", "islands", "latest_by", "mode_value",
            "share", "top_k_with_ties"]

@@ -41,18 +41,6 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     return best.select(*keys, *[F.col("__best")[c].alias(c) for c in payload])
 
 
-def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                payload: Sequence[str] | None = None) -> DataFrame:
-    """Like :func:`latest_by` but keeps the smallest row by ``order``."""
-    keys = list(keys)
-    if payload is None:
-        payload = [c for c in df.columns if c not in keys]
-    order_fields = [_as_col(o).alias(f"__o{i}") for i, o in enumerate(order)]
-    packed = F.struct(*order_fields, *[F.col(c) for c in payload])
-    best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
-    return best.select(*keys, *[F.col("__best")[c].alias(c) for c in payload])
-
-
 def competition_rank(partition: Sequence[str], order: Sequence[Column]) -> Column:
     """Standard competition rank (1, 2, 2, 4) within ``partition``."""
     return F.rank().over(Window.partitionBy(*partition).orderBy(*order))
