@@ -25,11 +25,9 @@ def _trim_summary(counts: DataFrame, group_cols: list[str], item: str,
     """
     w = Window.partitionBy(*group_cols).orderBy(F.col(count_col).desc(), F.col(item))
     ranked = counts.withColumn("__r", F.row_number().over(w))
-    cut = (ranked.filter(F.col("__r") == capacity + 1)
-                 .select(*group_cols, F.col(count_col).alias("__cut")))
-    kept = ranked.filter(F.col("__r") <= capacity).join(cut, group_cols, "left")
-    return (kept.withColumn(count_col, F.col(count_col) - F.coalesce("__cut", F.lit(0)))
-                .filter(F.col(count_col) > 0)
+    cut = F.max(F.when(F.col("__r") == capacity + 1, F.col(count_col))).over(Window.partitionBy(*group_cols))
+    kept = ranked.withColumn(count_col, F.col(count_col) - F.coalesce(cut, F.lit(0)))
+    return (kept.filter((F.col("__r") <= capacity) & (F.col(count_col) > 0))
                 .select(*group_cols, item, count_col))
 
 
