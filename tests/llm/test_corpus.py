@@ -183,6 +183,21 @@ def test_quality_rules_count_by_hand(docs, texts):
     assert not got[63]["kept"] and not got[66]["kept"] and got[69]["kept"]
 
 
+@pytest.mark.parametrize("changed", [0, 1])
+def test_copies_do_not_narrow_a_band(spark, changed):
+    """Copies, or copies with one word changed, are four fifths of a made-up language."""
+    rng = random.Random(8)
+    clean, copied = [prose(rng, rng.randint(60, 200)) for _ in range(100)], prose(rng, 120).split()
+    rows = [(i, t, "de") for i, t in enumerate(clean)]
+    for i in range(100, 500):
+        copy = list(copied)
+        for at in rng.sample(range(120), changed):
+            copy[at] = rng.choice(VOCABULARY)
+        rows.append((i, " ".join(copy), "de"))
+    got = quality.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert got.filter("doc_id < 100 and kept").count() >= 98
+
+
 def test_trigram_model_sums_to_one():
     texts = [prose(random.Random(i), 50).encode() for i in range(9)]
     found = np.bincount(quality.trigrams(texts)[0], minlength=quality.TRIGRAMS)

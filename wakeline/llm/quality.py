@@ -29,11 +29,13 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 # A band reaches this many interquartile ranges below and above its language's median.
 BAND_BELOW, BAND_ABOVE = 8.0, 3.0
+# The interquartile range counts as this at least, so that texts of one kind don't leave a band without width.
+LEAST_RANGE = 0.01
 # Texts of fewer bytes vary more: their band is wider by sqrt(this / length).
 FULL_LENGTH = 2000
 
 RULES_SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                "n_repeat_words long")
+                "n_repeat_words long, likeness long")
 
 
 def _byte_classes() -> np.ndarray:
@@ -143,14 +145,22 @@ def train(counts: DataFrame) -> dict[str, TrigramModel]:
 
 
 def rule_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
-    """The fixed rules' statistics of every text; see :func:`quality`."""
+    """The fixed rules' statistics of every text (see :func:`quality`), and its ``likeness``.
+
+    That is the smallest hash of its five-word windows, which copies share and near copies mostly do.
+    """
     words = Words(texts)
     body = words.data
     inner = np.zeros(len(body) + 1, dtype=np.int64)
     np.cumsum((body & 0xC0) != 0x80, out=inner[1:])
     chars = np.append(0, np.cumsum(inner[words.ends] - inner[words.starts]))
     at, found = words.windows(words.hashes(), 5)
-    keys = found ^ mix(words.text_of()[at].astype(np.uint64) + np.uint64(1))
+    holder = words.text_of()[at]
+    likeness = np.zeros(len(texts), dtype=np.uint64)
+    if len(at):
+        begins = np.flatnonzero(np.append(True, holder[1:] != holder[:-1]))
+        likeness[holder[begins]] = np.minimum.reduceat(found, begins)
+    keys = found ^ mix(holder.astype(np.uint64) + np.uint64(1))
     _, group, times = np.unique(keys, return_inverse=True, return_counts=True)
     twice = at[times[group] > 1]
     cover = np.zeros(len(words.starts) + 1, dtype=np.int64)
@@ -162,7 +172,7 @@ def rule_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
     return {"n_words": np.diff(first), "word_chars": np.diff(chars[first]),
             "n_symbols": np.array([len(t) - len(t.translate(None, b"#*$%&|<>")) for t in texts]),
             "n_dup_lines": np.array([len(x) - len(set(x)) for x in lines]),
-            "n_repeat_words": np.diff(repeated[first])}
+            "n_repeat_words": np.diff(repeated[first]), "likeness": likeness.view(np.int64)}
 
 
 def mixture(models: dict[str, TrigramModel], grams: np.ndarray) -> np.ndarray:
@@ -207,7 +217,8 @@ def quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     words, or more than 20 % of words repeated) and ``kept``.
 
     A null text is empty and fails the word rule.  Repeated rows and ids are
-    judged row by row; other input columns are ignored.
+    judged row by row; other input columns are ignored.  Copies and near copies
+    count once for the band, so a text that fills most of a language doesn't narrow it.
     """
     models = train(count_trigrams(docs, text, lang))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
@@ -216,7 +227,8 @@ def quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     judged = scored.withColumn("base_failed", failed)
-    bands = (judged.filter(~F.col("base_failed")).groupBy("lang")
+    distinct = judged.filter(~F.col("base_failed")).groupBy("lang", "likeness").agg(F.min("log_ppl").alias("log_ppl"))
+    bands = (distinct.groupBy("lang")
              .agg(F.percentile_approx("log_ppl", [0.25, 0.5, 0.75], 1000).alias("q")).collect())
     return _apply_bands(judged, {r["lang"]: r["q"] for r in bands})
 
@@ -228,11 +240,11 @@ def _apply_bands(judged: DataFrame, quartiles: dict[str, list[float]]) -> DataFr
                       .otherwise(rest), quartiles.items(), F.lit(None).cast("double"))
 
     short = F.sqrt(F.greatest(F.lit(1.0), FULL_LENGTH / F.greatest(F.col("n_bytes"), F.lit(1))))
-    room = short * by_lang(lambda q: q[2] - q[0])
+    room = short * by_lang(lambda q: max(q[2] - q[0], LEAST_RANGE))
     banded = judged.withColumns({"lower": by_lang(lambda q: q[1]) - BAND_BELOW * room,
                                  "upper": by_lang(lambda q: q[1]) + BAND_ABOVE * room})
     inside = F.coalesce(F.col("log_ppl").between(F.col("lower"), F.col("upper")), F.lit(True))
-    return banded.withColumn("kept", ~F.col("base_failed") & inside).drop("n_bytes")
+    return banded.withColumn("kept", ~F.col("base_failed") & inside).drop("n_bytes", "likeness")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
