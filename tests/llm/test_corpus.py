@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from wakeline.llm import (chat, components, decontamination, lines, mixing, passages, quality, scoring,
                           secret_scan, simhash, urls)
@@ -198,12 +199,34 @@ def test_copies_do_not_narrow_a_band(spark, changed):
     assert got.filter("doc_id < 100 and kept").count() >= 98
 
 
-def test_trigram_model_sums_to_one():
-    texts = [prose(random.Random(i), 50).encode() for i in range(9)]
-    found = np.bincount(quality.trigrams(texts)[0], minlength=quality.TRIGRAMS)
-    model = quality.TrigramModel(np.flatnonzero(found), found[found > 0])
-    after = (1 * quality.CLASSES + 18) * quality.CLASSES        # after "ar"
-    assert (10.0 ** model.log10(np.arange(after, after + quality.CLASSES))).sum() == pytest.approx(1, abs=1e-4)
+def test_trigram_model_sums_to_one(spark):
+    rows = [(prose(random.Random(i), 50), "ab"[i % 2]) for i in range(9)]
+    counts = quality.count_trigrams(spark.createDataFrame(rows, "text string, lang string"))
+    alphabet = sorted(set("".join(t for t, _ in rows)))
+    after = [int(quality.trigrams([f"ar{c}".encode()])[0][2]) for c in alphabet]
+    # Trigrams that only one text holds add nothing to the model, but get a value.
+    asked = spark.createDataFrame([("a", g, 0, 1) for g in after], counts.schema)
+    both = counts.union(asked).groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.max("texts").alias("texts"))
+    values = {r["gram"]: r["value"] for r in quality.train(both).collect()}
+    assert sum(10.0 ** values[g] for g in after) == pytest.approx(1, abs=1e-6)
+
+
+@pytest.mark.parametrize("first", ["\u0430", "\u03b1", "\u4e00"])
+def test_random_letters_are_rejected_in_any_script(spark, monkeypatch, first):
+    """Made-up words in Cyrillic, Greek and Chinese characters, and random characters in words as long."""
+    rng = random.Random(6)
+    moved = {ord(c): chr(ord(first) + i) for i, c in enumerate("abcdefghijklmnopqrstu")}
+    clean = [prose(rng, rng.randint(60, 200)).translate(moved) for _ in range(200)]
+    junk = ["".join(c if c == " " else chr(ord(first) + rng.randrange(21)) for c in t) for t in clean[:5]]
+    frame = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(clean + junk)],
+                                  "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r for r in quality.quality(frame).collect()}
+    assert sum(got[i]["kept"] for i in range(200)) >= 196
+    assert not any(got[i]["kept"] or got[i]["base_failed"] for i in range(200, 205))
+    if first == "\u4e00":
+        monkeypatch.setattr(quality, "FREQUENT", 50)     # most trigrams are looked up by the join
+        for r in quality.quality(frame).collect():
+            assert r["log_ppl"] == pytest.approx(got[r["doc_id"]]["log_ppl"])
 
 
 def test_scores_beat_word_frequencies(spark, monkeypatch):

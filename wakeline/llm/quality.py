@@ -1,12 +1,12 @@
 """Quality rules: text statistics and language-specific perplexity bands.
 
 Character trigrams are counted by Spark over all texts of a language and
-turned into a modified Kneser-Ney model.  Bytes fall into 64 classes (letters
-keep their case, so shouting looks unusual), which bounds the model of one
-language to 64**3 trigrams however large the corpus is; it is kept as sorted
-arrays of trigram codes.  Texts are scored by the even mixture of all
-languages' models, so a clean text that switches language stays likely.  A
-document is rejected by the fixed rules, or when its perplexity lies outside
+turned into a modified Kneser-Ney model by joins, so the model grows with the
+corpus and its alphabets.  A text must not vouch for itself: a trigram counts
+as often as the other texts hold it.  Texts are scored by the even mixture of
+all languages' models, so a clean text that switches language stays likely.
+The most frequent trigrams are looked up in sorted arrays, the rest by a join.
+A document is rejected by the fixed rules, or when its perplexity lies outside
 the band of its language.
 """
 
@@ -17,131 +17,148 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
 from .words import Words, chunks, mix, read
 
-CLASSES = 64
-TRIGRAMS = CLASSES ** 3
+# A trigram is one number: three code points of 21 bits.
+CHAR_BITS = 21
+# So many trigrams at most are held in memory, by tasks that count and tasks that look up.
+COUNTED, FREQUENT = 1_000_000, 4_000_000
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 # A band reaches this many interquartile ranges below and above its language's median.
 BAND_BELOW, BAND_ABOVE = 8.0, 3.0
 # The interquartile range counts as this at least, so that texts of one kind don't leave a band without width.
 LEAST_RANGE = 0.01
-# Texts of fewer bytes vary more: their band is wider by sqrt(this / length).
+# Texts of fewer characters vary more: their band is wider by sqrt(this / length).
 FULL_LENGTH = 2000
 
 RULES_SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                 "n_repeat_words long, likeness long")
 
 
-def _byte_classes() -> np.ndarray:
-    """Class of every byte: 0 gap, letters by case, digits, stops, signs, UTF-8 bytes."""
-    table = np.full(256, 55, dtype=np.int32)
-    table[[9, 10, 11, 12, 13, 32]] = 0
-    table[ord("a"):ord("z") + 1] = range(1, 27)
-    table[ord("A"):ord("Z") + 1] = range(27, 53)
-    table[ord("0"):ord("9") + 1] = 53
-    table[[ord("."), ord(",")]] = 54
-    table[192:] = 56
-    for i, sign in enumerate(b"|*$%&#!"):
-        table[sign] = 57 + i
+def _ascii() -> np.ndarray:
+    """What each ASCII character counts as: whitespace is one gap, and any digit is as likely as another."""
+    table = np.arange(128)
+    table[9:14] = ord(" ")
+    table[ord("0"):ord("9") + 1] = ord("0")
     return table
 
 
-CLASS_OF = _byte_classes()
+ASCII = _ascii()
 
 
 def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram code ending at each byte of each text, and where each text begins.
+    """Trigram ending at each character of each text, and where each text begins.
 
-    Two gaps stand before every text, so its codes never depend on its
-    neighbours; the code at a text's end covers one closing gap.
+    Two gaps stand before every text, so its trigrams never depend on its
+    neighbours; two more trigrams at a text's end cover its closing gaps.
     """
-    data = np.frombuffer(b"\n\n" + b"".join(t + b"\n\n" for t in texts), dtype=np.uint8)
-    c = CLASS_OF[data]
-    codes = (c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:]
+    plain = [t.decode("utf-8", "replace") for t in texts]
+    data = np.frombuffer("  ".join(["", *plain, ""]).encode("utf-32-le"), dtype=np.uint32)
+    c = np.where(data < 128, ASCII[np.minimum(data, 127)], data).astype(np.int64)
+    codes = (c[:-2] << 2 * CHAR_BITS) | (c[1:-1] << CHAR_BITS) | c[2:]
     begins = np.zeros(len(texts) + 1, dtype=np.int64)
-    np.cumsum([len(t) + 2 for t in texts], out=begins[1:])
+    np.cumsum([len(t) + 2 for t in plain], out=begins[1:])
     return codes, begins
 
 
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes, and the place of every code among them."""
+    found = pa.array(codes).dictionary_encode()
+    return found.dictionary.to_numpy(), found.indices.to_numpy()
+
+
 def count_trigrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """(lang, gram, n): trigram counts over all texts; a null language counts as ''."""
+    """(lang, gram, n, texts): how often each trigram occurs, and in how many texts.
+
+    A null language counts as ''.
+    """
+    def merged(parts: list[pa.Table]) -> pa.Table:
+        found = pa.concat_tables(parts).group_by(["lang", "gram"]).aggregate([("n", "sum"), ("texts", "sum")])
+        return found.select(["lang", "gram", "n_sum", "texts_sum"]).rename_columns(["lang", "gram", "n", "texts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+        parts: list[pa.Table] = []
         for batch, texts in chunks(batches):
             langs = batch.column("lang").to_pylist()
             for name in set(langs):
                 codes, begins = trigrams([t for t, x in zip(texts, langs) if x == name])
                 inside = np.ones(len(codes), dtype=bool)
                 inside[begins[1:] - 1] = False
-                found = np.bincount(codes[inside], minlength=TRIGRAMS)
-                totals[name] = totals.get(name, 0) + found
-        for name, found in totals.items():
-            grams = np.flatnonzero(found)
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(grams), pa.string()),
-                                              "gram": grams.astype(np.int32), "n": found[grams]})
+                grams, at = _distinct(codes[inside])
+                holder = np.repeat(np.arange(len(begins) - 1), np.diff(begins))[inside]
+                held, _ = _distinct(holder * len(grams) + at)
+                parts.append(pa.table({"lang": pa.array([name] * len(grams), pa.string()), "gram": grams,
+                                       "n": np.bincount(at, minlength=len(grams)),
+                                       "texts": np.bincount(held % len(grams), minlength=len(grams))}))
+            if sum(map(len, parts)) > COUNTED:
+                parts = [merged(parts)]
+                if len(parts[0]) > COUNTED // 2:
+                    yield from parts.pop().to_batches()
+        if parts:
+            yield from merged(parts).to_batches()
 
     rows = docs.select(F.col(text).cast("string").alias("text"),
                        F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"))
-    parts = rows.mapInArrow(count, "lang string, gram int, n long")
-    return parts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-def _discounts(n: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts 0, 1, 2 and 3 or more."""
-    n1, n2, n3, n4 = (max(int((n == k).sum()), 1) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    d = [0.0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
-    return np.clip(d, [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
-
-
-class TrigramModel:
-    """Modified Kneser-Ney over byte classes, as sorted trigram codes with log10 values."""
-
-    def __init__(self, grams: np.ndarray, n: np.ndarray):
-        order = np.argsort(grams)
-        self.grams = np.asarray(grams)[order].astype(np.int64)
-        counts = np.zeros(TRIGRAMS)
-        counts[self.grams] = np.asarray(n)[order]
-        cube = counts.reshape(CLASSES, CLASSES, CLASSES)
-        bigrams = (cube > 0).sum(axis=0).astype(float)
-        unigrams = (bigrams > 0).sum(axis=0).astype(float)
-        uniform = np.full(CLASSES, 1 / CLASSES)
-        p1, _ = self._smooth(unigrams, uniform)
-        p2, _ = self._smooth(bigrams, p1[None, :])
-        p3, weight = self._smooth(cube, p2[None, :, :])
-        self.log_p = np.log10(p3.reshape(-1)[self.grams]).astype(np.float32)
-        self.log_weight = np.log10(weight.reshape(-1)).astype(np.float32)
-        self.log_lower = np.log10(p2.reshape(-1)).astype(np.float32)
-
-    @staticmethod
-    def _smooth(counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Discounted probabilities along the last axis, and the weight left for ``lower``."""
-        off = _discounts(counts)[np.minimum(counts, 3).astype(int)]
-        total = counts.sum(axis=-1, keepdims=True)
-        weight = np.where(total > 0, off.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        return (counts - off) / np.maximum(total, 1) + weight * lower, weight
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of each trigram's last class after the first two."""
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        backoff = self.log_weight[grams // CLASSES] + self.log_lower[grams % CLASSES ** 2]
-        return np.where(self.grams[at] == grams, self.log_p[at], backoff)
-
-
-def train(counts: DataFrame) -> dict[str, TrigramModel]:
-    """One model per language from :func:`count_trigrams`.
-
-    What the driver reads is bounded by 64**3 counts for each language code.
+    parts = rows.mapInArrow(count, "lang string, gram long, n long, texts long")
+    return parts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+
+
+def _smooth(counts: DataFrame, *context: str) -> DataFrame:
+    """Modified Kneser-Ney: replace ``n`` by ``own`` and ``rest``.
+
+    ``own`` is a row's discounted share within its language and context, and
+    ``rest`` the weight that the context leaves for the lower order.
     """
-    table = counts.toArrow().to_pandas()
-    return {lang: TrigramModel(g["gram"].to_numpy(), g["n"].to_numpy())
-            for lang, g in table.groupby("lang")}
+    times = counts.groupBy("lang").agg(*[F.greatest(F.count_if(F.col("n") == k), F.lit(1)).alias(f"n{k}")
+                                         for k in range(1, 5)])
+    y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+    off = [F.least(F.greatest(k - (k + 1) * y * F.col(f"n{k + 1}") / F.col(f"n{k}"), F.lit(0.1)), F.lit(0.9 * k))
+           for k in (1, 2, 3)]
+    group = Window.partitionBy("lang", *context)
+    discounted = counts.join(F.broadcast(times), "lang").withColumn(
+        "off", F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2]))
+    total = F.sum("n").over(group)
+    return discounted.select(*[c for c in counts.columns if c != "n"], ((F.col("n") - F.col("off")) / total).alias("own"),
+                             (F.sum("off").over(group) / total).alias("rest"))
+
+
+def train(counts: DataFrame) -> DataFrame:
+    """(gram, n, value) for every trigram of :func:`count_trigrams`.
+
+    ``value`` is the log10 probability of its last character after the first
+    two, under the even mixture of all languages' models.
+    """
+    last, pair = F.lit((1 << CHAR_BITS) - 1), F.lit((1 << 2 * CHAR_BITS) - 1)
+    counts = stored(counts.withColumns({
+        "before": F.shiftright("gram", CHAR_BITS), "pair": F.col("gram").bitwiseAND(pair),
+        "middle": F.shiftright(F.col("gram").bitwiseAND(pair), CHAR_BITS),
+        "last": F.col("gram").bitwiseAND(last)}), "trigrams")
+    # What the other texts hold, for a text with an average share of the trigram.
+    others = counts.withColumn("n", F.expr("n * (texts - 1) div texts")).filter("n > 0")
+    pairs = others.groupBy("lang", "middle", "last", "pair").agg(F.count(F.lit(1)).alias("n"))
+    single = _smooth(pairs.groupBy("lang", "last").agg(F.count(F.lit(1)).alias("n")))
+    pairs = stored(_smooth(pairs, "middle"), "pairs")
+    others = stored(_smooth(others.select("lang", "before", "gram", "n"), "before"), "smoothed-trigrams")
+    single = stored(single, "characters")
+
+    alphabet = max(counts.select("last").distinct().count(), 1)
+    langs = (counts.select("lang").distinct().join(single.select("lang", "rest").distinct(), "lang", "left")
+             .select("lang", (F.coalesce("rest", F.lit(1.0)) / alphabet).alias("p")))
+    grams = counts.groupBy("gram", "before", "pair", "middle", "last").agg(F.sum("n").alias("n"))
+    rows = grams.crossJoin(F.broadcast(langs))
+    for table, context, key in ((single, None, "last"), (pairs, "middle", "pair"), (others, "before", "gram")):
+        if context:
+            rest = table.select("lang", context, "rest").distinct()
+            rows = rows.join(rest, ["lang", context], "left").withColumn(
+                "p", F.col("p") * F.coalesce("rest", F.lit(1.0))).drop("rest")
+        rows = rows.join(table.select("lang", key, "own"), ["lang", key], "left").withColumn(
+            "p", F.col("p") + F.coalesce("own", F.lit(0.0))).drop("own")
+    return rows.groupBy("gram", "n").agg(F.log10(F.avg("p")).alias("value"))
 
 
 def rule_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
@@ -175,34 +192,50 @@ def rule_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
             "n_repeat_words": np.diff(repeated[first]), "likeness": likeness.view(np.int64)}
 
 
-def mixture(models: dict[str, TrigramModel], grams: np.ndarray) -> np.ndarray:
-    """Log10 probability of each trigram under the even mixture of the models."""
-    if not models:
-        return np.full(len(grams), -np.log10(CLASSES))
-    return np.log10(np.mean([10.0 ** m.log10(grams) for m in models.values()], axis=0))
+def score(docs: DataFrame, model: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
+    """``keep`` columns, the rule counts, length and ``log_ppl`` (log10 per character) of every text.
 
+    ``model`` comes from :func:`train` over the same texts.
+    """
+    model = stored(model, "trigram-values")
+    size, frequent = model.count(), model
+    if size > FREQUENT:
+        least = model.agg(F.percentile_approx("n", 1 - FREQUENT / size, 10_000)).first()[0]
+        frequent = model.filter(F.col("n") > least)
+    table = frequent.select("gram", "value").orderBy("gram").toArrow()
+    # A last entry that no trigram equals gives every search a place.
+    known = docs.sparkSession.sparkContext.broadcast(
+        (np.append(table["gram"].to_numpy(), np.iinfo(np.int64).max), np.append(table["value"].to_numpy(), 0.0)))
 
-def score(docs: DataFrame, models: dict[str, TrigramModel], keep: list[str],
-          text: str = "text") -> DataFrame:
-    """``keep`` columns, the rule counts, n_bytes and ``log_ppl`` (log10 per byte) of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_grams, values = known.value
         for batch, texts in chunks(batches, "__text"):
             codes, begins = trigrams(texts)
-            seen = np.flatnonzero(np.bincount(codes, minlength=TRIGRAMS))
-            value = np.zeros(TRIGRAMS)
-            value[seen] = mixture(models, seen)
-            sums = np.append(0, np.cumsum(value[codes]))
-            # The last code of a text is its second closing gap, which is not scored.
+            grams, at = _distinct(codes)
+            place = np.searchsorted(known_grams, grams)
+            met = known_grams[place] == grams
+            sums = np.append(0, np.cumsum(np.where(met, values[place], 0.0)[at]))
+            # The last trigram of a text is its second closing gap, which is not scored.
             total = sums[begins[1:] - 1] - sums[begins[:-1]]
+            rare = ~met[at]
+            rare[begins[1:] - 1] = False
+            ends = np.append(0, np.cumsum(rare))[begins]
             out = {c: batch.column(c) for c in keep}
             out |= {c: pa.array(v, pa.int64()) for c, v in rule_counts(texts).items()}
-            out |= {"n_bytes": pa.array([len(t) for t in texts], pa.int64()),
-                    "log_ppl": pa.array(-total / (np.diff(begins) - 1))}
+            out |= {"length": pa.array(np.diff(begins) - 2), "total": pa.array(total),
+                    "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes[rare], pa.int64()))}
             yield pa.RecordBatch.from_pydict(out)
 
     rows = docs.select(*keep, F.col(text).cast("string").alias("__text"))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
-    return rows.mapInArrow(run, f"{kept}, {RULES_SCHEMA}, n_bytes long, log_ppl double")
+    scored = rows.mapInArrow(run, f"{kept}, {RULES_SCHEMA}, length long, total double, rare array<long>")
+    if size > FREQUENT:
+        scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "frequent-trigrams")
+        more = (scored.select(F.col("row").alias("of"), F.explode("rare").alias("gram")).join(model, "gram")
+                .groupBy("of").agg(F.sum("value").alias("more")))
+        scored = (scored.join(more, scored["row"] == more["of"], "left")
+                  .withColumn("total", F.col("total") + F.coalesce("more", F.lit(0.0))).drop("row", "of", "more"))
+    return scored.withColumn("log_ppl", -F.col("total") / (F.col("length") + 1)).drop("total", "rare")
 
 
 def quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -220,10 +253,10 @@ def quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     judged row by row; other input columns are ignored.  Copies and near copies
     count once for the band, so a text that fills most of a language doesn't narrow it.
     """
-    models = train(count_trigrams(docs, text, lang))
+    model = train(count_trigrams(docs, text, lang))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"))
-    scored = stored(score(rows, models, ["doc_id", "lang"]), "quality")
+    scored = stored(score(rows, model, ["doc_id", "lang"]), "quality")
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     judged = scored.withColumn("base_failed", failed)
@@ -239,12 +272,12 @@ def _apply_bands(judged: DataFrame, quartiles: dict[str, list[float]]) -> DataFr
         return reduce(lambda rest, x: F.when(F.col("lang") == x[0], F.lit(float(value(x[1]))))
                       .otherwise(rest), quartiles.items(), F.lit(None).cast("double"))
 
-    short = F.sqrt(F.greatest(F.lit(1.0), FULL_LENGTH / F.greatest(F.col("n_bytes"), F.lit(1))))
+    short = F.sqrt(F.greatest(F.lit(1.0), FULL_LENGTH / F.greatest(F.col("length"), F.lit(1))))
     room = short * by_lang(lambda q: max(q[2] - q[0], LEAST_RANGE))
     banded = judged.withColumns({"lower": by_lang(lambda q: q[1]) - BAND_BELOW * room,
                                  "upper": by_lang(lambda q: q[1]) + BAND_ABOVE * room})
     inside = F.coalesce(F.col("log_ppl").between(F.col("lower"), F.col("upper")), F.lit(True))
-    return banded.withColumn("kept", ~F.col("base_failed") & inside).drop("n_bytes", "likeness")
+    return banded.withColumn("kept", ~F.col("base_failed") & inside).drop("length", "likeness")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
