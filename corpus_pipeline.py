@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, data_root) and returns the documents it keeps; the
 last one says how often to take each.  Every stage is written to shared
 storage before the next one reads it, so a lost executor never sends the pipeline back.
+
+Verdicts apply to rows, not ids: a document without an id is judged like any
+other, and near-duplicate removal leaves one row at most for each id.
 """
 
 from __future__ import annotations
@@ -15,10 +18,16 @@ from wakeline.llm.words import read
 from wakeline.session import stored
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Store ``docs`` with a number for each row, ``row_number``, which finds it again whatever its id is."""
+    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    kept = quality.quality(docs).filter("kept").select(F.col("doc_id").alias("id"))
-    return docs.join(kept, docs["doc_id"] == kept["id"], "left_semi")
+    rows = numbered(docs)
+    kept = quality.quality(rows, "row_number").filter("kept").select(F.col("doc_id").alias("row_number"))
+    return rows.join(kept, "row_number", "left_semi").drop("row_number")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,15 +40,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near duplicates."""
-    kept = simhash.near_duplicates(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("id"))
-    return docs.join(kept, docs["doc_id"] == kept["id"], "left_semi")
+    """Keep one document, that of the smallest id, of each group of near duplicates.
+
+    A document without an id stays only if no other of its group has one.  Of
+    rows that share an id, the first that would stay does.
+    """
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, "row_number").select(F.col("doc_id").alias("row_number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_number")
+    first = (rows.select("doc_id", "row_number").join(groups, "row_number")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.*"))
+    kept = (first.groupBy("doc_id", F.when(F.col("nameless"), F.col("row_number")).alias("own"))
+            .agg(F.min("row_number").alias("row_number")).select("row_number"))
+    return rows.join(kept, "row_number", "left_semi").drop("row_number")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``."""
-    found = decontamination.find_items(docs, read(spark, root, "benchmark")).select(F.col("doc_id").alias("id"))
-    return docs.join(stored(found.distinct(), "leaks"), F.col("doc_id") == F.col("id"), "left_anti")
+    rows = numbered(docs)
+    found = decontamination.find_items(rows, read(spark, root, "benchmark"), "row_number")
+    leaks = stored(found.select(F.col("doc_id").alias("row_number")).distinct(), "leaks")
+    return rows.join(leaks, "row_number", "left_anti").drop("row_number")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wakeline.llm import (chat, components, decontamination, lines, mixing, passages, quality, scoring,
                           secret_scan, simhash, urls)
 
@@ -296,6 +297,30 @@ def test_every_participant_gets_a_view(spark):
     assert views["ann"][2]["rendered"] == "<|start|>user name=bo\nYo<|end|>\n"
 
 
+def test_rows_without_id_and_repeated_rows(spark, tmp_path):
+    """Made-up documents: two without an id, one that copies another, one loaded twice, one leak."""
+    rng = random.Random(3)
+    texts = [prose(rng, 120) for _ in range(8)]
+    rows = [(i, t, "en") for i, t in enumerate(texts[:5])]
+    rows += [rows[2], (None, texts[5], "en"), (None, texts[1], "en"), (None, texts[6], "en"), (None, "too short", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    item = " ".join(texts[6].split()[20:60])
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def after(stage, docs):
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        return out, sorted(((r["doc_id"], r["text"]) for r in out.collect()), key=str)
+
+    docs, got = after(corpus_pipeline.keep_quality, docs)
+    assert got == sorted(((i, t) for i, t, _ in rows[:-1]), key=str)
+    docs, got = after(corpus_pipeline.drop_near_duplicates, docs)
+    want = [*enumerate(texts[:5]), (None, texts[5]), (None, texts[6])]
+    assert got == sorted(want, key=str)
+    _, got = after(corpus_pipeline.drop_benchmark_leaks, docs)
+    assert got == sorted(want[:-1], key=str)
+
+
 def test_empty_tables(docs, spark):
     none = docs.filter("false")
     for job in (passages.drop_repeats, lines.dedup_lines, simhash.near_duplicates, mixing.mix, quality.quality,
