@@ -282,6 +282,20 @@ def test_url_rules_and_model(spark):
     assert (got[100]["host"], got[101]["path"], got[103]["rule"]) == ("", "", None)
 
 
+def test_one_url_does_not_fill_the_sample(spark, monkeypatch):
+    """Either of two labels may be the one with many rows; the model must still learn both."""
+    monkeypatch.setattr(urls, "SAMPLE", 40)
+    pages = [f"https://h{i}.example.{'org' if i % 2 else 'com'}/{i}" for i in range(40)]
+    first = spark.createDataFrame([(u,) for u in pages], "url string").orderBy(F.xxhash64("url")).first()["url"]
+    rows = list(enumerate(pages + [first] * 100 + ["https://a.example.net/1"]))
+    rules = [("org", "/", "allow"), ("com", "/", "block")]
+    fitted = []
+    fit = urls.GBTClassifier.fit
+    monkeypatch.setattr(urls.GBTClassifier, "fit", lambda self, data: fitted.append(data.count()) or fit(self, data))
+    assert urls.judge(spark.createDataFrame(rows, "page_id long, url string"), rules).count() == len(rows)
+    assert fitted == [40]
+
+
 def test_every_participant_gets_a_view(spark):
     """A chat made up for the test, with three speakers and an instruction."""
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bo", "Yo"), (1, 3, None, None),

@@ -84,8 +84,10 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, pag
                              "known": by_rule(rules, lambda host, path, verdict: verdict)})
     rows = stored(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(rows))
                   .withColumn("label", (F.col("known") == "block").cast("double")), "urls")
-    sample = (rows.filter("label is not null").orderBy(F.xxhash64("url"), "page_id").limit(SAMPLE)
-              .select("label", "features"))
+    # Each URL counts once, or one with many rows could fill the sample.
+    labelled = rows.filter("label is not null")
+    chosen = labelled.select("url").distinct().orderBy(F.xxhash64("url"), "url").limit(SAMPLE)
+    sample = labelled.join(F.broadcast(chosen), "url").dropDuplicates(["url"]).select("label", "features")
     seen = [r["label"] for r in sample.select("label").distinct().collect()]
     if len(seen) == 2:
         model = GBTClassifier(maxIter=15, maxDepth=4, seed=7).fit(stored(sample, "labelled-urls"))
