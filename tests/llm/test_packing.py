@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +13,13 @@ from tokenizers import Tokenizer
 
 from wakeline.llm import packing
 
-VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+@pytest.fixture(scope="module")
+def whole() -> Tokenizer:
+    """The same vocabulary in another library."""
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @pytest.fixture(scope="module")
@@ -25,21 +32,18 @@ def texts() -> list[tuple[int | None, str | None]]:
     return rows + [(500, None), (501, ""), (502, "lane " * 9000), (502, "again"), (None, "no id"), (503, "x" * 5000)]
 
 
-def test_words_give_the_ids_of_whole_texts(texts, monkeypatch):
-    monkeypatch.setattr(packing, "BLOCK", 50)
-    whole = Tokenizer.from_file(VOCABULARY)
-    words = packing.WordIds(whole.to_str())
+def test_tokens_are_those_of_the_vocabulary(texts, whole):
+    words = packing.encoding(Path(RANKS).read_text())
     for _, text in texts:
         ids = whole.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(words.of(text or ""), "<u4").tolist() == ids
+        assert words.encode_to_numpy(text or "", allowed_special="all").tolist() == ids
 
 
 @pytest.mark.parametrize("most_open", [4096, 5])
-def test_every_id_lies_in_one_sequence(spark, texts, monkeypatch, most_open):
+def test_every_id_lies_in_one_sequence(spark, texts, whole, monkeypatch, most_open):
     monkeypatch.setattr(packing, "MOST_OPEN", most_open)
     docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("length", F.lit("clash")).repartition(2)
-    rows = packing.pack(docs, VOCABULARY, length=256).collect()
-    whole = Tokenizer.from_file(VOCABULARY)
+    rows = packing.pack(docs, RANKS, length=256).collect()
     want = sorted(whole.encode(t or "", add_special_tokens=False).ids + [1] for _, t in texts)
     pieces: dict = {}
     for r in rows:
@@ -66,7 +70,7 @@ def test_every_id_lies_in_one_sequence(spark, texts, monkeypatch, most_open):
 
 
 def test_no_documents(spark):
-    assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), VOCABULARY).count() == 0
+    assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), RANKS).count() == 0
 
 
 def test_a_document_takes_the_level_with_the_smallest_sum_of_squares():

@@ -9,17 +9,18 @@ find a window that they fill up exactly.
 from __future__ import annotations
 
 import os
-import re
+from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from .words import chunks, read
 
@@ -27,42 +28,16 @@ LENGTH = 2048
 END = 1
 MOST_OPEN = 4096
 ID_BYTES = 4
-# What tokenizers count as white space.
-SPACE = "\t-\r \x85\xa0  -     　"
-# No token of a byte-level vocabulary goes on from a word into the space behind it.
-WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-WORD_END = re.compile(f"[^{SPACE}](?=[{SPACE}])")
-BLOCK = 1 << 20
-MOST_WORDS, LONGEST_WORD = 500_000, 40
+# How a text falls into parts before its tokens are looked up, and the marker that is one token.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MARKERS = {"<|endoftext|>": 50256}
 
 
-class WordIds(dict):
-    """Token ids of words with the space before them, as little-endian 32-bit integers.
-
-    Words are tokenised once and remembered: most of a text are words seen before.
-    """
-
-    def __init__(self, tokenizer: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= LONGEST_WORD:
-            if len(self) >= MOST_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def of(self, text: str) -> bytes:
-        """The ids of a text, found block by block so that a long one never lies in memory as single words."""
-        ids, begin = [], 0
-        while begin < len(text):
-            edge = WORD_END.search(text, begin + BLOCK)
-            end = edge.end() if edge else len(text)
-            ids.append(b"".join(map(self.__getitem__, WORD.findall(text, begin, end))))
-            begin = end
-        return b"".join(ids)
+@lru_cache(maxsize=1)
+def encoding(vocabulary: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a rank file: lines of a token in base 64 and its id."""
+    ranks = {b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
+    return tiktoken.Encoding("packing", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=MARKERS)
 
 
 @dataclass(slots=True)
@@ -176,20 +151,19 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END,
          text: str = "text") -> DataFrame:
     """Pack the ids of every text, each followed by the id ``end``, into sequences of ``length`` ids.
 
-    ``tokenizer`` is the path of a byte-level vocabulary file, read where the
-    job starts.  Returns one row per piece of a document: ``start`` (ids of the document
+    ``tokenizer`` is the path of a rank file, read where the job starts.  Returns one row per piece of a document: ``start`` (ids of the document
     before it), ``ids`` (little-endian 32-bit integers), ``doc_tokens`` (all ids of the
     document) and its place, ``sequence_id`` and ``offset``.  Each task packs the rows
     that it reads, so nothing is shuffled.  Its last sequences may be shorter, with a power of two of ids;
     none needs padding.  A null or empty text has only the id ``end``.  Repeated
     rows are packed each; a null id stays null.
     """
-    vocabulary = Path(tokenizer).read_text(encoding="utf-8")
+    vocabulary = Path(tokenizer).read_text(encoding="ascii")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     last = np.array([end], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary)
+        words = encoding(vocabulary)
         first = TaskContext.get().partitionId() << 33
         id_type = pa.null()
 
@@ -198,7 +172,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END,
             for batch, texts in chunks(batches):
                 id_type = batch.schema.field("doc_id").type
                 for key, body in zip(batch.column("doc_id").to_pylist(), texts):
-                    ids = words.of(body.decode(errors="replace")) + last
+                    text = body.decode(errors="replace")
+                    ids = words.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + last
                     yield Piece(key, 0, ids, len(ids) // ID_BYTES)
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
@@ -223,7 +198,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END,
 
 def document_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Where every piece of ``documents`` lies in the packed sequences, with a checksum of its ids."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     packed = pack(read(spark, root, "documents"), tokenizer)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
