@@ -51,11 +51,10 @@ def rows() -> list[tuple]:
     return out + [(None, "en", "empty"), ("", "fr", "s1"), ("alone", "fr", "s2")] + [("wave " * 50, "en", "s1")] * 3
 
 
-@pytest.mark.parametrize("most_terms", [0, divergence.MOST_TERMS])
-def test_both_ways_match_direct_computation(spark, rows, monkeypatch, most_terms):
+def test_matches_direct_computation(spark, rows, monkeypatch):
     monkeypatch.setattr(divergence, "BLOCK_CELLS", 20)
     docs = spark.createDataFrame(rows, "text string, lang string, source string").withColumn("term", F.lit("clash"))
-    got = divergence.source_divergence(docs.repartition(3), 10, 5, most_terms).collect()
+    got = divergence.source_divergence(docs.repartition(3), 10, 5).collect()
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == expected(rows, 10, 5)
 
 

@@ -1,70 +1,70 @@
 """How differently the sources of a language use its words.
 
-A count vectoriser turns every document into a sparse vector over the terms
-that at least ten documents of its language hold.  Vectors are summed by language and source.
+Every document becomes a sparse vector that counts the terms which at least ten
+documents of its language hold.  Vectors are summed by language and source.
 Two sources diverge by (p - q)^2 / (p + q), summed over terms, where p and q
 are their smoothed shares of a term, in billionths.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .words import read
+from .words import chunks, read
 
-NOT_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# No term holds this character, so the last one in a key parts the language from the term.
-MARK = "\x00"
-MOST_TERMS = 1_000_000
+# Letters in lower case and all bytes beyond ASCII stay; the rest parts terms.
+TERM_BYTES = bytes(c if c >= 128 or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
+HELD_TERMS = 500_000
 BLOCK_CELLS = 500_000
 GROUP = ["lang", "source"]
 SHARE = "1 + (cast({n} + 2 as decimal(20,0)) * 1000000000) div greatest({total} + 2 * terms, 1)"
 
 
-def vector_sums(docs: DataFrame, min_docs: int) -> DataFrame:
-    """(lang, source, term, n): the summed count vectors of documents (lang, source, terms).
+def count_vector(text: bytes) -> Counter[bytes]:
+    """How often a text has each of its terms."""
+    return Counter(text.translate(TERM_BYTES).split())
 
-    The vocabulary of all languages lies on Spark's driver and in every task.
-    """
-    keys = F.transform("terms", lambda t: F.concat("lang", F.lit(MARK), t))
-    # One more key, which all documents have, because a vocabulary can't be empty.
-    keyed = docs.select(*GROUP, F.concat(keys, F.array(F.lit(""))).alias("keys"))
-    model = CountVectorizer(inputCol="keys", outputCol="vector", minDF=min_docs, vocabSize=2**31 - 1).fit(keyed)
-    names = docs.sparkSession.createDataFrame(pa.table({
-        "at": pa.array(range(len(model.vocabulary)), pa.int32()), "key": pa.array(model.vocabulary)}))
 
+def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
+    """(lang, source, term, n): the summed count vectors of ``docs`` (lang, source, text).
+
+    A task adds up its documents' vectors before they are shuffled.  The
+    vocabulary stays a table, so it may grow with the corpus; it has
+    the terms that at least ``min_docs`` documents of a language hold.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, n = (batch.column("vector").field(f) for f in ("indices", "values"))
-            row = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(at.offsets.to_numpy())))
-            cells = pa.table({"lang": batch.column("lang").take(row), "source": batch.column("source").take(row),
-                              "at": at.flatten(), "n": n.flatten().cast(pa.int64())})
-            summed = cells.group_by([*GROUP, "at"]).aggregate([("n", "sum")])
-            yield from summed.rename_columns([*GROUP, "at", "n"]).to_batches()
-
-    sums = (model.transform(keyed).select(*GROUP, "vector")
-            .mapInArrow(run, "lang string, source string, at int, n long").groupBy(*GROUP, "at").agg(F.sum("n").alias("n")))
-    return (sums.join(names, "at").filter("key != ''")
-            .select(*GROUP, F.element_at(F.split("key", MARK), -1).alias("term"), "n"))
-
-
-def grouped_sums(docs: DataFrame, min_docs: int) -> DataFrame:
-    """The same as :func:`vector_sums` for a vocabulary of any size, which stays in a table."""
-    def counted(terms: Column, n: int, held: int) -> Column:
-        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(n).alias("n"), F.lit(held).alias("held")))
-
-    cells = docs.select(*GROUP, F.inline(F.concat(counted(F.col("terms"), 1, 0),
-                                                  counted(F.array_distinct("terms"), 0, 1))))
-    cells = cells.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+        sums: dict[tuple, Counter] = defaultdict(Counter)
+        held: dict[tuple, Counter] = defaultdict(Counter)
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            for (lang, source), n in sums.items():
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.repeat(lang, len(n)), "source": pa.repeat(source, len(n)),
+                    "term": pa.array(n, pa.binary()).cast(pa.string()), "n": pa.array(n.values(), pa.int64()),
+                    "held": pa.array(map(held[lang, source].get, n), pa.int64())})
+            sums.clear()
+            held.clear()
+
+        for batch, texts in chunks(batches):
+            for text, *group in zip(texts, *[batch.column(c).to_pylist() for c in GROUP]):
+                vector = count_vector(text)
+                sums[*group].update(vector)
+                held[*group].update(vector.keys())
+            if sum(map(len, sums.values())) > HELD_TERMS:
+                yield from summed()
+        yield from summed()
+
+    # Dealt by language and term, so that both steps below find their rows together.
+    parts = docs.mapInArrow(run, "lang string, source string, term string, n long, held long").repartition("lang", "term")
+    cells = parts.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
     held = F.sum("held").over(Window.partitionBy("lang", "term"))
     return cells.withColumn("held", held).filter(F.col("held") >= min_docs).select(*GROUP, "term", "n")
 
@@ -100,26 +100,20 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "item": names.take(pa.array(others)), "value": value[others]})
 
 
-def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, most_terms: int = MOST_TERMS,
-                      text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, text: str = "text",
+                      lang: str = "lang", source: str = "source") -> DataFrame:
     """Compare the words of all sources of a language with each other, and with the language.
 
-    Returns ``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank``.  Part ``pair`` has
-    every other source of the language, the most different first; part ``term`` the ``top`` terms that the source uses
-    more than the language does.  Equals go by name.  All counts are exact.  A missing text, language or
-    source counts as an empty one.  Sources without terms are compared, too; where no term is
-    in ``min_docs`` documents, all differences are 0.  More than ``most_terms`` different terms
-    are counted in a table instead of vectors, with the same result.
+    Returns ``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank``.  Part ``pair`` has every
+    other source of the language, the most different first; part ``term`` the ``top`` terms that the
+    source uses more than the language does.  Equals go by name.  All counts are exact.  A missing text,
+    language or source counts as an empty one.  Sources without terms are compared, too; where no
+    term is in ``min_docs`` documents, all differences are 0.
     """
-    body, lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (text, lang, source))
-    terms = F.array_remove(F.split(F.translate(body, CAPITALS, CAPITALS.lower()), NOT_TERM), "")
-    given = docs.select(lang.alias("lang"), source.alias("source"), terms.alias("terms"))
-    groups = stored(given.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_docs")), "sources")
-    n_docs = groups.agg(F.sum("n_docs")).first()[0] or 0
-    different = given.select("lang", F.explode("terms").alias("term")).agg(
-        F.approx_count_distinct(F.xxhash64("lang", "term"))).first()[0]
-    count = vector_sums if different <= most_terms and n_docs >= min_docs else grouped_sums
-    cells = stored(count(given, min_docs), "term-counts")
+    given = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
+                          for name, c in (("lang", lang), ("source", source), ("text", text))])
+    groups = given.select(*GROUP).distinct()
+    cells = stored(term_counts(given, min_docs), "term-counts")
 
     langs = cells.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
     totals = cells.groupBy(*GROUP).agg(F.sum("n").alias("total"))
