@@ -34,11 +34,11 @@ def count_vector(text: bytes) -> Counter[bytes]:
 
 
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
-    """(lang, source, term, n): the summed count vectors of ``docs`` (lang, source, text).
+    """(lang, source, term, n, in_lang): the summed count vectors of ``docs`` (lang, source, text).
 
-    A task adds up its documents' vectors before they are shuffled.  The
-    vocabulary stays a table, so it may grow with the corpus; it has
-    the terms that at least ``min_docs`` documents of a language hold.
+    ``in_lang`` is the sum over all sources of the language.  A task adds up its
+    documents' vectors before they are shuffled.  The vocabulary stays a table, so it may grow with
+    the corpus; it has the terms that at least ``min_docs`` documents of a language hold.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple, Counter] = defaultdict(Counter)
@@ -65,8 +65,9 @@ def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     # Dealt by language and term, so that both steps below find their rows together.
     parts = docs.mapInArrow(run, "lang string, source string, term string, n long, held long").repartition("lang", "term")
     cells = parts.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
-    held = F.sum("held").over(Window.partitionBy("lang", "term"))
-    return cells.withColumn("held", held).filter(F.col("held") >= min_docs).select(*GROUP, "term", "n")
+    term = Window.partitionBy("lang", "term")
+    cells = cells.select(*GROUP, "term", "n", F.sum("n").over(term).alias("in_lang"), F.sum("held").over(term).alias("held"))
+    return cells.filter(F.col("held") >= min_docs).drop("held")
 
 
 def _differ(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -120,8 +121,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, text:
     groups = stored(groups.join(langs, "lang", "left").join(totals, GROUP, "left")
                     .select(*GROUP, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("terms", "lang_total", "total")]),
                     "source-totals")
-    in_lang = F.sum("n").over(Window.partitionBy("lang", "term"))
-    shares = (cells.withColumn("in_lang", in_lang).join(groups, GROUP)
+    shares = (cells.join(groups, GROUP)
               .select(*GROUP, "term", F.expr(SHARE.format(n="n", total="total")).alias("share"),
                       F.expr(SHARE.format(n="in_lang", total="lang_total")).alias("usual")))
 
