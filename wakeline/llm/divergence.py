@@ -22,7 +22,7 @@ from .words import chunks, read
 
 # Letters in lower case and all bytes beyond ASCII stay; the rest parts terms.
 TERM_BYTES = bytes(c if c >= 128 or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
-HELD_TERMS = 500_000
+HELD_TERMS = 1_000_000
 BLOCK_CELLS = 500_000
 GROUP = ["lang", "source"]
 SHARE = "1 + (cast({n} + 2 as decimal(20,0)) * 1000000000) div greatest({total} + 2 * terms, 1)"
