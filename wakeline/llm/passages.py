@@ -111,13 +111,12 @@ def _edge_windows(docs: DataFrame) -> DataFrame:
 def repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): for each document with repeats, the (at, n) of windows seen earlier.
 
-    ``docs`` has doc_id and text.  ``n`` consecutive windows from word ``at`` on
+    ``docs`` has a doc_id of its own for each text.  ``n`` consecutive windows from word ``at`` on
     also start in a document of smaller id, or earlier in the same one.
     """
-    named = docs.filter(F.col("doc_id").isNotNull())
     place = Window.partitionBy("seed", "block").orderBy("doc_id", "at")
     ends = Window.partitionBy("seed")
-    met = blocks(named)
+    met = blocks(docs)
     seen = met.filter("seed is not null").select(
         "doc_id", "at", "n", (F.rank().over(place) > 1).alias("earlier"),
         (F.min("block").over(ends) != F.max("block").over(ends)).alias("edge"))
@@ -141,10 +140,22 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     word spans, end exclusive) and ``text`` (kept words joined by one space).
     Earlier means in a document of smaller id, or before in the same one; all
     windows are judged on the input.  A null text has no words.  Rows that
-    repeat an id and text are one document; a row without id stays whole.
+    share an id come in the order of their texts; a row without id stays whole.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    found = repeats(rows).withColumnRenamed("doc_id", "of")
+    named = rows.filter(F.col("doc_id").isNotNull())
+    if named.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return _without(rows, repeats(named))
+    # Give every row an id of its own that keeps their order.
+    own = stored(rows.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text").select(
+        F.monotonically_increasing_id().alias("doc_id"), "text", F.col("doc_id").alias("given")), "own-ids")
+    kept = _without(own.select("doc_id", "text"), repeats(own.filter("given is not null")))
+    return kept.join(own.select("doc_id", "given"), "doc_id").withColumn("doc_id", F.col("given")).drop("given")
+
+
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` without the spans ``found`` in them (see :func:`drop_repeats`)."""
+    found = found.withColumnRenamed("doc_id", "of")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):

@@ -13,7 +13,6 @@ the band of its language.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,9 @@ CHAR_BITS = 21
 COUNTED, FREQUENT = 1_000_000, 4_000_000
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
+# A language with less than this share of all text is modelled together with the others like it.
+LEAST_SHARE = 1 / 64
+SMALL = "\x00small"
 # A band reaches this many interquartile ranges below and above its language's median.
 BAND_BELOW, BAND_ABOVE = 8.0, 3.0
 # The interquartile range counts as this at least, so that texts of one kind don't leave a band without width.
@@ -131,13 +133,19 @@ def train(counts: DataFrame) -> DataFrame:
     """(gram, n, value) for every trigram of :func:`count_trigrams`.
 
     ``value`` is the log10 probability of its last character after the first
-    two, under the even mixture of all languages' models.
+    two, under the even mixture of all languages' models, of which there are 65 at most.
     """
     last, pair = F.lit((1 << CHAR_BITS) - 1), F.lit((1 << 2 * CHAR_BITS) - 1)
     counts = stored(counts.withColumns({
         "before": F.shiftright("gram", CHAR_BITS), "pair": F.col("gram").bitwiseAND(pair),
         "middle": F.shiftright(F.col("gram").bitwiseAND(pair), CHAR_BITS),
         "last": F.col("gram").bitwiseAND(last)}), "trigrams")
+    sizes = stored(counts.groupBy("lang").agg(F.sum("n").alias("size")), "languages")
+    small = sizes.filter(F.col("size") < LEAST_SHARE * (sizes.agg(F.sum("size")).first()[0] or 0))
+    if small.count() > 1:
+        pooled = counts.join(small.select("lang", F.lit(SMALL).alias("pool")), "lang", "left")
+        counts = stored(pooled.groupBy(F.coalesce("pool", "lang").alias("lang"), *[c for c in counts.columns if c not in (
+            "lang", "n", "texts")]).agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")), "trigrams")
     # What the other texts hold, for a text with an average share of the trigram.
     others = counts.withColumn("n", F.expr("n * (texts - 1) div texts")).filter("n > 0")
     pairs = others.groupBy("lang", "middle", "last", "pair").agg(F.count(F.lit(1)).alias("n"))
@@ -261,23 +269,22 @@ def quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     judged = scored.withColumn("base_failed", failed)
     distinct = judged.filter(~F.col("base_failed")).groupBy("lang", "likeness").agg(F.min("log_ppl").alias("log_ppl"))
-    bands = (distinct.groupBy("lang")
-             .agg(F.percentile_approx("log_ppl", [0.25, 0.5, 0.75], 1000).alias("q")).collect())
-    return _apply_bands(judged, {r["lang"]: r["q"] for r in bands})
+    bands = distinct.groupBy(F.col("lang").alias("of")).agg(
+        F.percentile_approx("log_ppl", [0.25, 0.5, 0.75], 1000).alias("q"))
+    return _apply_bands(judged, stored(bands, "bands"))
 
 
-def _apply_bands(judged: DataFrame, quartiles: dict[str, list[float]]) -> DataFrame:
-    """Mark documents whose perplexity is far from their language's median."""
-    def by_lang(value) -> F.Column:
-        return reduce(lambda rest, x: F.when(F.col("lang") == x[0], F.lit(float(value(x[1]))))
-                      .otherwise(rest), quartiles.items(), F.lit(None).cast("double"))
+def _apply_bands(judged: DataFrame, bands: DataFrame) -> DataFrame:
+    """Mark documents whose perplexity is far from their language's median.
 
+    ``bands`` has the quartiles ``q`` of each language ``of`` which any document is measured by.
+    """
     short = F.sqrt(F.greatest(F.lit(1.0), FULL_LENGTH / F.greatest(F.col("length"), F.lit(1))))
-    room = short * by_lang(lambda q: max(q[2] - q[0], LEAST_RANGE))
-    banded = judged.withColumns({"lower": by_lang(lambda q: q[1]) - BAND_BELOW * room,
-                                 "upper": by_lang(lambda q: q[1]) + BAND_ABOVE * room})
+    middle, room = F.col("q")[1], short * F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(LEAST_RANGE))
+    banded = judged.join(bands, judged["lang"] == bands["of"], "left").withColumns(
+        {"lower": middle - BAND_BELOW * room, "upper": middle + BAND_ABOVE * room})
     inside = F.coalesce(F.col("log_ppl").between(F.col("lower"), F.col("upper")), F.lit(True))
-    return banded.withColumn("kept", ~F.col("base_failed") & inside).drop("length", "likeness")
+    return banded.withColumn("kept", ~F.col("base_failed") & inside).drop("length", "likeness", "of", "q")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

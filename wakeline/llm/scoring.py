@@ -182,7 +182,7 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
     parcels = 1 + size // PARCEL_BYTES
     bits = (size // (6 * BUCKET_TOKENS)).bit_length()
     texts = docs.select(
-        F.pmod(F.xxhash64(doc_id), F.lit(parcels)).alias("parcel"), F.col(doc_id).alias("doc_id"),
+        F.pmod(F.xxhash64(doc_id, text), F.lit(parcels)).alias("parcel"), F.col(doc_id).alias("doc_id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).cast("string").alias("text"))
     partial = stored(_traverse(texts, _answers(_requests(texts, bits)), bits), "scores")
 
@@ -190,7 +190,7 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
     learned = partial.filter("types is not null").agg(F.sum("types").alias("types"), *sums).first()
     texts_only = partial.filter("types is null")
     train = texts_only.filter(~F.col("held_out")).agg(F.sum("n_tokens")).first()[0] or 0
-    floor = float(np.log10(train + 0.5 * ((learned["types"] or 0) + 1))) if train else 0.0
+    floor = float(np.log10(train + 0.5 * ((learned["types"] or 0) + 1)))
     result = F.col("arcs") + F.col("root") - F.col("n_root") * floor
     for k in range(CLASSES):
         failed, taken = (learned[f"{c}{k}"] or 0 for c in ("failed", "taken"))

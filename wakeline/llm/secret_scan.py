@@ -8,6 +8,8 @@ reported as secrets, too, if only one owner has them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +27,21 @@ TOKEN = ("token", "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-
 MANY_REPOSITORIES = 20
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string, hash: bigint>>"
 MARK = "\x01"
+# An even number, so that every block begins outside a match.
+BLOCK_PARTS = 256
 
 
 def spans(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """Array of (start, rank, end, kind, hash) for the matches whose value is long enough.
 
     Positions are code points, end exclusive.  ``hash`` stands for the value.
+    The parts of a text are read in blocks, because an array that grows is copied at every step.
     """
     # No pattern matches the mark or what replaces it, so both leave the matches as they are.
     clean = F.replace(text, F.lit(MARK), F.lit("\x02"))
     parts = F.split(F.regexp_replace(clean, pattern, f"{MARK}$0{MARK}"), MARK)
     value = (lambda m: F.regexp_extract(m, pattern, group)) if group else (lambda m: m)
+    nothing = F.from_json(F.lit("[]"), SPANS)
 
     def step(state: Column, part: Column) -> Column:
         end = state["at"] + F.length(part)
@@ -46,9 +52,25 @@ def spans(text: Column, rank: int, kind: str, pattern: str, group: int, least: i
                         F.when(keep, F.concat(state["found"], F.array(one)))
                         .otherwise(state["found"]).alias("found"))
 
-    nothing = F.from_json(F.lit("[]"), SPANS)
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), nothing.alias("found"))
-    return F.aggregate(parts, start, step, lambda state: state["found"])
+    def in_block(block: Column, begin: Column) -> Column:
+        start = F.struct(begin.alias("at"), F.lit(False).alias("inside"), nothing.alias("found"))
+        return F.aggregate(block, start, step, lambda state: state["found"])
+
+    def in_blocks(blocks: Column) -> Column:
+        begins = F.aggregate(blocks, F.array(F.lit(0)), lambda seen, block: F.concat(
+            seen, F.array(F.element_at(seen, -1) + F.length(F.array_join(block, "")))))
+        return F.flatten(F.zip_with(blocks, F.slice(begins, 1, F.size(blocks)), in_block))
+
+    def cut(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK_PARTS)),
+                           lambda i: F.slice(parts, i, F.lit(BLOCK_PARTS)))
+
+    return _once(_once(parts, cut), in_blocks)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def listed(found: Column) -> Column:
@@ -66,7 +88,7 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository
     one owner has, and that several have.  A value in ``MANY_REPOSITORIES`` repositories
     counts as copied even at one owner.  ``repository`` and ``owner`` are the columns that say where
     a text comes from; null is an owner of its own.  A null text has no spans.  Rows that
-    repeat an id share their added spans.
+    repeat an id, or have none, are judged each.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(repository).cast("string").alias("repository"),
@@ -75,19 +97,19 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository
                           F.concat(*[spans(F.col("body"), i, *k) for i, k in enumerate(BASE_KINDS)]).alias("base"),
                           spans(F.col("body"), len(BASE_KINDS), *TOKEN).alias("tokens"))
     apart = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    scanned = stored(scanned.withColumn("tokens", apart), "secrets")
+    scanned = stored(scanned.withColumns({"tokens": apart, "row": F.monotonically_increasing_id()}), "secrets")
 
-    values = scanned.select("doc_id", "repository", "owner", F.explode(F.concat("base", "tokens")).alias("s"),
+    values = scanned.select("row", "repository", "owner", F.explode(F.concat("base", "tokens")).alias("s"),
                             F.col("s.hash").alias("hash"))
     spread = values.groupBy("hash").agg(F.count_distinct("owner").alias("owners"),
                                         F.count_distinct("repository").alias("repositories"))
     live = (F.col("owners") == 1) & (F.col("repositories") < MANY_REPOSITORIES)
     judged = values.join(spread.withColumn("live", live), "hash")
-    by_doc = judged.groupBy(F.col("doc_id").alias("of")).agg(
+    by_row = judged.groupBy("row").agg(
         F.collect_set(F.when(F.col("live") & (F.col("s.kind") == TOKEN[0]), F.col("s"))).alias("added"),
         F.count_distinct(F.when(F.col("live"), F.col("hash"))).alias("n_live"),
         F.count_distinct(F.when(~F.col("live"), F.col("hash"))).alias("n_copied"))
-    return scanned.join(by_doc, F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
+    return scanned.join(by_row, "row", "left").select(
         "doc_id", "base", F.coalesce("added", F.slice("tokens", 1, 0)).alias("added"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"))
 
