@@ -18,22 +18,26 @@ from wakeline.llm.words import read
 from wakeline.session import stored
 
 
+# A name that no table of documents uses itself.
+ROW = "pipeline_row_number"
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """Store ``docs`` with a number for each row, ``row_number``, which finds it again whatever its id is."""
-    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    """Store ``docs`` with a number for each row, ``ROW``, which finds it again whatever its id is."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     rows = numbered(docs)
-    kept = quality.quality(rows, "row_number").filter("kept").select(F.col("doc_id").alias("row_number"))
-    return rows.join(kept, "row_number", "left_semi").drop("row_number")
+    kept = quality.quality(rows, ROW).filter("kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take out lines that an earlier document holds, and documents that lose all their words."""
     kept = lines.dedup_lines(docs, carry=True)
-    kept = kept.filter("n_dropped = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
+    kept = kept.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     n_chars = F.when(F.col("n_dropped") == 0, F.col("carried.n_chars")).otherwise(F.length("text")).cast("long")
     own = {"text": F.col("text"), "n_chars": n_chars}
     return kept.select(*[own.get(c, F.col(f"carried.{c}")).alias(c) for c in docs.columns])
@@ -46,21 +50,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     rows that share an id, the first that would stay does.
     """
     rows = numbered(docs)
-    groups = simhash.near_duplicates(rows, "row_number").select(F.col("doc_id").alias("row_number"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_number")
-    first = (rows.select("doc_id", "row_number").join(groups, "row_number")
+    groups = simhash.near_duplicates(rows, ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW)
+    first = (rows.select("doc_id", ROW).join(groups, ROW)
              .groupBy("component_id").agg(F.min(order).alias("first")).select("first.*"))
-    kept = (first.groupBy("doc_id", F.when(F.col("nameless"), F.col("row_number")).alias("own"))
-            .agg(F.min("row_number").alias("row_number")).select("row_number"))
-    return rows.join(kept, "row_number", "left_semi").drop("row_number")
+    kept = (first.groupBy("doc_id", F.when(F.col("nameless"), F.col(ROW)).alias("own"))
+            .agg(F.min(ROW).alias(ROW)).select(ROW))
+    return rows.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``."""
     rows = numbered(docs)
-    found = decontamination.find_items(rows, read(spark, root, "benchmark"), "row_number")
-    leaks = stored(found.select(F.col("doc_id").alias("row_number")).distinct(), "leaks")
-    return rows.join(leaks, "row_number", "left_anti").drop("row_number")
+    found = decontamination.find_items(rows, read(spark, root, "benchmark"), ROW)
+    leaks = stored(found.select(F.col("doc_id").alias(ROW)).distinct(), "leaks")
+    return rows.join(leaks, ROW, "left_anti").drop(ROW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
