@@ -169,13 +169,38 @@ def test_style_clusters_cover_every_racer(spark, sf001):
 
 
 def test_value_bets_follow_the_staking_rule(spark, sf01):
-    got = models.value_bet_selection(spark, sf01).toPandas()
-    assert len(got) > 0
-    assert (got["expected_value"] > 1.05).all()
-    assert (got["stake_yen"] % 100 == 0).all() and (got["stake_yen"] > 0).all()
-    kelly = (got["win_prob"] * got["odds"] - 1) / (got["odds"] - 1) * 0.5
-    assert (got["stake_yen"] <= np.floor(kelly * 10_000 / 100) * 100 + 1e-9).all()
-    assert (got["return_yen"] >= 0).all()
+    got = models.value_bet_selection(spark, sf01, min_edge=0.0).toPandas()
+    assert len(got) > 0 and (got["return_yen"] >= 0).all()
+    assert np.allclose(got["expected_value"], got["win_prob"] * got["odds"]) and (got["expected_value"] > 1).all()
+    several = 0
+    for _, race in got.groupby(["race_date", "venue_id", "race_no"]):
+        # Bets too small for a ticket are not listed but take part in the staking, so only full races are compared.
+        left = (1 - race["win_prob"].sum()) / (1 - (1 / race["odds"]).sum())
+        want = np.floor((race["win_prob"] - left / race["odds"]) * 0.5 * 10_000 / 100) * 100
+        several += len(race) > 1 and np.array_equal(race["stake_yen"], want)
+    assert several > 10
+
+
+def test_results_of_held_out_races_never_change_the_bets(spark, sf01, tmp_path):
+    """The feeds with made-up results for later races: absent boats and other winners."""
+    from pathlib import Path
+
+    from pyspark.sql import functions as F
+
+    from wakeline.plans.base import RaceData
+
+    for feed in Path(sf01).glob("*.parquet"):
+        if feed.stem != "race_results":
+            (tmp_path / feed.name).symlink_to(feed)
+    d = RaceData(spark, sf01)
+    later = F.col("race_date") >= F.lit(models.test_cutoff(d))
+    codes = F.array(*[F.lit(c) for c in ("K0", "K1", "01", "02", "F", "S1")])
+    changed = d.raw("race_results").withColumn("finish", F.when(later, F.get(codes, F.pmod(F.hash("racer_id"), F.lit(6))))
+                                               .otherwise(F.col("finish")))
+    changed.write.parquet(str(tmp_path / "race_results.parquet"))
+    before, after = (models.value_bet_selection(spark, root).drop("return_yen").toPandas().sort_values(
+        ["race_date", "venue_id", "race_no", "lane"]).reset_index(drop=True) for root in (sf01, str(tmp_path)))
+    pd.testing.assert_frame_equal(before, after, rtol=1e-6)
 
 
 def test_motor_effect_finds_a_planted_motor(spark):

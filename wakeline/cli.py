@@ -20,13 +20,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from .plans import (betting, facts, form, lanes, loading, meetings, models, odds, payouts, quality, racers,
-                    ratings, reports)
+from .plans import (betting, dossiers, facts, field, form, lanes, loading, meetings, models, network, odds, parts,
+                    payouts, quality, racers, ratings, reports, shifts)
 from .session import build_session
 from .streaming import jobs as streaming_jobs
+from .streaming import live
 
-MODULES = [loading, payouts, reports, facts, odds, betting, form, lanes, racers, meetings, quality,
-           ratings, models, streaming_jobs]
+MODULES = [loading, payouts, reports, facts, dossiers, odds, shifts, betting, form, parts, lanes, racers, field,
+           network, meetings, quality, ratings, models, streaming_jobs, live]
 
 
 def _is_job(fn) -> bool:

@@ -13,7 +13,7 @@ from .base import RK, RLK, RaceData
 MOTOR = ["venue_id", "year", "motor_no"]
 
 
-def _cards(d: RaceData) -> DataFrame:
+def programmed_boats(d: RaceData) -> DataFrame:
     """Racer and motor of each race and lane, from the latest card line."""
     return latest_by(d.raw("card_entries"), RLK, ["fetched_at", "racer_id", "motor_no"], ["racer_id", "motor_no"])
 
@@ -33,7 +33,7 @@ def race_form_guide(spark: SparkSession, root: str) -> DataFrame:
     share one shuffle.
     """
     d = RaceData(spark, root)
-    cards = _cards(d)
+    cards = programmed_boats(d)
     starts = _motor_starts(d, cards).withColumn("start", F.lit(1))
     rows = (starts.unionByName(cards, allowMissingColumns=True)
                   .withColumn("day", F.unix_date("race_date")).withColumn("year", F.year("race_date")))
@@ -98,7 +98,7 @@ def parts_replacement_effect(spark: SparkSession, root: str, days: int = 30) ->
     replacement is joined with its motor's starts.
     """
     d = RaceData(spark, root)
-    cards = _cards(d)
+    cards = programmed_boats(d)
     replaced = (replaced_parts(d.raw("exhibitions")).join(cards.select(*RLK, "motor_no"), RLK)
                 .filter("motor_no is not null"))
     starts = _motor_starts(d, cards).filter("motor_no is not null").withColumn("start", F.lit(1))

@@ -54,12 +54,19 @@ def test_cutoff(d: RaceData, test_share: float = 0.2):
     return dates.orderBy(F.col("race_date").desc()).limit(k).agg(F.min("race_date")).first()[0]
 
 
-def boat_features(d: RaceData, cutoff) -> DataFrame:
-    """One row per start (result not K0/K1) with pre-race features, label and split."""
+def boat_features(d: RaceData, cutoff, programmed: DataFrame | None = None) -> DataFrame:
+    """One row per start (result not K0/K1) with pre-race features, label and split.
+
+    ``programmed`` (race and lane) names the boats of the test races instead, where
+    their results must not be known; they have no label.
+    """
     res = (d.results().filter(R.is_start())
              .select(*RLK, "racer_id", R.is_win().cast("int").alias("label"))
              .groupBy(*RLK).agg(F.max("label").alias("label")))
     res = res.withColumn("is_test", F.col("race_date") >= F.lit(cutoff))
+    if programmed is not None:
+        later = programmed.filter(F.col("race_date") >= F.lit(cutoff)).withColumn("is_test", F.lit(True))
+        res = res.filter(~F.col("is_test")).unionByName(later, allowMissingColumns=True)
     # Market: as-of-deadline win odds -> implied probabilities within the race.
     win = (asof_deadline_odds(d, ["win"]).filter(F.col("odds") > 0)
            .select(*RK, F.col("combination").try_cast("int").alias("lane"),
@@ -95,13 +102,13 @@ def boat_features(d: RaceData, cutoff) -> DataFrame:
                .select(*RLK, "label", "is_test", *FEATURES))
 
 
-def _fit_and_score(d: RaceData) -> DataFrame:
+def _fit_and_score(d: RaceData, programmed: DataFrame | None = None) -> DataFrame:
     ensure_checkpoint_dir(d.spark)
     cutoff = test_cutoff(d)
     if cutoff is None:
         return d.spark.createDataFrame(
             [], "race_date date, venue_id int, race_no int, lane int, win_prob double")
-    feats = boat_features(d, cutoff).transform(materialize)
+    feats = boat_features(d, cutoff, programmed).transform(materialize)
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features")
     data = vec.transform(feats)
     train = data.filter(~F.col("is_test"))
@@ -255,23 +262,28 @@ def value_bet_selection(spark: SparkSession, root: str, bankroll_yen: int = 10_0
                         kelly_fraction: float = 0.5, min_edge: float = 0.05) -> DataFrame:
     """Win bets and stakes for held-out races from model probabilities and deadline odds.
 
-    A lane is bet when p * odds exceeds 1 + ``min_edge``; its stake is the
-    fractional Kelly share of a per-race bankroll, (p * odds - 1) / (odds - 1)
-    times ``kelly_fraction``, in whole 100-yen units.  Each bet's return
-    comes from the published win payout; the stake on a boat that started
-    early or late, or not at all, is refunded.
+    The boats are those of the programme that have odds at the deadline, so
+    results of these races decide returns, never bets.  A lane is bet when p * odds
+    exceeds 1 + ``min_edge``.  Only one boat of a race can win, so its bets are staked together:
+    each gets the share p - r / odds of a per-race bankroll, the Kelly stake for outcomes
+    that exclude each other, times ``kelly_fraction``, in whole 100-yen units.  r is
+    what the race leaves per yen if no bet wins: (1 - sum of p) / (1 - sum of 1 / odds).
+    Each bet's return comes from the published win payout; the stake on a boat that
+    started early or late, or not at all, is refunded.
     """
     d = RaceData(spark, root)
-    probs = _fit_and_score(d)
     odds = (asof_deadline_odds(d, ["win"]).filter(F.col("odds") > 1)
             .select(*RK, F.col("combination").try_cast("int").alias("lane"), "odds"))
-    j = probs.join(odds, RLK)
-    ev = F.col("win_prob") * F.col("odds")
-    kelly = (ev - 1) / (F.col("odds") - 1) * kelly_fraction
+    offered = d.entries().select(*RLK).join(odds, RLK)
+    bets = (_fit_and_score(d, offered.select(*RLK)).join(offered, RLK)
+            .withColumn("expected_value", F.col("win_prob") * F.col("odds"))
+            .filter(F.col("expected_value") > 1 + min_edge))
+    race = Window.partitionBy(*RK)
+    lost, covered = 1 - F.sum("win_prob").over(race), 1 - F.sum(1 / F.col("odds")).over(race)
+    left = F.when(covered > 0, F.greatest(lost, F.lit(0.0)) / covered).otherwise(0.0)
+    kelly = (F.col("win_prob") - left / F.col("odds")) * kelly_fraction
     stake = F.floor(kelly * bankroll_yen / 100) * 100
-    bets = (j.withColumn("expected_value", ev)
-             .withColumn("stake_yen", stake.cast("long"))
-             .filter((F.col("expected_value") > 1 + min_edge) & (F.col("stake_yen") > 0)))
+    bets = bets.withColumn("stake_yen", stake.cast("long")).filter("stake_yen > 0")
     pays = (d.payouts().filter(F.col("bet_type") == "win")
               .select(*RK, F.col("combination").try_cast("int").alias("lane"), "payout_yen")
               .groupBy(*RLK).agg(F.max("payout_yen").alias("__pay")))
