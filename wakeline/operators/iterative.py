@@ -134,7 +134,7 @@ LEDGER_SCHEMA = ("racer_id long, rating_before double, rating_after double, race
 _DAY_SCHEMA = LEDGER_SCHEMA.removesuffix(", race_date date")
 
 
-def _stored_date(spark: SparkSession, ratings: str) -> dt.date | None:
+def stored_date(spark: SparkSession, ratings: str) -> dt.date | None:
     """The last date whose ratings are stored under ``ratings``."""
     if not table_exists(spark, ratings):
         return None
@@ -159,7 +159,7 @@ def extend_elo_ledger(participants: DataFrame, folder: str, k: float = 32.0, bas
     """
     spark = participants.sparkSession
     ledger, ratings = f"{folder}/ledger", f"{folder}/ratings"
-    done = _stored_date(spark, ratings)
+    done = stored_date(spark, ratings)
     new = participants if done is None else participants.filter(F.col("race_date") > F.lit(done))
     # Dates on which some racer appears at two venues run as one group.
     per_racer = new.groupBy("race_date", "racer_id").agg(F.count_distinct("venue_id").alias("venues"))

@@ -34,7 +34,8 @@ def touched_partitions(stored: DataFrame, batch: DataFrame,
     scan: only those partitions' files are opened.
     """
     values = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    return stored.filter(F.col(partition_col).isin(values))
+    touched = F.col(partition_col).isin([v for v in values if v is not None])
+    return stored.filter(touched | F.col(partition_col).isNull() if None in values else touched)
 
 
 def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame,

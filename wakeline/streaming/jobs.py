@@ -15,13 +15,15 @@ results are merged into the touched partitions only.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import racing as R
-from ..session import ensure_checkpoint_dir, materialize, work_dir
+from ..operators.core import latest_by
+from ..session import ensure_checkpoint_dir, work_dir
 from ..sources import RACE_KEY, read_stream
 from ..sources.upsert import table_exists, touched_partitions, upsert_partitions
 
@@ -57,16 +59,29 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return query
 
 
+def polled_between(batch: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """First and last poll time of a batch of odds rows."""
+    return tuple(batch.agg(F.min("taken_at"), F.max("taken_at")).first())
+
+
+def polled_at(moment: dt.datetime | None) -> Column:
+    """A poll time as a literal without time zone, whatever the session's is."""
+    return F.lit(None if moment is None else moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def append_new_rows(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Append the batch's rows that are not already stored.
+    """Append the batch's odds rows that are not already stored.
 
-    Stored rows are read only for the race dates in the batch, and compared with null-safe set
+    A repeated row was taken at the same time.  So stored rows are read only for the
+    race dates and the span of poll times in the batch.  They are compared with null-safe set
     difference, so rows differing only in a null column stay apart and a
     replayed batch appends nothing.
     """
     rows = batch.distinct()
     if table_exists(spark, path):
+        first, last = polled_between(batch)
         stored = touched_partitions(spark.read.parquet(path).select(*rows.columns), batch)
+        stored = stored.filter(F.col("taken_at").between(polled_at(first), polled_at(last)))
         rows = rows.subtract(stored)
     rows.write.mode("append").partitionBy("race_date").parquet(path)
 
@@ -327,20 +342,23 @@ def _window_counts(rows: DataFrame) -> DataFrame:
 
 
 def count_windows_batch(spark: SparkSession, batch: DataFrame, paths: StreamPaths) -> None:
-    """Record the batch's new rows, then recount the windows of the dates it touched.
+    """Record the batch's new rows, then recount the windows it touched.
 
-    Counts are rebuilt from the stored distinct rows of those dates and the
-    dates' partitions are overwritten, so a replayed batch recomputes the
-    same numbers.
+    Counts are rebuilt from the stored distinct rows, so a replayed batch
+    recomputes the same numbers.  A window's rows only grow in number, so the greater
+    count of a window is the later one.
     """
     ensure_checkpoint_dir(spark)
     append_new_rows(spark, batch, paths.seen)
-    if not table_exists(spark, paths.seen):    # no batch has had a row yet
+    first, last = polled_between(batch)
+    if first is None:    # the batch has no row
         return
+    size = dt.timedelta(minutes=WINDOW_MINUTES)
     seen = touched_partitions(spark.read.parquet(paths.seen), batch)
-    counts = _window_counts(seen).transform(materialize)
-    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("race_date").parquet(paths.table))
+    # Whole windows, and parts of others at both ends, whose lower counts lose against stored ones.
+    near = seen.filter(F.col("taken_at").between(polled_at(first - size), polled_at(last + size)))
+    upsert_partitions(spark, paths.table, _window_counts(near), lambda counts: latest_by(
+        counts, ["race_date", "venue_id", "window_start"], [F.col("rows") + F.col("dropped")]))
 
 
 def read_windows(spark: SparkSession, table: str) -> DataFrame:
