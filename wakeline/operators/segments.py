@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
+
+# Tasks run functions of this module; ship them along, so that executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Costs that differ by less are equal; then the fewest cuts win.
 EQUAL = 1e-9

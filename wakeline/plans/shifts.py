@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from ..operators.core import latest_by
 from ..operators.segments import steady_stretches
 from .base import RK, RaceData
 
+# Tasks run functions of this module; ship them along, so that executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SERIES = RK + ["bet_type", "combination"]
 PENALTY = 0.1
 ROWS = 2048
