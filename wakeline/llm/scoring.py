@@ -1,16 +1,16 @@
 """Language-model scoring with a weighted backoff automaton.
 
 The states of the automaton are the words of the training texts, plus a root.
-From a word's state an arc leads over every word that followed it in training,
-weighted by how often it did; a failure arc leads to the root for everything
-else, and the root has an arc for every word.  Reading a text from left to right
-moves from state to state and adds up the weights.
+From a word's state an arc leads over every word that followed it in training;
+a failure arc leads to the root for everything else, and the root has an arc for
+every word.  Reading a text from left to right moves from state to state and adds
+up the weights.  An arc's probability includes that of failing and meeting the same word
+at the root, so the probabilities of all words add up to one in every state.
 
 The automaton of a large corpus fits no single machine, so no one ever holds it:
 texts are grouped into parcels of about 16 MB, a parcel asks for the counts of just the
-n-grams it contains, and these requests are also what the counts are made of.  The weights that
-depend on the whole corpus are sums, so they are applied when all parcels are
-through.
+n-grams it contains, and these requests are also what the counts are made of.  All parcels
+first add up what the failure weights are learned from, then each reads its texts.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ END = np.uint64(0x9E3779B97F4A7C15)
 
 REQUEST = "ngram int, bucket long, parcel long, grams binary, counts binary"
 ANSWER = "parcel long, ngram int, bucket long, counts binary"
-PARTIAL = ("doc_id {kind}, held_out boolean, n_tokens long, n_known long, known double, arcs double, "
-           "root double, n_root long, taken array<long>, failed array<long>, types long")
+LEARNED = "taken array<long>, failed array<long>, tokens long, types long"
+SCORES = "doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 class _Parcel:
@@ -101,67 +101,57 @@ def _answers(requests: DataFrame) -> DataFrame:
     return requests.groupBy("ngram", "bucket").applyInArrow(run, ANSWER)
 
 
-def _by_class(text: np.ndarray, n_texts: int, classes: np.ndarray) -> pa.Array:
-    """How many tokens of each text fall into each class."""
-    flat = np.bincount(text * CLASSES + classes, minlength=n_texts * CLASSES)
-    return pa.ListArray.from_arrays(np.arange(0, n_texts * CLASSES + 1, CLASSES, dtype=np.int32), pa.array(flat, pa.int64()))
+def _walk(parcel: _Parcel, answer: pa.Table, bits: int) -> tuple[np.ndarray, ...]:
+    """Training counts met at each token: the word's, its pair's with the word before, the state's; and the state's class."""
+    answer = answer.sort_by([("ngram", "ascending"), ("bucket", "ascending")])
+    ngram, counts = answer["ngram"].to_numpy(), answer["counts"].to_pylist()
+    word, pair = (np.concatenate([
+        _unpacked(c, n) for c, n in zip((c for c, k in zip(counts, ngram) if k == order), _sizes(grams, bits))])[place]
+        for order, grams, place in zip((1, 2), parcel.grams, parcel.place))
+    state = np.append(word[parcel.begin[1] - 1], word[:-1])
+    return word, pair, state, np.minimum((np.frexp(state)[1] + 1) // 2, CLASSES - 1)
 
 
-def _traverse(texts: DataFrame, answers: DataFrame, bits: int) -> DataFrame:
-    """Read every text through its parcel's part of the automaton.
-
-    Rows without ``types`` are texts.  The others carry what the corpus-wide weights
-    are learned from: ``taken`` and ``failed`` arcs by class when a training
-    text meets a model without itself, and the number of distinct words.
+def _learned(texts: DataFrame, answers: DataFrame, bits: int) -> DataFrame:
+    """One row with what the weights depend on, as one array: arcs ``taken`` and ``failed`` by class of
+    state when a training text meets a model without itself, training tokens, and distinct words.
     """
-    kind = texts.schema["doc_id"].dataType.simpleString()
-
     def run(table: pa.Table, answer: pa.Table) -> pa.Table:
-        zero, none = pa.array([0], pa.int64()), pa.array([[0] * CLASSES], pa.list_(pa.int64()))
-        names = [x.split()[0] for x in PARTIAL.split(", ")]
-
-        def corpus_row(taken, failed, types: int) -> pa.Table:
-            numbers = pa.array([0.0])
-            return pa.table([pa.nulls(1, table.schema.field("doc_id").type), pa.array([False]), zero, zero, numbers,
-                             numbers, numbers, zero, taken, failed, pa.array([types], pa.int64())], names=names)
-
-        if not table.num_rows:
+        taken = failed = np.zeros(CLASSES, dtype=np.int64)
+        tokens = types = 0
+        if table.num_rows:
+            parcel = _Parcel(table)
+            _, pair, _, classes = _walk(parcel, answer, bits)
+            taken, failed = (np.bincount(classes[parcel.train & met], minlength=CLASSES) for met in (pair > 1, pair == 1))
+            tokens = int(parcel.train.sum())
+        else:
             types = sum(int(np.frombuffer(c, dtype=np.uint64)[0]) for c in answer["counts"].to_pylist())
-            return corpus_row(none, none, types)
-        parcel = _Parcel(table)
-        answer = answer.sort_by([("ngram", "ascending"), ("bucket", "ascending")])
-        ngram, counts = answer["ngram"].to_numpy(), answer["counts"].to_pylist()
-        word, pair = (np.concatenate([
-            _unpacked(c, n) for c, n in zip((c for c, k in zip(counts, ngram) if k == order), _sizes(grams, bits))])[place]
-            for order, grams, place in zip((1, 2), parcel.grams, parcel.place))
-
-        n_texts = table.num_rows
-        text = np.repeat(np.arange(n_texts), np.diff(parcel.begin))
-        ends = word[parcel.begin[1:] - 1]
-        state = np.append(ends[:1], word[:-1])           # training count of the state we are in
-        classes = np.minimum((np.frexp(state)[1] + 1) // 2, CLASSES - 1)
-        arc, at_root = pair > 0, state == 0
-        fail = ~arc & ~at_root
-        logs = np.log10(word + 0.5)
-        along = np.where(arc, np.log10(np.maximum(pair, 1) / np.maximum(state, 1)), 0.0)
+        return pa.table({"taken": [taken.tolist()], "failed": [failed.tolist()], "tokens": [tokens], "types": [types]})
+
+    rows = texts.groupBy("parcel").cogroup(answers.groupBy("parcel")).applyInArrow(run, LEARNED)
+    parts = [F.element_at(c, k + 1) for c in ("taken", "failed") for k in range(CLASSES)] + [F.col("tokens"), F.col("types")]
+    return rows.agg(F.array(*[F.coalesce(F.sum(x), F.lit(0)) for x in parts]).alias("learned"))
 
-        def total(values: np.ndarray) -> pa.Array:
-            return pa.array(np.bincount(text, weights=values, minlength=n_texts))
 
-        def count(flags: np.ndarray) -> pa.Array:
-            return pa.array(np.bincount(text[flags], minlength=n_texts), pa.int64())
+def _traverse(texts: DataFrame, answers: DataFrame, bits: int) -> DataFrame:
+    """Read every text through its parcel's part of the automaton; each answer carries what was ``learned``."""
+    schema = SCORES.format(kind=texts.schema["doc_id"].dataType.simpleString())
 
-        rows = pa.table([table["doc_id"], table["held_out"], count(text >= 0), count(word > 0), total(logs),
-                         total(along), total(np.where(arc, 0, logs)), count(~arc),
-                         _by_class(text[arc], n_texts, classes[arc]),
-                         _by_class(text[fail], n_texts, classes[fail]), pa.nulls(n_texts, pa.int64())], names=names)
-        alone, one = parcel.train & (pair == 1), np.zeros(1, dtype=np.int64)
-        again = parcel.train & (pair > 1)
-        return pa.concat_tables([rows.cast(corpus_row(none, none, 0).schema), corpus_row(
-            _by_class(one.repeat(again.sum()), 1, classes[again]),
-            _by_class(one.repeat(alone.sum()), 1, classes[alone]), 0)])
+    def run(table: pa.Table, answer: pa.Table) -> pa.Table:
+        parcel, n_texts = _Parcel(table), table.num_rows
+        word, pair, state, classes = _walk(parcel, answer, bits)
+        text = np.repeat(np.arange(n_texts), np.diff(parcel.begin))
+        *arcs, train, types = answer["learned"][0].as_py()
+        taken, failed = np.reshape(arcs, (2, CLASSES))
+        fail = ((failed + 0.5) / (failed + taken + 1))[classes]
+        root = (word + 0.5) / (train + 0.5 * (types + 1))
+        along = np.where(state > 0, (1 - fail) * pair / np.maximum(state, 1) + fail * root, root)
+        base, score = (np.bincount(text, weights=np.log10(x), minlength=n_texts) for x in (root, along))
+        return pa.table({"doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": np.diff(parcel.begin),
+                         "n_known": np.bincount(text[word > 0], minlength=n_texts),
+                         "train_tokens": np.full(n_texts, train), "base_score": base, "score": score})
 
-    return texts.groupBy("parcel").cogroup(answers.groupBy("parcel")).applyInArrow(run, PARTIAL.format(kind=kind))
+    return texts.groupBy("parcel").cogroup(answers.groupBy("parcel")).applyInArrow(run, schema)
 
 
 def _sizes(grams: np.ndarray, bits: int) -> np.ndarray:
@@ -184,21 +174,11 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
     texts = docs.select(
         F.pmod(F.xxhash64(doc_id, text), F.lit(parcels)).alias("parcel"), F.col(doc_id).alias("doc_id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).cast("string").alias("text"))
-    partial = stored(_traverse(texts, _answers(_requests(texts, bits)), bits), "scores")
-
-    sums = [F.sum(F.element_at(c, k + 1)).alias(f"{c}{k}") for c in ("taken", "failed") for k in range(CLASSES)]
-    learned = partial.filter("types is not null").agg(F.sum("types").alias("types"), *sums).first()
-    texts_only = partial.filter("types is null")
-    train = texts_only.filter(~F.col("held_out")).agg(F.sum("n_tokens")).first()[0] or 0
-    floor = float(np.log10(train + 0.5 * ((learned["types"] or 0) + 1)))
-    result = F.col("arcs") + F.col("root") - F.col("n_root") * floor
-    for k in range(CLASSES):
-        failed, taken = (learned[f"{c}{k}"] or 0 for c in ("failed", "taken"))
-        fail = (failed + 0.5) / (failed + taken + 1)     # weight of the failure arc in class k
-        result += (F.element_at("failed", k + 1) * float(np.log10(fail))
-                   + F.element_at("taken", k + 1) * float(np.log10(1 - fail)))
-    return texts_only.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(train).cast("long").alias("train_tokens"),
-                             (F.col("known") - F.col("n_tokens") * floor).alias("base_score"), result.alias("score"))
+    answers = _answers(_requests(texts, bits))
+    # A subquery, not a job of its own: the plan then shuffles texts and n-grams once for both.
+    learned = _learned(texts, answers, bits).scalar()
+    asked = answers.filter("parcel >= 0").withColumn("learned", learned)
+    return stored(_traverse(texts, asked, bits), "scores")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
