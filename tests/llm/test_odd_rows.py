@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wakeline.llm import passages, quality, scoring, secret_scan
+from wakeline.llm import decontamination, passages, quality, scoring, secret_scan
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "ta") for b in ("r", "n", "sel", "", "dom")]
 
@@ -87,3 +87,17 @@ def test_scores_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "two words"), (None, None)], "doc_id long, text string")
     for r in scoring.score(docs, F.lit(True)).collect():
         assert (r["train_tokens"], r["n_known"]) == (0, 0) and r["base_score"] == pytest.approx(0)
+
+
+def test_leaks_of_items_that_share_phrases(spark):
+    # Made-up test questions: all start with the same phrase, and item 2 has two texts.
+    phrase = "which of the following words is the right answer to this"
+    tails = {1: "red fox in a box", 2: "green bird on a high roof", 3: "old map of the sea"}
+    items = spark.createDataFrame([(i, f"{phrase} {t}") for i, t in tails.items()] * 2 + [(2, "six words of quite another text")],
+                                  "item_id int, text string")
+    docs = spark.createDataFrame(
+        [(1, f"Start {phrase} nothing else"), (2, f"a b {phrase} {tails[1]} c d"), (2, f"a b {phrase} {tails[1]} c d"),
+         (3, f"{phrase} {tails[2]} six words of quite another text"), (None, f"{phrase} {tails[3]}"), (4, None)],
+        "doc_id int, text string")
+    got = decontamination.find_items(docs, items).select("doc_id", "item_id", "containment").collect()
+    assert sorted(map(tuple, got)) == [(2, 1, 1.0), (3, 2, 1.0)]
