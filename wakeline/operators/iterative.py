@@ -34,16 +34,17 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-11, max_iter: int = 1000, check_every: int = 10,
-             materialize_every: int = 2) -> DataFrame:
+             tol: float = 1e-11, max_iter: int = 1000, check_every: int = 5) -> DataFrame:
     """PageRank of a weighted directed graph by distributed power iteration.
 
     ``edges``: (src, dst, weight); ``nodes``: (node).  Mass of nodes without
     out-edges is spread evenly over all nodes.  Returns (node, score) with
     scores summing to 1.  Iteration stops when the L1 change over
     ``check_every`` updates falls below ``tol``; an error tells if that takes
-    more than ``max_iter`` updates.
-    Ranks are checkpointed every ``materialize_every`` updates.
+    more than ``max_iter`` updates.  Ranks are checkpointed at every check.
+
+    That even spread raises all ranks by one common factor, so the updates leave
+    it out, and the ranks are scaled to their sum once at the end.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -57,32 +58,20 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                   .join(out_w, "src")
                   .select("src", "dst", (F.col("weight") / F.col("__W")).alias("p"))
                   .transform(materialize))
-    dangling_nodes = (nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left_anti")
-                           .transform(materialize))
-    ranks = nodes.withColumn("score", F.lit(1.0 / n)).coalesce(parts).transform(materialize)
-    teleport = (1.0 - damping) / n
-    checked = ranks
+    ranks = checked = nodes.withColumn("score", F.lit(1.0 / n)).coalesce(parts).transform(materialize)
     for i in range(1, max_iter + 1):
-        # Mass held by nodes without out-links, spread evenly: a scalar
-        # subquery over the previous ranks, evaluated inside the same job.
-        dangling = (ranks.join(dangling_nodes, "node", "left_semi")
-                         .agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar())
         flow = (links.join(_maybe_broadcast(ranks.withColumnRenamed("node", "src"), n), "src")
                      .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("__in")))
         ranks = (nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-                      .select("node", (F.lit(teleport) + damping * (F.coalesce("__in", F.lit(0.0))
-                                                                   + dangling / F.lit(n)))
+                      .select("node", (F.lit((1.0 - damping) / n) + damping * F.coalesce("__in", F.lit(0.0)))
                               .alias("score")))
-        # Each update reads the previous ranks twice, so plans are cut every
-        # few iterations to keep them small.
-        if i % materialize_every == 0:
-            ranks = ranks.coalesce(parts).transform(materialize)
         if i % check_every == 0:
-            diff = (ranks.join(checked.withColumnRenamed("score", "__old"), "node")
-                         .agg(F.sum(F.abs(F.col("score") - F.col("__old")))).first()[0])
+            ranks = ranks.coalesce(parts).transform(materialize)
+            diff, total = (ranks.join(checked.withColumnRenamed("score", "__old"), "node")
+                                .agg(F.sum(F.abs(F.col("score") - F.col("__old"))), F.sum("score")).first())
             checked = ranks
-            if diff is not None and diff < tol:
-                return ranks
+            if diff < tol * total:
+                return ranks.withColumn("score", F.col("score") / F.lit(total))
     raise RuntimeError(f"PageRank did not converge in {max_iter} updates")
 
 

@@ -73,8 +73,7 @@ def racer_beat_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 1000,
                             prior_shape: float = 2.0, prior_rate: float = 1.0,
-                            tol: float = 1e-6, check_every: int = 6,
-                            materialize_every: int = 2) -> DataFrame:
+                            tol: float = 1e-6, check_every: int = 3) -> DataFrame:
     """Racer strengths maximising the Plackett-Luce likelihood of finishing orders.
 
     Each race is a sequence of choices: the winner is chosen from all
@@ -89,9 +88,10 @@ def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 10
     Every update is a join of the starts with the current strengths, two
     running sums inside each race (six rows at most) and a grouped sum per
     racer.  The likelihood doesn't depend on the strengths' common scale, so
-    each update also sets the scale that the prior likes best, a mean of
-    (shape - 1) / rate.  The result is scaled to geometric mean 1.  An error tells
-    if the strengths still move by more than ``tol`` after ``iterations`` updates.
+    every ``check_every`` updates, when the strengths are checkpointed, they also get the
+    scale that the prior likes best, a mean of (shape - 1) / rate.  The result is
+    scaled to geometric mean 1.  An error tells if the strengths still move by more
+    than ``tol`` between checkpoints after ``iterations`` updates.
     """
     d = RaceData(spark, root)
     ensure_checkpoint_dir(spark)
@@ -107,7 +107,7 @@ def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 10
         F.count(F.lit(1)).alias("races"))
     wins = wins.transform(materialize)
     n_racers = wins.count()
-    strength = wins.select("racer_id", F.lit(1.0).alias("gamma")).transform(materialize)
+    strength = checked = wins.select("racer_id", F.lit(1.0).alias("gamma")).transform(materialize)
     suffix = Window.partitionBy(*RK).orderBy(F.col("pos").desc()).rowsBetween(
         Window.unboundedPreceding, 0)
     prefix = Window.partitionBy(*RK).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
@@ -118,23 +118,20 @@ def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 10
               .withColumn("__den", F.sum("__inv").over(prefix)))
         # An unplaced boat stays in the set for every choice made in its race.
         den = j.groupBy("racer_id").agg(F.sum("__den").alias("__den"))
-        raw = (wins.join(den, "racer_id")
-                   .select("racer_id", ((F.col("stage_wins") + prior_shape - 1)
-                                        / (F.col("__den") + prior_rate)).alias("gamma")))
-        scale = raw.agg(F.avg("gamma") * prior_rate / (prior_shape - 1)).scalar()
-        new = raw.select("racer_id", (F.col("gamma") / scale).alias("gamma"))
-        # Each update reads the previous strengths twice; cutting the plan
-        # every other update keeps it small.
-        if i % materialize_every == 0 or i == iterations:
-            new = new.coalesce(compact_partitions(spark, n_racers)).transform(materialize)
-        done = False
+        strength = (wins.join(den, "racer_id")
+                        .select("racer_id", ((F.col("stage_wins") + prior_shape - 1)
+                                             / (F.col("__den") + prior_rate)).alias("gamma")))
         if i % check_every == 0:
-            change = (new.join(strength.withColumnRenamed("gamma", "__old"), "racer_id")
-                         .agg(F.max(F.abs(F.log(F.col("gamma") / F.col("__old"))))).first()[0])
-            done = change is not None and change < tol
-        strength = new
-        if done:
-            break
+            strength = strength.coalesce(compact_partitions(spark, n_racers)).transform(materialize)
+            mean = strength.agg(F.avg("gamma")).first()[0]
+            if mean is None:
+                break
+            strength = strength.withColumn("gamma", F.col("gamma") / F.lit(mean * prior_rate / (prior_shape - 1)))
+            change = (strength.join(checked.withColumnRenamed("gamma", "__old"), "racer_id")
+                              .agg(F.max(F.abs(F.log(F.col("gamma") / F.col("__old"))))).first()[0])
+            checked = strength
+            if change < tol:
+                break
     else:
         raise RuntimeError(f"strengths did not converge in {iterations} updates")
     middle = strength.agg(F.exp(F.avg(F.log("gamma")))).scalar()
