@@ -25,6 +25,7 @@ from ..functions import racing as R
 from ..operators.core import latest_by
 from ..session import ensure_checkpoint_dir, work_dir
 from ..sources import RACE_KEY, read_stream
+from ..sources.pages import distinct_odds
 from ..sources.upsert import table_exists, touched_partitions, upsert_partitions
 
 RK = list(RACE_KEY)
@@ -73,17 +74,16 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Append the batch's odds rows that are not already stored.
 
     A repeated row was taken at the same time.  So stored rows are read only for the
-    race dates and the span of poll times in the batch.  They are compared with null-safe set
-    difference, so rows differing only in a null column stay apart and a
-    replayed batch appends nothing.
+    race dates and the span of poll times in the batch.  Rows differing only in a null
+    column stay apart, and a replayed batch appends nothing.  Rows are written in the order in which
+    they came: a feed arrives by time, so each task writes to few dates.
     """
-    rows = batch.distinct()
+    known = None
     if table_exists(spark, path):
         first, last = polled_between(batch)
-        stored = touched_partitions(spark.read.parquet(path).select(*rows.columns), batch)
-        stored = stored.filter(F.col("taken_at").between(polled_at(first), polled_at(last)))
-        rows = rows.subtract(stored)
-    rows.write.mode("append").partitionBy("race_date").parquet(path)
+        known = touched_partitions(spark.read.parquet(path).select(*batch.columns), batch)
+        known = known.filter(F.col("taken_at").between(polled_at(first), polled_at(last)))
+    distinct_odds(batch, known).write.mode("append").partitionBy("race_date").parquet(path)
 
 
 # -- odds ingest -------------------------------------------------------------
