@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from wakeline.plans import betting
 from wakeline.sources import SCHEMAS
 from wakeline.sources.pages import distinct_odds
 from wakeline.streaming import jobs
@@ -42,6 +43,24 @@ def table(spark, root):
     return spark.read.schema(SCHEMAS["odds_snaps"]).parquet(f"{root}/odds_snaps.parquet")
 
 
+def rows_shuffled(df) -> int:
+    """Rows that the plan of ``df`` sends through shuffles."""
+    df.collect()
+    total, todo = 0, [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        else:
+            written = node.metrics().get("shuffleRecordsWritten")
+            total += written.get().value() if written.isDefined() else 0
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
 def test_distinct_odds_equals_distinct(spark, feed, odd):
     for root in (feed, odd):
         rows = table(spark, root)
@@ -60,3 +79,11 @@ def test_ingest_writes_few_files(spark, feed, tmp_path):
     files = list(Path(tmp_path / "table").rglob("*.parquet"))
     assert len(files) <= len(DAYS) + 2
     assert spark.read.parquet(str(tmp_path / "table")).count() == table(spark, feed).distinct().count()
+
+
+def test_odds_volume_moves_few_rows(spark, feed, odd):
+    for name in ("race_cards", "poll_schedule"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.mode("overwrite").parquet(f"{feed}/{name}.parquet")
+    pages = betting.venue_day_odds_volume(spark, feed)
+    assert rows_shuffled(pages.filter("race_date >= '2024-01-01' and race_date <= '2024-01-06'")) < table(spark, feed).count() / 4
+    assert pages.agg({"snapshots": "sum"}).first()[0] == table(spark, feed).distinct().count()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import racing as R
 from ..operators.core import latest_by, share
+from ..sources.pages import distinct_odds
 from .base import RK, RaceData
 
 COMBO = RK + ["bet_type", "combination"]
@@ -149,7 +150,7 @@ def venue_day_odds_volume(spark: SparkSession, root: str) -> DataFrame:
     """
     d = RaceData(spark, root)
     late = R.seconds_between("taken_at", "received_at") > LATE_PAGE_SECONDS
-    pages = (d.odds().distinct().withColumn("page", _page())
+    pages = (distinct_odds(d.odds()).withColumn("page", _page())
               .groupBy(*RK, "taken_at", "received_at", "page").agg(F.count(F.lit(1)).alias("n")))
     received = pages.groupBy(*RK).agg(
         F.sum("n").alias("snapshots"), F.count("page").alias("pages"),
