@@ -81,6 +81,15 @@ def test_ingest_writes_few_files(spark, feed, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table")).count() == table(spark, feed).distinct().count()
 
 
+def test_arrival_windows_keep_few_files(spark, feed, tmp_path):
+    paths = jobs.StreamPaths(table=str(tmp_path / "table"), checkpoint="", seen=str(tmp_path / "seen"))
+    for _ in range(2):
+        jobs.count_windows_batch(spark, table(spark, feed), paths)
+        assert len(list(Path(paths.seen).rglob("*.parquet"))) <= len(DAYS) + 2
+        counts = jobs.read_windows(spark, paths.table).agg({"rows": "sum", "dropped": "sum"}).first()
+        assert sum(counts) == table(spark, feed).distinct().count()
+
+
 def test_odds_volume_moves_few_rows(spark, feed, odd):
     for name in ("race_cards", "poll_schedule"):
         spark.read.parquet(f"{odd}/{name}.parquet").write.mode("overwrite").parquet(f"{feed}/{name}.parquet")
