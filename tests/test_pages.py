@@ -7,12 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from wakeline.plans import betting
+from wakeline.plans import betting, odds
 from wakeline.sources import SCHEMAS
 from wakeline.sources.pages import distinct_odds
 from wakeline.streaming import jobs
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, duck
 
 DAYS = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(6)]
 
@@ -90,9 +90,19 @@ def test_arrival_windows_keep_few_files(spark, feed, tmp_path):
         assert sum(counts) == table(spark, feed).distinct().count()
 
 
+def test_arrival_lag_moves_few_rows(spark, feed):
+    lag = odds.odds_arrival_lag(spark, feed)
+    assert rows_shuffled(lag) < table(spark, feed).count() / 4
+    assert_same_rows(lag.toPandas(), duck_feed(feed, odds.ODDS_ARRIVAL_LAG_SQL))
+
+
 def test_odds_volume_moves_few_rows(spark, feed, odd):
     for name in ("race_cards", "poll_schedule"):
         spark.read.parquet(f"{odd}/{name}.parquet").write.mode("overwrite").parquet(f"{feed}/{name}.parquet")
     pages = betting.venue_day_odds_volume(spark, feed)
     assert rows_shuffled(pages.filter("race_date >= '2024-01-01' and race_date <= '2024-01-06'")) < table(spark, feed).count() / 4
     assert pages.agg({"snapshots": "sum"}).first()[0] == table(spark, feed).distinct().count()
+
+
+def duck_feed(root: str, sql: str):
+    return duck(root, sql.replace("odds_snaps", f"read_parquet('{root}/odds_snaps.parquet/*.parquet')"))
