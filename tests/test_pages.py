@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from wakeline.plans import betting, odds
+from wakeline.plans import betting, odds, quality
 from wakeline.sources import SCHEMAS
 from wakeline.sources.pages import distinct_odds
 from wakeline.streaming import jobs
@@ -104,5 +104,13 @@ def test_odds_volume_moves_few_rows(spark, feed, odd):
     assert pages.agg({"snapshots": "sum"}).first()[0] == table(spark, feed).distinct().count()
 
 
+def test_profile_moves_few_rows(spark, feed):
+    rows = table(spark, feed)
+    profile = quality.profile_table(rows, "odds_snaps", quality.PROFILE_GROUPS["odds_snaps"], distinct_odds(rows))
+    plain = quality.profile_table(rows, "odds_snaps")
+    assert rows_shuffled(profile) < rows_shuffled(plain)
+    assert_same_rows(profile.toPandas(), plain.toPandas())
+
+
 def duck_feed(root: str, sql: str):
     return duck(root, sql.replace("odds_snaps", f"read_parquet('{root}/odds_snaps.parquet/*.parquet')"))

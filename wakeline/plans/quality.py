@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import racing as R
+from ..sources.pages import distinct_odds
 from .base import RK, RLK, RaceData
 
 PROFILED_TABLES = ["venues", "racer_terms", "race_cards", "card_entries", "exhibitions",
@@ -20,42 +21,43 @@ PROFILE_GROUPS = {"odds_snaps": [["race_date", "venue_id", "race_no", "taken_at"
                                  ["bet_type", "combination"], ["odds", "odds_high"]]}
 
 
-def profile_table(df: DataFrame, table_name: str, groups: list[list[str]] | None = None) -> DataFrame:
+def profile_table(df: DataFrame, table_name: str, groups: list[list[str]] | None = None,
+                  different: DataFrame | None = None) -> DataFrame:
     """Row count, repeated rows, and per-column null and distinct counts.
 
-    Rows are first reduced to distinct rows with their multiplicity.  Each of
-    ``groups``, columns whose values repeat together, is then reduced to its
-    distinct tuples before its columns' values are counted; by default all
-    columns are counted over the distinct rows.
+    Each of ``groups``, columns whose values repeat together, is first reduced to
+    its distinct tuples with their numbers of rows; by default all columns form one group.  ``different``
+    has the distinct rows of ``df``, if they are found in a better way than by grouping all rows.
     """
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__rows")).withColumn("__distinct", F.lit(1))
     parts = []
     for columns in groups or [df.columns]:
-        tuples = rows
-        if groups:
-            tuples = rows.groupBy(*columns).agg(*[F.sum(c).alias(c) for c in ("__rows", "__distinct")])
+        tuples = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__rows"))
         per_column = F.array(*[F.struct(
             F.lit(c).alias("column_name"),
             F.sum(F.when(F.col(c).isNull(), F.col("__rows"))).alias("null_count"),
             F.count_distinct(c).alias("distinct_count")) for c in columns])
-        totals = tuples.agg(F.sum("__rows").alias("rows"), F.sum("__distinct").alias("distinct_rows"),
-                            per_column.alias("columns"))
-        parts.append(totals.select("rows", "distinct_rows", F.inline("columns")))
+        totals = tuples.agg(F.sum("__rows").alias("rows"), F.count(F.lit(1)).alias("tuples"), per_column.alias("columns"))
+        parts.append(totals.select("rows", "tuples", F.inline("columns")))
+    distinct_rows = F.col("tuples")
+    if groups:
+        different = df.distinct() if different is None else different
+        distinct_rows = different.agg(F.count(F.lit(1))).scalar()
 
     def count(c: str | F.Column) -> F.Column:
         return F.coalesce(c, F.lit(0)).cast("long")
 
     return reduce(DataFrame.unionByName, parts).select(
         F.lit(table_name).alias("table_name"), "column_name", count("rows").alias("rows"),
-        count(F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        count(F.col("rows") - distinct_rows).alias("repeated_rows"),
         count("null_count").alias("null_count"), count("distinct_count").alias("distinct_count"))
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every racing table: rows, repeats, nulls and distinct values per column."""
     d = RaceData(spark, root)
-    return reduce(DataFrame.unionByName,
-                  [profile_table(d.raw(t), t, PROFILE_GROUPS.get(t)) for t in PROFILED_TABLES])
+    different = {"odds_snaps": distinct_odds(d.odds())}
+    return reduce(DataFrame.unionByName, [profile_table(d.raw(t), t, PROFILE_GROUPS.get(t), different.get(t))
+                                          for t in PROFILED_TABLES])
 
 
 def card_result_mismatch(spark: SparkSession, root: str) -> DataFrame:
