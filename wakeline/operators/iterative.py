@@ -117,6 +117,26 @@ def _elo_day(pdf: pd.DataFrame, k: float, base: float) -> pd.DataFrame:
     })
 
 
+def _elo_days(pdf: pd.DataFrame, k: float, base: float) -> pd.DataFrame:
+    """Apply consecutive dates of races; each date begins with the ratings that the one before left."""
+    ledger, state = [], ["rating", "races", "peak"]
+    carried = pd.DataFrame(columns=state)
+    for day, races in pdf.groupby("race_date", sort=True):
+        known = races["racer_id"].isin(carried.index)
+        if known.any():
+            races = races.astype(dict.fromkeys(state, "float64"))
+            races.loc[known, state] = carried.loc[races.loc[known, "racer_id"], state].to_numpy(dtype=float)
+        done = _elo_day(races, k, base)
+        ledger.append(done.assign(race_date=day))
+        after = done.dropna(subset="racer_id").set_index("racer_id").rename(columns={"rating_after": "rating"})[state]
+        carried = after if carried.empty else pd.concat([carried[~carried.index.isin(after.index)], after])
+    return pd.concat(ledger)
+
+
+# Dates are run together up to this many starts, a few days of racing.
+STARTS_PER_ROUND = 4000
+
+
 RATING_SCHEMA = "racer_id long, rating double, races long, peak double"
 LEDGER_SCHEMA = ("racer_id long, rating_before double, rating_after double, races long, peak double, "
                  "race_date date")
@@ -132,43 +152,52 @@ def stored_date(spark: SparkSession, ratings: str) -> dt.date | None:
 
 def extend_elo_ledger(participants: DataFrame, folder: str, k: float = 32.0, base: float = 1500.0,
                       store_every: int = 10) -> DataFrame:
-    """Sequential multi-player Elo, continued from stored ratings, one Spark round per new race date.
+    """Sequential multi-player Elo, continued from stored ratings, a few race dates in each Spark round.
 
     ``participants``: (race_date, venue_id, race_no, racer_id, place) with
     place null for unplaced boats, ideally stored partitioned by race_date so
-    each round reads one date.  Within a date, races run in
-    (race_no, venue_id) order.  A racer normally races at one venue per day,
-    so each venue-day is an independent group updated in parallel; when some
-    racer appears at two venues on one date, that date runs as one group.
+    each round reads only its dates.  Within a date, races run in
+    (race_no, venue_id) order.  A round takes consecutive dates with up to
+    ``STARTS_PER_ROUND`` starts, and one date at least.  On a date of its own, each venue is an
+    independent group updated in parallel, unless some racer appears at two venues.
 
     ``folder`` holds the ledger, one partition per date, and the ratings of
-    all racers as of every ``store_every``-th date and the last.  Only dates after the
+    all racers as of the end of every ``store_every``-th round and the last.  Only dates after the
     stored ratings are run.  A stopped run loses at most the dates since
     then: the next one writes them again.  Returns the whole ledger.
     """
     spark = participants.sparkSession
     ledger, ratings = f"{folder}/ledger", f"{folder}/ratings"
     done = stored_date(spark, ratings)
-    new = participants if done is None else participants.filter(F.col("race_date") > F.lit(done))
-    # Dates on which some racer appears at two venues run as one group.
-    per_racer = new.groupBy("race_date", "racer_id").agg(F.count_distinct("venue_id").alias("venues"))
-    dates = per_racer.groupBy("race_date").agg(F.max("venues")).orderBy("race_date").collect()
+    new = participants.filter("race_date is not null" if done is None else F.col("race_date") > F.lit(done))
+    per_racer = new.groupBy("race_date", "racer_id").agg(F.count_distinct("venue_id").alias("venues"),
+                                                         F.count(F.lit(1)).alias("starts"))
+    dates = per_racer.groupBy("race_date").agg(F.max("venues"), F.sum("starts")).orderBy("race_date").collect()
+    rounds, size = [], 0
+    for day, venues, starts in dates:
+        if not rounds or size + starts > STARTS_PER_ROUND:
+            rounds.append([])
+            size = 0
+        rounds[-1].append((day, venues))
+        size += starts
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _elo_day(pdf, k, base)
+        return _elo_days(pdf, k, base)
 
     since = []     # ledger partitions written after the stored ratings
-    for i, (day, venues) in enumerate(dates, start=1):
+    for i, together in enumerate(rounds, start=1):
+        days = [day for day, _ in together]
         current = _current_ratings(spark, ratings, done, ledger, since)
-        today = participants.filter(F.col("race_date") == F.lit(day)).join(current, "racer_id", "left")
-        group = F.lit(0) if venues > 1 else F.col("venue_id")
-        updated = today.groupBy(group.alias("group")).applyInPandas(run, _DAY_SCHEMA)
-        updated.write.mode("overwrite").parquet(f"{ledger}/race_date={day}")
-        since.append(day)
-        if i % store_every == 0 or i == len(dates):
+        races = participants.filter(F.col("race_date").isin(days)).join(current, "racer_id", "left")
+        apart = len(together) == 1 and together[0][1] <= 1
+        updated = races.groupBy((F.col("venue_id") if apart else F.lit(0)).alias("group")).applyInPandas(run, LEDGER_SCHEMA)
+        (updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("race_date").parquet(ledger))
+        since += days
+        if i % store_every == 0 or i == len(rounds):
             (_current_ratings(spark, ratings, done, ledger, since)
-             .write.mode("overwrite").parquet(f"{ratings}/as_of={day}"))
-            done, since = day, []
+             .write.mode("overwrite").parquet(f"{ratings}/as_of={days[-1]}"))
+            done, since = days[-1], []
     if done is None:
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
