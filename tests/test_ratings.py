@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
 
+from wakeline.operators import iterative
 from wakeline.plans import ratings
 
-from conftest import duck
+from conftest import assert_same_rows, duck
 
 PARTICIPANTS_SQL = """
 select distinct race_date, venue_id, race_no, lane, racer_id,
@@ -71,6 +73,18 @@ def test_elo_matches_sequential_replay(spark, request, which):
         assert row.races == races[row.racer_id]
 
 
+def test_elo_runs_several_dates_in_one_round(spark, tmp_path, monkeypatch):
+    """Made-up races on 12 dates: few rounds, and the same ledger as one date at a time."""
+    rows = [(dt.date(2024, 1, 1 + day), 1 + race % 2, race, 10 * (race % 2) + (boat * (day + 1)) % 7, float(boat) if boat < 5 else None)
+            for day in range(12) for race in range(1, 5) for boat in range(1, 7)]
+    boats = spark.createDataFrame(rows, "race_date date, venue_id int, race_no int, racer_id long, place double")
+    together = iterative.extend_elo_ledger(boats, str(tmp_path / "together"), store_every=1)
+    assert len(list((tmp_path / "together" / "ratings").glob("as_of=*"))) == 1
+    monkeypatch.setattr(iterative, "STARTS_PER_ROUND", 1)
+    single = iterative.extend_elo_ledger(boats, str(tmp_path / "single"), store_every=5)
+    assert_same_rows(together.toPandas(), single.toPandas())
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_pagerank_solves_the_linear_system(spark, request, which):
     root = request.getfixturevalue(which)
