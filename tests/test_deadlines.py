@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from wakeline.plans import odds
+from wakeline.plans import odds, shifts
 
 
-@pytest.mark.parametrize("job", [odds.final_odds])
+@pytest.mark.parametrize("job", [odds.final_odds, shifts.odds_level_shifts])
 def test_odds_are_not_shuffled_to_find_deadlines(spark, odd, job):
     """Even where Spark takes the races for too many to send around by itself."""
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

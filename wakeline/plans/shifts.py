@@ -57,7 +57,7 @@ def odds_level_shifts(spark: SparkSession, root: str) -> DataFrame:
     """
     d = RaceData(spark, root)
     deadlines = latest_by(d.raw("race_cards"), RK, ["fetched_at", "deadline_at"], ["deadline_at"])
-    polls = d.odds().filter("odds > 0").join(deadlines, RK).filter("taken_at <= deadline_at")
+    polls = d.odds().filter("odds > 0").join(d.beside_odds(deadlines), RK).filter("taken_at <= deadline_at")
     received = polls.groupBy(*SERIES).agg(F.array_sort(F.collect_set(F.struct("taken_at", "received_at", "odds"))).alias("all"))
     last = F.filter("all", lambda p, i: ~F.coalesce(F.get("all", i + 1)["taken_at"] == p["taken_at"], F.lit(False)))
     return level_shifts(received.select(*SERIES, F.transform(last, lambda p: F.struct(
