@@ -22,7 +22,7 @@ def update_elo_ledger(spark: SparkSession, root: str, folder: str | None = None,
     """Bring the Elo ledger in ``folder`` up to date with the results; by default, start a new one.
 
     The participants of the dates after the stored ratings are first written as a table
-    partitioned by race date, so that each sequential round reads exactly one date.
+    partitioned by race date, so that each sequential round reads only its own dates.
     """
     folder = folder or work_dir(spark, "elo")
     table = work_dir(spark, "elo_participants")
