@@ -114,3 +114,9 @@ def test_profile_moves_few_rows(spark, feed):
 
 def duck_feed(root: str, sql: str):
     return duck(root, sql.replace("odds_snaps", f"read_parquet('{root}/odds_snaps.parquet/*.parquet')"))
+
+
+def test_arrival_windows_keep_packed_pages(spark, feed, tmp_path):
+    paths = jobs.StreamPaths(table=str(tmp_path / "table"), checkpoint="", seen=str(tmp_path / "seen"))
+    jobs.count_windows_batch(spark, table(spark, feed), paths)
+    assert spark.read.parquet(paths.seen).count() < table(spark, feed).count() / 10

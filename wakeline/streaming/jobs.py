@@ -25,6 +25,7 @@ from ..functions import racing as R
 from ..operators.core import latest_by
 from ..session import ensure_checkpoint_dir, work_dir
 from ..sources import RACE_KEY, read_stream
+from ..sources.packed import PACKED_SCHEMA, distinct_sizes, packed
 from ..sources.pages import distinct_odds
 from ..sources.upsert import table_exists, touched_partitions, upsert_partitions
 
@@ -86,6 +87,25 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str) -> None:
     distinct_odds(batch, known).write.mode("append").partitionBy("race_date").parquet(path)
 
 
+def append_new_pages(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Append the batch's odds rows, packed by page, without the pages that are already stored.
+
+    A page that was stored in other parts is stored again, so readers count different rows.
+    """
+    pages = packed(batch)
+    if table_exists(spark, path):
+        first, last = polled_between(batch)
+        known = touched_partitions(read_pages(spark, path), batch)
+        known = known.filter(F.col("taken_at").between(polled_at(first), polled_at(last)))
+        pages = pages.subtract(known).repartition("race_date")
+    pages.write.mode("append").partitionBy("race_date").parquet(path)
+
+
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    pages = spark.read.schema(PACKED_SCHEMA).parquet(path)
+    return pages.select(*[c.split()[0] for c in PACKED_SCHEMA.split(", ")])
+
+
 # -- odds ingest -------------------------------------------------------------
 
 INGEST_COLUMNS = COMBO + ["odds", "odds_high", "taken_at", "received_at", "lag_seconds"]
@@ -330,15 +350,15 @@ WINDOW_MINUTES = 10
 ALLOWED_LATENESS_MINUTES = 60
 
 
-def _window_counts(rows: DataFrame) -> DataFrame:
+def _window_counts(pages: DataFrame) -> DataFrame:
     """Per race date, venue and ten-minute window: on-time and late distinct rows."""
     start = F.window("taken_at", f"{WINDOW_MINUTES} minutes").start
     end = start + F.expr(f"INTERVAL {WINDOW_MINUTES + ALLOWED_LATENESS_MINUTES} MINUTES")
     on_time = F.col("received_at") <= end
-    tagged = rows.withColumn("window_start", start).withColumn("__ok", on_time)
+    tagged = distinct_sizes(pages).withColumn("window_start", start).withColumn("__ok", on_time)
     return (tagged.groupBy("race_date", "venue_id", "window_start")
-                  .agg(F.sum(F.when(F.col("__ok"), 1).otherwise(0)).cast("long").alias("rows"),
-                       F.sum(F.when(F.col("__ok"), 0).otherwise(1)).cast("long").alias("dropped")))
+                  .agg(F.sum(F.when(F.col("__ok"), F.col("size")).otherwise(0)).cast("long").alias("rows"),
+                       F.sum(F.when(F.col("__ok"), 0).otherwise(F.col("size"))).cast("long").alias("dropped")))
 
 
 def count_windows_batch(spark: SparkSession, batch: DataFrame, paths: StreamPaths) -> None:
@@ -349,12 +369,12 @@ def count_windows_batch(spark: SparkSession, batch: DataFrame, paths: StreamPath
     count of a window is the later one.
     """
     ensure_checkpoint_dir(spark)
-    append_new_rows(spark, batch, paths.seen)
+    append_new_pages(spark, batch, paths.seen)
     first, last = polled_between(batch)
     if first is None:    # the batch has no row
         return
     size = dt.timedelta(minutes=WINDOW_MINUTES)
-    seen = touched_partitions(spark.read.parquet(paths.seen), batch)
+    seen = touched_partitions(read_pages(spark, paths.seen), batch)
     # Whole windows, and parts of others at both ends, whose lower counts lose against stored ones.
     near = seen.filter(F.col("taken_at").between(polled_at(first - size), polled_at(last + size)))
     upsert_partitions(spark, paths.table, _window_counts(near), lambda counts: latest_by(
