@@ -120,3 +120,12 @@ def test_arrival_windows_keep_packed_pages(spark, feed, tmp_path):
     paths = jobs.StreamPaths(table=str(tmp_path / "table"), checkpoint="", seen=str(tmp_path / "seen"))
     jobs.count_windows_batch(spark, table(spark, feed), paths)
     assert spark.read.parquet(paths.seen).count() < table(spark, feed).count() / 10
+
+
+def test_alerts_keep_packed_pages(spark, feed, tmp_path):
+    """A batch that comes again adds nothing to the polls that are kept."""
+    alerts = str(tmp_path / "alerts")
+    for _ in range(2):
+        jobs.watch_odds_batch(spark, table(spark, feed), alerts)
+        assert spark.read.parquet(f"{alerts}_polls").count() < table(spark, feed).count() / 10
+        assert_same_rows(jobs.read_alerts(spark, alerts).toPandas(), duck_feed(feed, jobs.ODDS_CRASH_ALERTS_SQL))

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from ..functions import racing as R
 from ..operators.core import latest_by
 from ..session import ensure_checkpoint_dir, work_dir
-from ..sources import RACE_KEY, read_stream
-from ..sources.packed import PACKED_SCHEMA, distinct_sizes, packed
+from ..sources import RACE_KEY, read_stream, write_partitioned
+from ..sources.packed import ALERTS_SCHEMA, PACKED_SCHEMA, by_race, distinct_sizes, packed, race_alerts
 from ..sources.pages import distinct_odds
 from ..sources.upsert import table_exists, touched_partitions, upsert_partitions
 
@@ -205,47 +205,23 @@ def odds_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 # -- odds crash alerts -------------------------------------------------------------
 
-ALERT_COLUMNS = COMBO + ["alert_at", "odds", "peak_odds"]
-_ALERT = "struct<taken_at: timestamp_ntz, odds: double, peak: double>"
-
-
-def _watch(rows: DataFrame) -> DataFrame:
-    """Combine the polls of each combination and find the first that halves the odds.
-
-    A combination keeps one entry per poll, a few dozen at most: the row
-    received last.  Walking through them in poll order carries the peak so far.
-    """
-    polls = rows.groupBy(*COMBO).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("polls")))).alias("all"))
-    last_received = F.filter("all", lambda p, i: ~F.coalesce(
-        F.get("all", i + 1)["taken_at"] == p["taken_at"], F.lit(False)))
-    polls = polls.select(*COMBO, last_received.alias("polls"))
-    start = F.struct(F.lit(None).cast("double").alias("peak"), F.lit(None).cast(_ALERT).alias("alert"))
-
-    def step(seen, poll):
-        crash = F.when(poll["odds"] <= seen["peak"] / 2, F.struct(
-            poll["taken_at"].alias("taken_at"), poll["odds"].alias("odds"), seen["peak"].alias("peak")))
-        return F.struct(F.greatest(seen["peak"], poll["odds"]).alias("peak"),
-                        F.coalesce(seen["alert"], crash).alias("alert"))
-
-    return polls.withColumn("alert", F.aggregate("polls", start, step, lambda seen: seen["alert"]))
-
-
 def watch_odds_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Merge one batch of snapshots into the alert table.
+    """Store one batch of snapshots and look for alerts again on the race dates that it touches.
 
-    The table also keeps combinations without an alert, so that a late page
-    can add, correct or withdraw one.
+    All polls are kept beside the alerts, in ``<table>_polls``, so that a late page can add,
+    correct or withdraw an alert.  The table has one row for every race, also without alerts.
     """
-    poll = F.struct("taken_at", "received_at", "odds")
-    rows = (batch.filter("odds is not null").groupBy(*COMBO).agg(F.collect_set(poll).alias("polls"))
-                 .withColumn("alert", F.lit(None).cast(_ALERT)))
-    upsert_partitions(spark, table, rows, _watch)
+    ensure_checkpoint_dir(spark)
+    priced, polls = batch.filter("odds is not null"), f"{table}_polls"
+    append_new_pages(spark, priced, polls)
+    if table_exists(spark, polls):
+        races = by_race(touched_partitions(read_pages(spark, polls), priced), race_alerts, ALERTS_SCHEMA)
+        write_partitioned(races, table)
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
-    alerts = spark.read.parquet(table).filter("alert is not null")
-    return alerts.select(*COMBO, F.col("alert.taken_at").alias("alert_at"), F.col("alert.odds").alias("odds"),
-                         F.col("alert.peak").alias("peak_odds"))
+    alerts = spark.read.schema(ALERTS_SCHEMA).parquet(table).select(*RK, F.inline("alerts"))
+    return alerts.select(*COMBO, "alert_at", "odds", "peak_odds")
 
 
 def start_odds_watch(spark: SparkSession, folder: str, paths: StreamPaths,
