@@ -129,3 +129,10 @@ def test_alerts_keep_packed_pages(spark, feed, tmp_path):
         jobs.watch_odds_batch(spark, table(spark, feed), alerts)
         assert spark.read.parquet(f"{alerts}_polls").count() < table(spark, feed).count() / 10
         assert_same_rows(jobs.read_alerts(spark, alerts).toPandas(), duck_feed(feed, jobs.ODDS_CRASH_ALERTS_SQL))
+
+
+def test_latest_odds_move_packed_pages(spark, feed):
+    rows = table(spark, feed)
+    latest = jobs._latest_state(rows)
+    assert rows_shuffled(latest) < rows.count() / 10
+    assert latest.count() == rows.select(*jobs.COMBO).distinct().count()

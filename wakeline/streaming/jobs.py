@@ -25,7 +25,8 @@ from ..functions import racing as R
 from ..operators.core import latest_by
 from ..session import ensure_checkpoint_dir, work_dir
 from ..sources import RACE_KEY, read_stream, write_partitioned
-from ..sources.packed import ALERTS_SCHEMA, PACKED_SCHEMA, by_race, distinct_sizes, packed, race_alerts
+from ..sources.packed import (ALERTS_SCHEMA, LATEST_SCHEMA, PACKED_SCHEMA, by_race, distinct_sizes, packed, race_alerts,
+                              race_latest)
 from ..sources.pages import distinct_odds
 from ..sources.upsert import table_exists, touched_partitions, upsert_partitions
 
@@ -150,11 +151,7 @@ _STATE_COLUMNS = COMBO + ["__best", "__polls", "last_received_at"]
 
 def _latest_state(rows: DataFrame) -> DataFrame:
     """Per combination: best snapshot, distinct poll times, last arrival."""
-    best = F.struct("taken_at", "received_at", "odds", "odds_high")
-    return (rows.groupBy(*COMBO)
-                .agg(F.max(best).alias("__best"),
-                     F.array_sort(F.collect_set("taken_at")).alias("__polls"),
-                     F.max("received_at").alias("last_received_at")))
+    return by_race(packed(rows), race_latest, LATEST_SCHEMA)
 
 
 def _merge_latest(rows: DataFrame) -> DataFrame:
