@@ -136,3 +136,9 @@ def test_latest_odds_move_packed_pages(spark, feed):
     latest = jobs._latest_state(rows)
     assert rows_shuffled(latest) < rows.count() / 10
     assert latest.count() == rows.select(*jobs.COMBO).distinct().count()
+
+
+def test_bars_move_packed_pages(spark, feed):
+    bars = odds.odds_bars_5min(spark, feed)
+    assert rows_shuffled(bars) < table(spark, feed).count() / 10
+    assert_same_rows(bars.toPandas(), duck_feed(feed, odds.ODDS_BARS_5MIN_SQL))
