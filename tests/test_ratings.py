@@ -10,6 +10,7 @@ import pytest
 
 from wakeline.operators import iterative
 from wakeline.plans import ratings
+from wakeline.session import materialize
 
 from conftest import assert_same_rows, duck
 
@@ -128,6 +129,22 @@ def test_plackett_luce_orders_strengths_by_results(spark, sf001):
     assert winners > others
 
 
+def test_strengths_are_updated_in_many_tasks(spark, monkeypatch):
+    """Made-up races: the few partitions of the strengths don't make few tasks do the joins before them."""
+    rows = [(dt.date(2024, 1, 1), 1, race, boat, (race * boat) % 11, boat) for race in range(1, 5) for boat in range(1, 7)]
+    boats = spark.createDataFrame(rows, "race_date date, venue_id int, race_no int, lane int, racer_id long, place int")
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(ratings, "participants", lambda d: boats)
+    monkeypatch.setattr(ratings, "materialize", noted)
+    assert ratings.plackett_luce_strengths(spark, "").count() == len({r[4] for r in rows})
+    assert len(plans) > 3 and not any(", false\n" in p.replace("\r", "") and "Repartition " in p for p in plans)
+
+
 def test_plackett_luce_is_the_posterior_maximum(spark, odd):
     """At the maximum, every racer's slope is zero: wins + shape - 1 = gamma * (exposure + rate)."""
     shape, rate = 2.0, 1.0

@@ -58,7 +58,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                   .join(out_w, "src")
                   .select("src", "dst", (F.col("weight") / F.col("__W")).alias("p"))
                   .transform(materialize))
-    ranks = checked = nodes.withColumn("score", F.lit(1.0 / n)).coalesce(parts).transform(materialize)
+    ranks = checked = nodes.withColumn("score", F.lit(1.0 / n)).repartition(parts, "node").transform(materialize)
     for i in range(1, max_iter + 1):
         flow = (links.join(_maybe_broadcast(ranks.withColumnRenamed("node", "src"), n), "src")
                      .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("__in")))
@@ -66,7 +66,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                       .select("node", (F.lit((1.0 - damping) / n) + damping * F.coalesce("__in", F.lit(0.0)))
                               .alias("score")))
         if i % check_every == 0:
-            ranks = ranks.coalesce(parts).transform(materialize)
+            ranks = ranks.repartition(parts, "node").transform(materialize)
             diff, total = (ranks.join(checked.withColumnRenamed("score", "__old"), "node")
                                 .agg(F.sum(F.abs(F.col("score") - F.col("__old"))), F.sum("score")).first())
             checked = ranks

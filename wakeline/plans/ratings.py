@@ -122,7 +122,7 @@ def plackett_luce_strengths(spark: SparkSession, root: str, iterations: int = 10
                         .select("racer_id", ((F.col("stage_wins") + prior_shape - 1)
                                              / (F.col("__den") + prior_rate)).alias("gamma")))
         if i % check_every == 0:
-            strength = strength.coalesce(compact_partitions(spark, n_racers)).transform(materialize)
+            strength = strength.repartition(compact_partitions(spark, n_racers), "racer_id").transform(materialize)
             mean = strength.agg(F.avg("gamma")).first()[0]
             if mean is None:
                 break
