@@ -104,7 +104,7 @@ def communities(edges: DataFrame, start: DataFrame, tolerance: float = 5e-6) ->
 
     reached, share, turn = quality(state), 2, 0
     while True:
-        moves = best_moves(state).coalesce(parts).transform(materialize)
+        moves = best_moves(state).repartition(parts, "node").transform(materialize)
         n = moves.count()
         if not n:
             return state.select("node", "community")
@@ -117,7 +117,7 @@ def communities(edges: DataFrame, start: DataFrame, tolerance: float = 5e-6) ->
                 "node", F.coalesce("to", "community").alias("community"), "k")
             names = moved.groupBy("community").agg(F.min("node").alias("name"))
             moved = (moved.join(names, "community").select("node", F.col("name").alias("community"), "k")
-                     .coalesce(parts).transform(materialize))
+                     .repartition(parts, "node").transform(materialize))
             now = quality(moved)
             if now > reached:
                 state, reached, share = moved, now, max(2, share // 2)
