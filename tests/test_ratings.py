@@ -86,6 +86,28 @@ def test_elo_runs_several_dates_in_one_round(spark, tmp_path, monkeypatch):
     assert_same_rows(together.toPandas(), single.toPandas())
 
 
+def test_elo_jobs_grow_slower_than_the_dates(spark, tmp_path, monkeypatch):
+    """Made-up results of 60 dates with 120 races each: they are kept in few files and run in one round."""
+    numbers = spark.range(60 * 120 * 6).selectExpr("id div 720 as day", "id div 6 % 120 as race", "id % 6 as boat")
+    numbers.selectExpr("date_add(date'2024-01-01', int(day)) as race_date", "int(race div 12 + 1) as venue_id",
+                       "int(race % 12 + 1) as race_no", "concat('0', (boat + race) % 6 + 1) as finish", "int(boat + 1) as lane",
+                       "race div 12 * 50 + (race * 7 + boat + day) % 50 as racer_id", "int(boat + 1) as course",
+                       "'0.12' as start_timing", "cast(null as string) as race_time").write.parquet(f"{tmp_path}/race_results.parquet")
+    kept = []
+
+    def noted(boats, folder, **settings):
+        kept.extend(boats.inputFiles())
+        return iterative.extend_elo_ledger(boats, folder, **settings)
+
+    monkeypatch.setattr(ratings, "extend_elo_ledger", noted)
+    folder = tmp_path / "elo"
+    ledger = ratings.racer_elo_ledger(spark, str(tmp_path), str(folder))
+    assert ledger.agg({"race_date": "max"}).first()[0] == dt.date(2024, 2, 29)
+    assert ledger.filter("races > 0").count() == ledger.count() > 60 * 400
+    assert 0 < len(kept) <= 8
+    assert len(list((folder / "ratings").glob("as_of=*"))) == 1
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_pagerank_solves_the_linear_system(spark, request, which):
     root = request.getfixturevalue(which)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -75,66 +77,56 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     raise RuntimeError(f"PageRank did not converge in {max_iter} updates")
 
 
-def _elo_day(pdf: pd.DataFrame, k: float, base: float) -> pd.DataFrame:
-    """Apply one venue-day (or one date) of races in order; return its ledger rows."""
-    pdf = pdf.sort_values(["race_date", "race_no", "venue_id"], kind="mergesort")
-    rating = {}
-    races = {}
-    peak = {}
-    for rid, r0, n0, p0 in zip(pdf["racer_id"], pdf["rating"], pdf["races"], pdf["peak"]):
-        if rid not in rating:
-            rating[rid] = base if pd.isna(r0) else float(r0)
-            races[rid] = 0 if pd.isna(n0) else int(n0)
-            peak[rid] = -np.inf if pd.isna(p0) else float(p0)
-    before_day = dict(rating)
-    for _, race in pdf.groupby(["race_date", "race_no", "venue_id"], sort=True):
-        ids = race["racer_id"].to_numpy()
-        places = race["place"].to_numpy(dtype=float)
-        n = len(ids)
-        before = np.array([rating[i] for i in ids])
-        if n >= 2:
-            placed = ~np.isnan(places)
-            pa = np.where(placed, places, np.inf)
-            a_beats = placed[:, None] & (pa[:, None] < pa[None, :])
-            b_beats = a_beats.T
-            score = np.where(a_beats, 1.0, np.where(b_beats, 0.0, 0.5))
-            expect = 1.0 / (1.0 + 10.0 ** ((before[None, :] - before[:, None]) / 400.0))
-            np.fill_diagonal(score, 0.0)
-            np.fill_diagonal(expect, 0.0)
-            after = before + k / (n - 1) * (score - expect).sum(axis=1)
-        else:
-            after = before
-        for i, rid in enumerate(ids):
-            rating[rid] = float(after[i])
-            races[rid] += 1
-            peak[rid] = max(peak[rid], float(after[i]))
-    return pd.DataFrame({
-        "racer_id": list(rating.keys()),
-        "rating_before": [before_day[r] for r in rating],
-        "rating_after": [rating[r] for r in rating],
-        "races": [races[r] for r in rating],
-        "peak": [peak[r] for r in rating],
-    })
+def _elo_race(before: list[float], places: list[float], k: float) -> list[float]:
+    """Ratings after one race from those before it; unplaced boats have an infinite place."""
+    if len(before) < 2:
+        return before
+    after = []
+    for i, (mine, place) in enumerate(zip(before, places)):
+        gain = 0.0
+        for j, (other, theirs) in enumerate(zip(before, places)):
+            if i != j:
+                score = 0.5 if place == theirs else float(place < theirs)
+                gain += score - 1.0 / (1.0 + 10.0 ** ((other - mine) / 400.0))
+        after.append(mine + k / (len(before) - 1) * gain)
+    return after
 
 
 def _elo_days(pdf: pd.DataFrame, k: float, base: float) -> pd.DataFrame:
-    """Apply consecutive dates of races; each date begins with the ratings that the one before left."""
-    ledger, state = [], ["rating", "races", "peak"]
-    carried = pd.DataFrame(columns=state)
-    for day, races in pdf.groupby("race_date", sort=True):
-        known = races["racer_id"].isin(carried.index)
-        if known.any():
-            races = races.astype(dict.fromkeys(state, "float64"))
-            races.loc[known, state] = carried.loc[races.loc[known, "racer_id"], state].to_numpy(dtype=float)
-        done = _elo_day(races, k, base)
-        ledger.append(done.assign(race_date=day))
-        after = done.dropna(subset="racer_id").set_index("racer_id").rename(columns={"rating_after": "rating"})[state]
-        carried = after if carried.empty else pd.concat([carried[~carried.index.isin(after.index)], after])
+    """Apply the races of consecutive dates in order; return a ledger row per racer and date.
+
+    Races have six boats, for which plain numbers are many times faster than arrays.
+    """
+    pdf = pdf.sort_values(["race_date", "race_no", "venue_id"], kind="mergesort")
+    first = pdf.drop_duplicates("racer_id")
+    rating = dict(zip(first["racer_id"], first["rating"].astype("float64").fillna(base)))
+    races = dict(zip(first["racer_id"], first["races"].fillna(0).astype("int64")))
+    peak = dict(zip(first["racer_id"], first["peak"].astype("float64").fillna(-np.inf)))
+    ledger = []
+    for day, starts in pdf.groupby("race_date", sort=True):
+        before = {racer: rating[racer] for racer in starts["racer_id"]}
+        starts = starts.dropna(subset=["race_no", "venue_id"])
+        boats = zip(starts["race_no"], starts["venue_id"], starts["racer_id"],
+                    starts["place"].astype("float64").fillna(np.inf))
+        for _, race in groupby(boats, key=itemgetter(0, 1)):
+            _, _, racers, places = zip(*race)
+            for racer, after in zip(racers, _elo_race([rating[r] for r in racers], places, k)):
+                rating[racer] = after
+                races[racer] += 1
+                peak[racer] = max(peak[racer], after)
+        ledger.append(pd.DataFrame({
+            "racer_id": list(before),
+            "rating_before": list(before.values()),
+            "rating_after": [rating[r] for r in before],
+            "races": [races[r] for r in before],
+            "peak": [peak[r] for r in before],
+            "race_date": day,
+        }))
     return pd.concat(ledger)
 
 
-# Dates are run together up to this many starts, a few days of racing.
-STARTS_PER_ROUND = 4000
+# Dates are run together up to this many starts: a few megabytes, and about two months of racing.
+STARTS_PER_ROUND = 50_000
 
 
 RATING_SCHEMA = "racer_id long, rating double, races long, peak double"
@@ -151,12 +143,12 @@ def stored_date(spark: SparkSession, ratings: str) -> dt.date | None:
 
 
 def extend_elo_ledger(participants: DataFrame, folder: str, k: float = 32.0, base: float = 1500.0,
-                      store_every: int = 10) -> DataFrame:
-    """Sequential multi-player Elo, continued from stored ratings, a few race dates in each Spark round.
+                      store_every: int = 1) -> DataFrame:
+    """Sequential multi-player Elo, continued from stored ratings, many race dates in each Spark round.
 
     ``participants``: (race_date, venue_id, race_no, racer_id, place) with
-    place null for unplaced boats, ideally stored partitioned by race_date so
-    each round reads only its dates.  Within a date, races run in
+    place null for unplaced boats, ideally stored in order of race_date so
+    each round reads little more than its dates.  Within a date, races run in
     (race_no, venue_id) order.  A round takes consecutive dates with up to
     ``STARTS_PER_ROUND`` starts, and one date at least.  On a date of its own, each venue is an
     independent group updated in parallel, unless some racer appears at two venues.
@@ -188,10 +180,12 @@ def extend_elo_ledger(participants: DataFrame, folder: str, k: float = 32.0, bas
     for i, together in enumerate(rounds, start=1):
         days = [day for day, _ in together]
         current = _current_ratings(spark, ratings, done, ledger, since)
-        races = participants.filter(F.col("race_date").isin(days)).join(current, "racer_id", "left")
+        races = participants.filter(F.col("race_date").between(days[0], days[-1])).join(current, "racer_id", "left")
         apart = len(together) == 1 and together[0][1] <= 1
         updated = races.groupBy((F.col("venue_id") if apart else F.lit(0)).alias("group")).applyInPandas(run, LEDGER_SCHEMA)
-        (updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Each date becomes a file, so many tasks write them.
+        (updated.repartition(spark.sparkContext.defaultParallelism, "race_date")
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("race_date").parquet(ledger))
         since += days
         if i % store_every == 0 or i == len(rounds):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import racing as R
 from ..operators.core import global_rank, latest_by
 from ..operators.iterative import _maybe_broadcast, extend_elo_ledger, pagerank, stored_date
-from ..session import compact_partitions, ensure_checkpoint_dir, materialize, work_dir
+from ..session import compact_partitions, ensure_checkpoint_dir, materialize, stored, work_dir
 from .base import RK, RaceData
 
 
@@ -22,16 +22,15 @@ def update_elo_ledger(spark: SparkSession, root: str, folder: str | None = None,
     """Bring the Elo ledger in ``folder`` up to date with the results; by default, start a new one.
 
     The participants of the dates after the stored ratings are first written as a table
-    partitioned by race date, so that each sequential round reads only its own dates.
+    in order of race date, so that each sequential round skips most of the others' rows.
     """
     folder = folder or work_dir(spark, "elo")
-    table = work_dir(spark, "elo_participants")
     boats = participants(RaceData(spark, root))
     done = stored_date(spark, f"{folder}/ratings")
     if done is not None:
         boats = boats.filter(F.col("race_date") > F.lit(done))
-    boats.write.partitionBy("race_date").parquet(table)
-    return extend_elo_ledger(spark.read.schema(boats.schema).parquet(table), folder, k=k)
+    boats = boats.repartitionByRange("race_date").sortWithinPartitions("race_date")
+    return extend_elo_ledger(stored(boats, "elo_participants"), folder, k=k)
 
 
 def racer_elo_ledger(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
