@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from wakeline.plans import betting, odds, quality
@@ -39,6 +40,24 @@ def feed(spark, tmp_path_factory) -> str:
     return str(root)
 
 
+@pytest.fixture(scope="module")
+def carded(spark, tmp_path_factory) -> str:
+    """Made-up odds of races with a card; some polls come again later with other odds, some rows lack a name."""
+    root, late = tmp_path_factory.mktemp("carded"), dt.timedelta(minutes=1)
+    rows = [r for day in DAYS for minute in range(5, 55, 5) for r in polls(day, minute)]
+    rows += polls(DAYS[0], 10)[:30]
+    rows += [(*r[:5], r[5] * factor, None, r[7], r[8] + late) for r in polls(DAYS[1], 5)[:40] for factor in (2, 3)]
+    at = dt.datetime.combine(DAYS[2], dt.time(12))
+    rows += [(DAYS[2], 1, 1, kind, name, odds, None, at + late * minute, at + late * (minute + again))
+             for kind in (None, "win") for name in (None, "1", "7", "x") for minute in (0, 5, 5, 10)
+             for again, odds in ((1, 2.0 + minute), (2, 9.0), (2, None))]
+    cards = [(day, 1, 1, "title", 1, "G1", "name", 1800, dt.datetime.combine(day, dt.time(12, 40)),
+              dt.datetime.combine(day, dt.time(9))) for day in DAYS[:-1]]
+    for name, values in (("odds_snaps", rows), ("race_cards", cards)):
+        pq.write_table(spark.createDataFrame(values, SCHEMAS[name]).toArrow(), root / f"{name}.parquet")
+    return str(root)
+
+
 def table(spark, root):
     return spark.read.schema(SCHEMAS["odds_snaps"]).parquet(f"{root}/odds_snaps.parquet")
 
@@ -142,3 +161,10 @@ def test_bars_move_packed_pages(spark, feed):
     bars = odds.odds_bars_5min(spark, feed)
     assert rows_shuffled(bars) < table(spark, feed).count() / 10
     assert_same_rows(bars.toPandas(), duck_feed(feed, odds.ODDS_BARS_5MIN_SQL))
+
+
+def test_drift_moves_few_rows(spark, carded, odd):
+    """Polls of a combination are combined before the shuffle, whether or not some came again."""
+    assert rows_shuffled(odds.odds_drift(spark, carded)) < table(spark, carded).count() / 4
+    for root in (carded, odd):
+        assert_same_rows(odds.odds_drift(spark, root).toPandas(), duck(root, odds.ODDS_DRIFT_SQL))

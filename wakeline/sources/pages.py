odds_drift: combine polls before the shuffle

Symptom: odds_drift moved every odds row to its combination and sorted it there, so its cost rose once those sorts no longer fitted in memory.
Evidence: On 33 million odds rows the shuffle wrote 685 MB, and the stage with the window took 59 of 79 task seconds; with a heap of 3 GB it spilled 492 MB to disk.
Fix: Only polls that have a combination more than once are sorted to find the odds received last; all others go straight into a hash aggregate that combines them in the task that reads them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1061 -> 787 s, shuffle 10.59 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 3.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 6604 -> 4278 s, shuffle 63.52 -> 5.60 GB, spill 29.79 -> 0.00 GB, read 6.14 -> 18.41 GB, longest task 31 -> 8 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 1169 -> 709 s, shuffle 10.59 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 3.07 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -9,6 +9,8 @@ without being moved.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,16 @@ from .schemas import RACE_KEY
 # Up to this many pages with repeats are sent to all tasks; more are joined by a shuffle.
 BROADCAST_PAGES = 2_000_000
 
+POLL = (*RACE_KEY, "bet_type", "taken_at")
+PAGE = (*POLL, "received_at")
+
 
-def _page() -> Column:
+def _page(key: Sequence[str] = PAGE) -> Column:
     """A hash that tells pages apart.
 
     Two pages that share one are taken for a page with repeats, whose rows are then compared in full.
     """
-    return F.xxhash64(*RACE_KEY, "bet_type", "taken_at", "received_at")
+    return F.xxhash64(*key)
 
 
 def _slot() -> Column:
@@ -33,15 +38,30 @@ def _slot() -> Column:
     return F.coalesce(boats[0] * 36 + boats[1] * 6 + boats[2], F.lit(0))
 
 
-def pages_with_repeats(rows: DataFrame) -> DataFrame:
+def pages_with_repeats(rows: DataFrame, key: Sequence[str] = PAGE) -> DataFrame:
     """(page): the pages that may have a row twice; a page with more rows than different slots."""
-    slots = rows.select(_page().alias("page"), _slot().alias("slot"))
+    slots = rows.select(_page(key).alias("page"), _slot().alias("slot"))
     bit = F.expr("shiftleft(1L, slot % 64)")
     words = [F.bit_or(F.when(F.floor(F.col("slot") / 64) == i, bit).otherwise(F.lit(0).cast("long"))) for i in range(4)]
     pages = slots.groupBy("page").agg(F.count(F.lit(1)).alias("rows"), *[w.alias(f"w{i}") for i, w in enumerate(words)])
     return pages.filter(F.col("rows") > sum(F.bit_count(f"w{i}") for i in range(4))).select("page")
 
 
+def _repeated_pages(rows: DataFrame, key: Sequence[str] = PAGE) -> DataFrame:
+    """The pages with repeats, found once and made ready for joins with the odds."""
+    repeats = store(pages_with_repeats(rows, key), "repeated_pages")
+    return F.broadcast(repeats) if repeats.count() <= BROADCAST_PAGES else repeats
+
+
+def split_repeated_polls(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: polls that have each combination once, and those that may have one again.
+
+    All rows of a poll are in the same part, whenever they were received.
+    """
+    repeats, same_poll = _repeated_pages(rows, POLL), _page(POLL) == F.col("page")
+    return rows.join(repeats, same_poll, "left_anti"), rows.join(repeats, same_poll, "left_semi")
+
+
 def distinct_odds(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The different rows of an odds feed, without those in ``known``, which has the same columns.
 
@@ -49,9 +69,7 @@ def distinct_odds(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
     come together by race date.
     """
     every = rows if known is None else rows.unionByName(known)
-    repeats = store(pages_with_repeats(every), "repeated_pages")
-    if repeats.count() <= BROADCAST_PAGES:
-        repeats = F.broadcast(repeats)
+    repeats = _repeated_pages(every)
     same_page = _page() == F.col("page")
     once = rows.join(repeats, same_page, "left_anti")
     again = rows.join(repeats, same_page, "left_semi").repartition("race_date").distinct()
