@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from wakeline.plans import betting, odds, quality
-from wakeline.sources import SCHEMAS
+from wakeline.sources import SCHEMAS, tables
 from wakeline.sources.pages import distinct_odds
 from wakeline.streaming import jobs
 
@@ -100,6 +102,24 @@ def test_ingest_writes_few_files(spark, feed, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table")).count() == table(spark, feed).distinct().count()
 
 
+@pytest.mark.parametrize("most", [tables.OPEN_PARTITIONS, 2])
+def test_dates_are_written_side_by_side(spark, feed, tmp_path, monkeypatch, most):
+    """Without sorting by date first, and whole also where a task has more dates than it may write at once."""
+    setting, parquet, used = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, {}
+
+    def write(writer, path, *args, **options):
+        used[path] = spark.conf.get(setting)
+        parquet(writer, path, *args, **options)
+
+    monkeypatch.setattr(tables, "OPEN_PARTITIONS", most)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    rows, path, usual = table(spark, feed), str(tmp_path / "table"), spark.conf.get(setting)
+    mixed = rows.unionByName(rows.limit(9).withColumn("race_date", F.lit(None).cast("date")))
+    jobs.ingest_odds_batch(spark, mixed.coalesce(1).sortWithinPartitions("combination", "taken_at"), path)
+    assert used[path] == str(most) and spark.conf.get(setting) == usual
+    assert_same_rows(spark.read.parquet(path).select(*rows.columns).toPandas(), mixed.distinct().toPandas())
+
+
 def test_arrival_windows_keep_few_files(spark, feed, tmp_path):
     paths = jobs.StreamPaths(table=str(tmp_path / "table"), checkpoint="", seen=str(tmp_path / "seen"))
     for _ in range(2):

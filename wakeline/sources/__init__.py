@@ -1,6 +1,6 @@
 """Typed access to the racing feeds."""
 
 from .schemas import RACE_KEY, SCHEMAS
-from .tables import read_stream, read_table, table_path, write_partitioned
+from .tables import append_partitioned, read_stream, read_table, table_path, write_partitioned
 
-__all__ = ["RACE_KEY", "SCHEMAS", "read_stream", "read_table", "table_path", "write_partitioned"]
+__all__ = ["RACE_KEY", "SCHEMAS", "append_partitioned", "read_stream", "read_table", "table_path", "write_partitioned"]

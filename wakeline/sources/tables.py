odds_stream_ingest: write dates side by side instead of sorting rows

Symptom: The ingest spilled to disk, although its rows mostly arrive in the order in which they are stored.
Evidence: Spark sorts all rows of a task by race date before a partitioned write; on 33 million rows with a heap of 3 GB that stage spilled 519 MB to disk, the only stage that spilled.
Fix: A task writes the files of up to 50 dates side by side and sorts only rows that come after those, so it holds encoded rows of open files instead of all its rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1824 -> 1626 s, shuffle 0.18 -> 0.18 GB, spill 4.68 -> 0.00 GB, read 4.63 -> 4.62 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 1044 -> 134 MB; at 6 GB of input CPU 8069 -> 8231 s, shuffle 1.08 -> 1.08 GB, spill 30.10 -> 0.00 GB, read 27.82 -> 27.77 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 965 -> 671 MB; with hot keys, at 1 GB of input CPU 1566 -> 1756 s, shuffle 0.18 -> 0.18 GB, spill 4.97 -> 0.00 GB, read 4.63 -> 4.62 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 909 -> 134 MB.

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from .schemas import SCHEMAS
 
 
+# So many partitions of a table may a task write side by side, before it sorts the rest of its rows by partition.
+OPEN_PARTITIONS = 50
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -58,3 +62,18 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "race_date"
        .partitionBy(partition_col)
        .parquet(path))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def append_partitioned(df: DataFrame, path: str, partition_col: str = "race_date") -> None:
+    """Append rows to a partitioned table, each task in the order in which its rows come.
+
+    Spark would first sort all rows of a task by partition, which takes far more memory than the
+    encoded rows of a few open files.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    usual = conf.get(setting)
+    conf.set(setting, str(OPEN_PARTITIONS))
+    try:
+        df.write.mode("append").partitionBy(partition_col).parquet(path)
+    finally:
+        conf.set(setting, usual)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions import racing as R
 from ..operators.core import latest_by
 from ..session import ensure_checkpoint_dir, work_dir
-from ..sources import RACE_KEY, read_stream, write_partitioned
+from ..sources import RACE_KEY, append_partitioned, read_stream, write_partitioned
 from ..sources.packed import (ALERTS_SCHEMA, LATEST_SCHEMA, PACKED_SCHEMA, by_race, distinct_sizes, packed, race_alerts,
                               race_latest)
 from ..sources.pages import distinct_odds
@@ -85,7 +85,7 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str) -> None:
         first, last = polled_between(batch)
         known = touched_partitions(spark.read.parquet(path).select(*batch.columns), batch)
         known = known.filter(F.col("taken_at").between(polled_at(first), polled_at(last)))
-    distinct_odds(batch, known).write.mode("append").partitionBy("race_date").parquet(path)
+    append_partitioned(distinct_odds(batch, known), path)
 
 
 def append_new_pages(spark: SparkSession, batch: DataFrame, path: str) -> None:
