@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from wakeline.plans import betting, odds, quality
+from wakeline.plans import betting, odds, quality, shifts
 from wakeline.sources import SCHEMAS, tables
 from wakeline.sources.pages import distinct_odds
 from wakeline.streaming import jobs
@@ -52,7 +52,7 @@ def carded(spark, tmp_path_factory) -> str:
     at = dt.datetime.combine(DAYS[2], dt.time(12))
     rows += [(DAYS[2], 1, 1, kind, name, odds, None, at + late * minute, at + late * (minute + again))
              for kind in (None, "win") for name in (None, "1", "7", "x") for minute in (0, 5, 5, 10)
-             for again, odds in ((1, 2.0 + minute), (2, 9.0), (2, None))]
+             for again, odds in ((1, 2.0 + minute), (2, 9.0 * (1 + minute)), (2, None))]
     cards = [(day, 1, 1, "title", 1, "G1", "name", 1800, dt.datetime.combine(day, dt.time(12, 40)),
               dt.datetime.combine(day, dt.time(9))) for day in DAYS[:-1]]
     for name, values in (("odds_snaps", rows), ("race_cards", cards)):
@@ -188,3 +188,17 @@ def test_drift_moves_few_rows(spark, carded, odd):
     assert rows_shuffled(odds.odds_drift(spark, carded)) < table(spark, carded).count() / 4
     for root in (carded, odd):
         assert_same_rows(odds.odds_drift(spark, root).toPandas(), duck(root, odds.ODDS_DRIFT_SQL))
+
+
+def test_level_shifts_move_packed_pages(spark, carded):
+    """The shifts are those of series put together from single polls."""
+    found, rows = shifts.odds_level_shifts(spark, carded), table(spark, carded)
+    assert rows_shuffled(found) < rows.count() / 20
+    order = Window.partitionBy(*jobs.COMBO, "taken_at").orderBy(F.desc("received_at"), F.desc("odds"))
+    deadlines = spark.read.parquet(f"{carded}/race_cards.parquet").select(*jobs.RK, "deadline_at")
+    polls = (rows.filter("odds > 0").join(deadlines, jobs.RK).filter("taken_at <= deadline_at")
+                 .withColumn("place", F.row_number().over(order)).filter("place = 1"))
+    series = polls.groupBy(*jobs.COMBO).agg(F.array_sort(F.collect_list(F.struct("taken_at", "odds"))).alias("polls"))
+    expected = shifts.level_shifts(series).toPandas()
+    assert len(expected) and expected["combination"].isna().any()
+    assert_same_rows(found.toPandas(), expected)

odds_level_shifts: gather series from odds packed by page

Symptom: odds_level_shifts spilled to disk while it brought each combination's polls together.
Evidence: The aggregate that collects polls sorts all rows of a task once it has seen 128 combinations; on 33 million rows with a heap of 3 GB that stage spilled 393 MB to disk (4119 MB in memory).
Fix: Rows are packed by page as they are read, and each race's pages are turned into series after the shuffle, so no task sorts single polls; ordering odds and cutting series take fewer passes over the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1306 -> 1402 s, shuffle 6.48 -> 2.34 GB, spill 3.82 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 36 -> 103 MB; at 6 GB of input CPU 6858 -> 7055 s, shuffle 38.93 -> 14.16 GB, spill 23.17 -> 0.00 GB, read 7.70 -> 7.71 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 42 -> 247 MB; with hot keys, at 1 GB of input CPU 1445 -> 1229 s, shuffle 6.48 -> 2.34 GB, spill 3.84 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 36 -> 103 MB.

@@ -23,15 +23,16 @@ def steady_stretches(values: np.ndarray, n: np.ndarray, penalty: float) -> np.nd
     cut in the best way, given the best cuts of all shorter ones.
     """
     rows, longest = values.shape
-    centred = np.where(np.arange(longest) < n[:, None], values - values[:, :1], 0.0)
-    sums = np.zeros((2, rows, longest + 1))
-    np.cumsum([centred, centred ** 2], axis=2, out=sums[:, :, 1:])
+    centred = np.where(np.arange(longest) < n[:, None], values - values[:, :1], 0.0).T
+    # One row for each step, as whole steps are read below.
+    sums = np.zeros((2, longest + 1, rows))
+    np.cumsum([centred, centred ** 2], axis=1, out=sums[:, 1:])
     cost = np.full((longest + 1, rows), -penalty)
     cuts = np.full((longest + 1, rows), -1)
     begin = np.zeros((longest + 1, rows), dtype=np.int64)
     for end in range(1, longest + 1):
         starts = np.arange(end)[:, None]
-        total, squares = (s[:, end] - s[:, :end].T for s in sums)
+        total, squares = (s[end] - s[:end] for s in sums)
         whole = cost[:end] + np.maximum(squares - total ** 2 / (end - starts), 0.0) + penalty
         least = whole.min(axis=0)
         fewest = np.where(whole <= least + EQUAL, cuts[:end] + 1, longest)

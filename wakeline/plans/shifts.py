@@ -9,16 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.core import latest_by
 from ..operators.segments import steady_stretches
+from ..sources.packed import SERIES_SCHEMA, by_race, packed_odds, race_series
 from .base import RK, RaceData
 
 # Tasks run functions of this module; ship them along, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SERIES = RK + ["bet_type", "combination"]
 PENALTY = 0.1
 ROWS = 2048
 
@@ -53,12 +52,10 @@ def level_shifts(series: DataFrame, penalty: float = PENALTY) -> DataFrame:
 def odds_level_shifts(spark: SparkSession, root: str) -> DataFrame:
     """When each combination's odds moved to a new level before the deadline, mere flicker left out.
 
-    The polls of a combination, a few dozen, come together in one shuffle; series are then cut many at a time.
+    Odds are moved packed by page, so that no task sorts single polls to bring a combination's together;
+    series are then cut many at a time.
     """
     d = RaceData(spark, root)
     deadlines = latest_by(d.raw("race_cards"), RK, ["fetched_at", "deadline_at"], ["deadline_at"])
-    polls = d.odds().filter("odds > 0").join(d.beside_odds(deadlines), RK).filter("taken_at <= deadline_at")
-    received = polls.groupBy(*SERIES).agg(F.array_sort(F.collect_set(F.struct("taken_at", "received_at", "odds"))).alias("all"))
-    last = F.filter("all", lambda p, i: ~F.coalesce(F.get("all", i + 1)["taken_at"] == p["taken_at"], F.lit(False)))
-    return level_shifts(received.select(*SERIES, F.transform(last, lambda p: F.struct(
-        p["taken_at"].alias("taken_at"), p["odds"].alias("odds"))).alias("polls")))
+    pages = packed_odds(d.odds().filter("odds > 0")).join(d.beside_odds(deadlines), RK).filter("taken_at <= deadline_at")
+    return level_shifts(by_race(pages, race_series, SERIES_SCHEMA))

@@ -28,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RACE = list(RACE_KEY)
 PAGE = RACE + ["bet_type", "taken_at", "received_at"]
-LISTS = ["combination", "odds", "odds_high"]
+ODDS_LISTS = ["combination", "odds"]
+LISTS = [*ODDS_LISTS, "odds_high"]
 PACKED_SCHEMA = ("race_date date, venue_id int, race_no int, bet_type string, taken_at timestamp_ntz, "
                  "received_at timestamp_ntz, combination array<string>, odds array<double>, odds_high array<double>, "
                  "size int, repeats boolean")
@@ -40,24 +41,28 @@ def _codes(column: pa.Array) -> np.ndarray:
     return column.dictionary_encode(null_encoding="encode").indices.to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+def _pages(batch: pa.RecordBatch, lists: list[str]) -> tuple[np.ndarray, list[pa.Array]]:
+    """Where the pages of some rows begin, and the pages' columns and lists."""
+    starts = np.zeros(batch.num_rows, dtype=bool)
+    starts[0] = True
+    for name in PAGE:
+        starts[pc.run_end_encode(batch[name]).run_ends.to_numpy()[:-1]] = True
+    first = np.flatnonzero(starts)
+    ends = pa.array(np.append(first, batch.num_rows).astype(np.int32))
+    return starts, ([batch[name].take(pa.array(first)) for name in PAGE]
+                    + [pa.ListArray.from_arrays(ends, batch[name]) for name in lists])
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        starts = np.zeros(batch.num_rows, dtype=bool)
-        starts[0] = True
-        for name in PAGE:
-            codes = _codes(batch[name])
-            starts[1:] |= codes[1:] != codes[:-1]
-        first = np.flatnonzero(starts)
-        ends = np.append(first, batch.num_rows).astype(np.int32)
-        size, names = np.diff(ends), _codes(batch["combination"])
+        starts, columns = _pages(batch, LISTS)
+        size, names = np.diff(np.append(np.flatnonzero(starts), batch.num_rows)).astype(np.int32), _codes(batch["combination"])
         different = np.unique((np.cumsum(starts) - 1) * (names.max() + 1) + names) // (names.max() + 1)
-        repeats = np.bincount(different, minlength=len(first)) < size
-        yield pa.RecordBatch.from_arrays(
-            [batch[name].take(pa.array(first)) for name in PAGE]
-            + [pa.ListArray.from_arrays(pa.array(ends), batch[name]) for name in LISTS]
-            + [pa.array(size), pa.array(repeats)], names=[*PAGE, *LISTS, "size", "repeats"])
+        repeats = np.bincount(different, minlength=len(size)) < size
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(size), pa.array(repeats)],
+                                         names=[*PAGE, *LISTS, "size", "repeats"])
 
 
 def packed(rows: DataFrame) -> DataFrame:
@@ -68,6 +73,17 @@ def packed(rows: DataFrame) -> DataFrame:
     return rows.select(*PAGE, *LISTS).mapInArrow(_pack, PACKED_SCHEMA)
 
 
+def _pack_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.RecordBatch.from_arrays(_pages(batch, ODDS_LISTS)[1], names=[*PAGE, *ODDS_LISTS])
+
+
+def packed_odds(rows: DataFrame) -> DataFrame:
+    """Like :func:`packed`, but only the pages' combinations and odds."""
+    return rows.select(*PAGE, *ODDS_LISTS).mapInArrow(_pack_odds, PACKED_SCHEMA.split(", odds_high")[0])
+
+
 def distinct_sizes(pages: DataFrame) -> DataFrame:
     """Packed pages' keys with numbers of rows that add up to the different rows.
 
@@ -87,7 +103,8 @@ def distinct_sizes(pages: DataFrame) -> DataFrame:
 
 def by_race(pages: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``function`` to the packed pages of each race, a few thousand odds."""
-    return pages.select(*PAGE, *LISTS).groupBy(*RACE).applyInArrow(function, schema)
+    lists = [name for name in LISTS if name in pages.columns]
+    return pages.select(*PAGE, *lists).groupBy(*RACE).applyInArrow(function, schema)
 
 
 class _Odds:
@@ -95,16 +112,24 @@ class _Odds:
 
     def __init__(self, pages: pa.Table):
         pages = pages.combine_chunks()
-        lists = {name: pages[name].combine_chunks() for name in LISTS}
+        lists = {name: pages[name].combine_chunks() for name in LISTS if name in pages.column_names}
         parent = pc.list_parent_indices(lists["combination"]).to_numpy()
         columns = {name: pc.list_flatten(values) for name, values in lists.items()}
+        columns.setdefault("odds_high", pa.nulls(len(parent), pa.float64()))
         names, types = _codes(columns["combination"]), _codes(pages["bet_type"].combine_chunks())[parent]
         taken, received = (pages[name].cast(pa.int64()).fill_null(NEVER).to_numpy()[parent]
                            for name in ("taken_at", "received_at"))
         ticket = types * (names.max(initial=0) + 1) + names
         value = {name: columns[name].fill_null(0.0).to_numpy() for name in LISTS[1:]}
         known = {name: columns[name].is_valid().to_numpy(zero_copy_only=False) for name in LISTS[1:]}
-        order = np.lexsort((value["odds_high"], known["odds_high"], value["odds"], known["odds"], received, taken, ticket))
+        order = np.lexsort((received, taken, ticket))
+        # Few rows share ticket, poll and arrival; only those are put in order of their odds.
+        tied = np.zeros(len(order), dtype=bool)
+        tied[1:] = np.all([k[order[1:]] == k[order[:-1]] for k in (ticket, taken, received)], axis=0)
+        tied[:-1] |= tied[1:]
+        rows = order[tied]
+        order[tied] = rows[np.lexsort([k[rows] for k in (value["odds_high"], known["odds_high"], value["odds"], known["odds"],
+                                                         received, taken, ticket)])]
         self.ticket, self.taken, self.received = ticket[order], taken[order], received[order]
         self.odds, self.known = value["odds"][order], known["odds"][order]
         self.high, self.high_known = value["odds_high"][order], known["odds_high"][order]
@@ -182,6 +207,22 @@ def race_latest(pages: pa.Table) -> pa.Table:
         names=[*RACE, "bet_type", "combination", "__best", "__polls", "last_received_at"])
 
 
+SERIES_SCHEMA = ("race_date date, venue_id int, race_no int, bet_type string, combination string, "
+                 "polls array<struct<taken_at: timestamp_ntz, odds: double>>")
+
+
+def race_series(pages: pa.Table) -> pa.Table:
+    """Per combination of a race: its polls in order of time, each with the odds received last."""
+    o = _Odds(pages)
+    at = np.flatnonzero(o.last_of_polls())
+    first = _starts(o.ticket[at])
+    polls = pa.StructArray.from_arrays([_times(o.taken[at]), pa.array(o.odds[at], mask=~o.known[at])],
+                                       names=["taken_at", "odds"])
+    ends = np.append(first, len(at)).astype(np.int32)
+    return pa.Table.from_arrays([*o.race(len(first)), *o.tickets(at[first]), pa.ListArray.from_arrays(pa.array(ends), polls)],
+                                names=[*RACE, "bet_type", "combination", "polls"])
+
+
 ALERTS_SCHEMA = ("race_date date, venue_id int, race_no int, alerts array<struct<bet_type: string, combination: string, "
                  "alert_at: timestamp_ntz, odds: double, peak_odds: double>>")
 
