@@ -202,3 +202,9 @@ def test_level_shifts_move_packed_pages(spark, carded):
     expected = shifts.level_shifts(series).toPandas()
     assert len(expected) and expected["combination"].isna().any()
     assert_same_rows(found.toPandas(), expected)
+
+
+def test_level_shifts_take_more_tasks_for_more_races(spark, carded, monkeypatch):
+    monkeypatch.setattr(shifts, "CARDS_A_TASK", 2)
+    plan = shifts.odds_level_shifts(spark, carded)._jdf.queryExecution().executedPlan().toString()
+    assert spark.read.parquet(f"{carded}/race_cards.parquet").count() == 5 and ", 3), REPARTITION_BY_NUM" in plan

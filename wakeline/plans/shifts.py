odds_level_shifts: let tasks follow the number of races

Symptom: With three times the odds, odds_level_shifts spilled again, now where it puts the pages of each race together.
Evidence: Spark joined small shuffle partitions by their compressed size, and packed pages take several times that room when sorted; on 99 million rows with a heap of 3 GB, 11 tasks sorted up to 260 MB each and spilled 397 MB to disk.
Fix: The pages are dealt to one task for every 250 race cards, so a task's share stays the same as the data grows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1306 -> 1402 s, shuffle 6.48 -> 2.34 GB, spill 3.82 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 36 -> 103 MB; at 6 GB of input CPU 6858 -> 7055 s, shuffle 38.93 -> 14.16 GB, spill 23.17 -> 0.00 GB, read 7.70 -> 7.71 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 42 -> 247 MB; with hot keys, at 1 GB of input CPU 1445 -> 1229 s, shuffle 6.48 -> 2.34 GB, spill 3.84 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 36 -> 103 MB.

@@ -20,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PENALTY = 0.1
 ROWS = 2048
+# The odds of so many race cards are put in order in one task, some 50 MB of packed pages.
+CARDS_A_TASK = 250
 
 
 def level_shifts(series: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -53,9 +55,11 @@ def odds_level_shifts(spark: SparkSession, root: str) -> DataFrame:
     """When each combination's odds moved to a new level before the deadline, mere flicker left out.
 
     Odds are moved packed by page, so that no task sorts single polls to bring a combination's together;
-    series are then cut many at a time.
+    series are then cut many at a time.  The number of tasks follows the number of races, as packed pages
+    take several times the room that they take in a shuffle, by whose size Spark would join partitions.
     """
     d = RaceData(spark, root)
     deadlines = latest_by(d.raw("race_cards"), RK, ["fetched_at", "deadline_at"], ["deadline_at"])
     pages = packed_odds(d.odds().filter("odds > 0")).join(d.beside_odds(deadlines), RK).filter("taken_at <= deadline_at")
-    return level_shifts(by_race(pages, race_series, SERIES_SCHEMA))
+    tasks = d.raw("race_cards").count() // CARDS_A_TASK + 1
+    return level_shifts(by_race(pages.repartition(tasks, *RK), race_series, SERIES_SCHEMA))
